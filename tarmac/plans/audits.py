@@ -15,7 +15,9 @@ from tarmac.operators.integrity import check_widths as width_violations
 from tarmac.operators.integrity import profile_columns as profile
 from tarmac.operators.quarantine import REASON
 from tarmac.plans.cleanse import cleansed_table, tag, violations_from_tagged
-from tarmac.plans.tables import SPECS, TABLE_NAMES, raw_table, read_export
+from tarmac.plans.sqlparts import strip as sql_strip
+from tarmac.plans.sqlparts import with_layers, with_star
+from tarmac.plans.tables import SPECS, TABLE_NAMES, WAREHOUSE_WIDTHS, raw_table, read_export
 from tarmac.plans.warehouse import (
     accepted_flights,
     airline_codes,
@@ -155,3 +157,80 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accepted_flight_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted_flights(cleansed_table(spark, source_dir, "vlucht"), cleansed_table(spark, source_dir, "maatschappijen"))
+
+
+# Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
+
+
+def _raw_null_cells_sql() -> str:
+    parts = []
+    for n in TABLE_NAMES:
+        for c in SPECS[n].data_columns:
+            parts.append(
+                f"SELECT '{n}' AS table_name, line_no, '{c}' AS column_name, \"{c}\" AS raw_value FROM \"{n}\" "
+                f"WHERE \"{c}\" IS NULL OR \"{c}\" IN ({_NA_SQL})"
+            )
+    return " UNION ALL ".join(parts)
+
+
+_NA_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+RAW_NULL_CELLS_SQL = _raw_null_cells_sql()
+DUPLICATE_KEYS_SQL = with_layers(
+    [n for n, _ in DEDUP_KEYS],
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, \"{k}\" AS key_value, count(*) AS rows, max(line_no) AS kept_line_no, "
+        f"min(line_no) AS first_line_no FROM raw_{n} GROUP BY \"{k}\" HAVING count(*) > 1"
+        for n, k in DEDUP_KEYS
+    ),
+)
+REJECT_REASONS_SQL = with_layers(
+    TABLE_NAMES,
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, reason, count(*) AS rejected FROM tag_{n} WHERE reason IS NOT NULL GROUP BY reason"
+        for n in TABLE_NAMES
+    ),
+)
+ORPHAN_MOVEMENTS_SQL = with_layers(
+    ["vlucht", "aankomst", "vertrek", "klant"],
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, line_no, vluchtid FROM cleansed_{n} WHERE {sql_strip('vluchtid')} IS NULL OR "
+        f"{sql_strip('vluchtid')} NOT IN (SELECT {sql_strip('vluchtid')} FROM cleansed_vlucht WHERE vluchtid IS NOT NULL)"
+        for n in ("aankomst", "vertrek", "klant")
+    ),
+)
+FLIGHTS_NOT_LOADED_SQL = with_layers(
+    ["vlucht", "maatschappijen"],
+    "SELECT line_no, " + sql_strip("vluchtid") + " AS vluchtid, " + sql_strip("airlinecode") + " AS airlinecode, "
+    "CASE WHEN airlinecode IS NULL OR length(" + sql_strip("airlinecode") + ") <> 2 THEN 'code_length' "
+    "ELSE 'unknown_airline' END AS reason FROM cleansed_vlucht WHERE airlinecode IS NULL OR length("
+    + sql_strip("airlinecode") + ") <> 2 OR " + sql_strip("airlinecode") + " NOT IN (SELECT " + sql_strip("iata")
+    + " FROM cleansed_maatschappijen WHERE iata IS NOT NULL)",
+)
+FACT_FILL_CASES_SQL = with_star(
+    "SELECT has_arrival, has_departure, count(*) AS flights, count(*) FILTER (WHERE bezetting = 0) AS zero_occupancy "
+    "FROM fact_cases GROUP BY 1, 2"
+)
+
+
+def _width_sql(layer: str, table: str, source: str, widths: dict[str, int]) -> list[str]:
+    return [
+        f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{c}' AS column_name, CAST({w} AS INTEGER) AS width, "
+        f"count(*) AS violations, CAST(max(length(rtrim(\"{c}\", ' '))) AS INTEGER) AS max_length FROM {source} "
+        f"WHERE length(rtrim(\"{c}\", ' ')) > {w} HAVING count(*) > 0"
+        for c, w in widths.items()
+    ]
+
+
+CHECK_WIDTHS_SQL = with_star(
+    " UNION ALL ".join(
+        [s for n in TABLE_NAMES for s in _width_sql("raw", n, f"raw_{n}", SPECS[n].raw_widths)]
+        + [
+            s
+            for t, src in (("luchthaven_dim", "dim_airport"), ("maatschappij_dim", "dim_airline"),
+                           ("vliegtuig_dim", "dim_aircraft"), ("weer_dim", "dim_weather"), ("vlucht_fct", "vlucht_fct"),
+                           ("klant_dim", "klant_dim"))
+            for s in _width_sql("warehouse", t, src, WAREHOUSE_WIDTHS[t])
+        ]
+    ),
+    extra_layers=("banen", "planning"),
+)

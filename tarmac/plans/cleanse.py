@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.quarantine import REASON
+from tarmac.plans.sqlparts import with_layers
 from tarmac.plans.tables import SPECS, raw_table
 from tarmac.spec import ORDER_COLUMN, cast_fails
 
@@ -161,3 +162,26 @@ def cleansed_vlucht(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleansed_banen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every runway row, typed."""
     return cleansed_table(spark, source_dir, "banen")
+
+
+# Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
+
+CLEANSED_AANKOMST_SQL = with_layers(["aankomst"], "SELECT * FROM cleansed_aankomst")
+ARCHIVED_AANKOMST_SQL = with_layers(["aankomst"], "SELECT * FROM archived_aankomst")
+CLEANSED_VERTREK_SQL = with_layers(["vertrek"], "SELECT * FROM cleansed_vertrek")
+ARCHIVED_VERTREK_SQL = with_layers(["vertrek"], "SELECT * FROM archived_vertrek")
+CLEANSED_KLANT_SQL = with_layers(["klant"], "SELECT * FROM cleansed_klant")
+ARCHIVED_KLANT_SQL = with_layers(["klant"], "SELECT * FROM archived_klant")
+CLEANSED_PLANNING_SQL = with_layers(["planning"], "SELECT * FROM cleansed_planning")
+ARCHIVED_PLANNING_SQL = with_layers(["planning"], "SELECT * FROM archived_planning")
+CLEANSED_LUCHTHAVENS_SQL = with_layers(["luchthavens"], "SELECT * FROM cleansed_luchthavens")
+ARCHIVED_LUCHTHAVENS_SQL = with_layers(["luchthavens"], "SELECT * FROM archived_luchthavens")
+CLEANSED_MAATSCHAPPIJEN_SQL = with_layers(["maatschappijen"], "SELECT * FROM cleansed_maatschappijen")
+ARCHIVED_MAATSCHAPPIJEN_SQL = with_layers(["maatschappijen"], "SELECT * FROM archived_maatschappijen")
+CLEANSED_VLIEGTUIG_SQL = with_layers(["vliegtuig"], "SELECT * FROM cleansed_vliegtuig")
+ARCHIVED_VLIEGTUIG_SQL = with_layers(["vliegtuig"], "SELECT * FROM archived_vliegtuig")
+CLEANSED_WEER_SQL = with_layers(["weer"], "SELECT * FROM cleansed_weer")
+ARCHIVED_WEER_SQL = with_layers(["weer"], "SELECT * FROM archived_weer")
+CLEANSED_VLIEGTUIGTYPE_SQL = with_layers(["vliegtuigtype"], "SELECT * FROM cleansed_vliegtuigtype")
+CLEANSED_VLUCHT_SQL = with_layers(["vlucht"], "SELECT * FROM cleansed_vlucht")
+CLEANSED_BANEN_SQL = with_layers(["banen"], "SELECT * FROM cleansed_banen")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import concat_label, strip
 from tarmac.operators.relational import ranked
 from tarmac.plans.cleanse import cleansed_table
+from tarmac.plans.sqlparts import strip as sql_strip
+from tarmac.plans.sqlparts import with_layers, with_star
 from tarmac.plans.warehouse import Star, star_from_exports
 
 
@@ -329,3 +331,80 @@ def approx_destinations_per_airline(spark: SparkSession, source_dir: str) -> Dat
 def approx_occupancy_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of occupancy per airline."""
     return approx_occupancy_quantiles_from(star_from_exports(spark, source_dir).vlucht_fct)
+
+
+# Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
+
+_REPORT1 = (
+    "SELECT l.country, COUNT(v.dest_luchthaven_id) AS flight_count FROM vlucht_fct v "
+    "JOIN dim_airport l ON v.dest_luchthaven_id = l.iata GROUP BY l.country"
+)
+_REPORT2 = (
+    "SELECT m.name, CAST(AVG(v.bezetting) AS DOUBLE) AS avg_occupancy FROM vlucht_fct v "
+    "JOIN dim_airline m ON v.maatschappij_id = m.iata GROUP BY m.name"
+)
+_REPORT3 = (
+    "SELECT TRIM(a.merk) || ' - ' || TRIM(a.vliegtuigtype) AS merk_vliegtuigtype, COUNT(v.vluchtid) AS flight_count "
+    "FROM vlucht_fct v JOIN dim_aircraft a ON TRIM(v.vliegtuigcode) = TRIM(a.vliegtuigcode) "
+    "GROUP BY TRIM(a.merk) || ' - ' || TRIM(a.vliegtuigtype)"
+)
+FLIGHTS_PER_COUNTRY_SQL = with_star(_REPORT1 + " ORDER BY flight_count DESC, country NULLS LAST")
+OCCUPANCY_PER_AIRLINE_SQL = with_star(_REPORT2 + " ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST")
+FLIGHTS_PER_AIRCRAFT_TYPE_SQL = with_star(_REPORT3 + " ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST")
+REPORT_TOP5_SQL = with_star(
+    "SELECT 'flights_per_country' AS report, CAST(row_number() OVER (ORDER BY flight_count DESC, country NULLS LAST) AS INTEGER) AS position, "
+    "country AS label, CAST(flight_count AS DOUBLE) AS value FROM (" + _REPORT1 + ") QUALIFY position <= 5 "
+    "UNION ALL SELECT 'occupancy_per_airline', CAST(row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST) AS INTEGER), "
+    "name, avg_occupancy FROM (" + _REPORT2 + ") QUALIFY row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST) <= 5 "
+    "UNION ALL SELECT 'flights_per_aircraft_type', CAST(row_number() OVER (ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST) AS INTEGER), "
+    "merk_vliegtuigtype, CAST(flight_count AS DOUBLE) FROM (" + _REPORT3 + ") "
+    "QUALIFY row_number() OVER (ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST) <= 5"
+)
+FLIGHTS_PER_DAY_SQL = with_star(
+    "SELECT CAST(aankomsttijd AS DATE) AS day, count(*) AS flights, CAST(AVG(bezetting) AS DOUBLE) AS avg_occupancy "
+    "FROM vlucht_fct WHERE aankomsttijd IS NOT NULL GROUP BY 1"
+)
+OCCUPANCY_PER_DESTINATION_SQL = with_star(
+    "SELECT l.iata, l.airport, l.country, v.flights, v.avg_occupancy FROM (SELECT dest_luchthaven_id, "
+    "count(*) AS flights, CAST(AVG(bezetting) AS DOUBLE) AS avg_occupancy FROM vlucht_fct "
+    "WHERE dest_luchthaven_id IS NOT NULL GROUP BY 1) v JOIN dim_airport l ON v.dest_luchthaven_id = l.iata"
+)
+SURVEY_SCORES_PER_AIRLINE_SQL = with_star(
+    "SELECT m.iata, m.name, count(*) AS surveys, CAST(AVG(k.operatie) AS DOUBLE) AS avg_operatie, "
+    "CAST(AVG(k.faciliteiten) AS DOUBLE) AS avg_faciliteiten, CAST(AVG(k.shops) AS DOUBLE) AS avg_shops "
+    "FROM klant_dim k JOIN vlucht_fct v ON k.vluchtid = v.vluchtid JOIN dim_airline m ON v.maatschappij_id = m.iata "
+    "GROUP BY m.iata, m.name"
+)
+LANDINGS_PER_RUNWAY_SQL = with_layers(
+    ["aankomst", "banen"],
+    "SELECT b.baannummer, b.code, b.naam, (SELECT count(*) FROM cleansed_aankomst a WHERE a.baan = b.baannummer) "
+    "AS landings FROM cleansed_banen b",
+)
+ARRIVALS_PER_HOUR_SQL = with_layers(
+    ["aankomst"],
+    "SELECT CAST(hour(aankomsttijd) AS INTEGER) AS hour, count(*) AS arrivals, "
+    "CAST(AVG(bezetting) AS DOUBLE) AS avg_occupancy FROM cleansed_aankomst GROUP BY 1",
+)
+AIRLINE_FLEET_SQL = with_star(
+    "SELECT airlinecode, count(*) AS aircraft, SUM(capaciteit) AS seats, count(*) - count(capaciteit) AS unknown_capacity "
+    "FROM dim_aircraft GROUP BY airlinecode"
+)
+ARRIVAL_DELAY_VS_SCHEDULE_SQL = with_layers(
+    ["aankomst", "vlucht", "planning"],
+    "SELECT a.line_no, " + sql_strip("a.vluchtid") + " AS vluchtid, f.vluchtnr, p.plantijd, a.aankomsttijd, "
+    "CAST(((CAST(floor((epoch(CAST(a.aankomsttijd AS TIME)) - epoch(CAST(p.plantijd AS TIME))) / 60) AS INTEGER) "
+    "+ 720) % 1440 + 1440) % 1440 - 720 AS INTEGER) AS delay_minutes "
+    "FROM cleansed_aankomst a JOIN cleansed_vlucht f ON " + sql_strip("a.vluchtid") + " = " + sql_strip("f.vluchtid")
+    + " JOIN cleansed_planning p ON f.vluchtnr = p.vluchtnr",
+)
+OCCUPANCY_PER_WEATHER_DAY_SQL = with_star(
+    "SELECT w.datum, w.tg, v.flights, v.avg_occupancy FROM (SELECT weer_id, count(*) AS flights, "
+    "CAST(AVG(bezetting) AS DOUBLE) AS avg_occupancy FROM vlucht_fct WHERE weer_id IS NOT NULL GROUP BY 1) v "
+    "JOIN dim_weather w ON v.weer_id = w.datum"
+)
+LOAD_FACTOR_PER_AIRLINE_SQL = with_star(
+    "SELECT m.iata, m.name, count(*) AS flights, AVG(v.bezetting / a.capaciteit) AS load_factor "
+    "FROM vlucht_fct v JOIN dim_aircraft a ON v.vliegtuigcode = a.vliegtuigcode "
+    "JOIN dim_airline m ON v.maatschappij_id = m.iata WHERE v.bezetting IS NOT NULL AND a.capaciteit > 0 "
+    "GROUP BY m.iata, m.name"
+)

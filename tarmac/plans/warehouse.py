@@ -34,6 +34,8 @@ from tarmac.operators.integrity import (
 )
 from tarmac.operators.quarantine import keep_one_per_group
 from tarmac.plans.cleanse import cleansed_table
+from tarmac.plans.sqlparts import plain_number, with_star
+from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.tables import WAREHOUSE_WIDTHS, WEATHER_COLUMNS
 
 AIRPORT_COLUMNS = ["airport", "city", "country", "iata", "icao", "lat", "lon", "alt", "tz", "dst", "tzname"]
@@ -343,3 +345,53 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse keys that point to no parent row."""
     return foreign_key_violations(star_from_exports(spark, source_dir))
+
+
+# Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
+
+DIM_AIRPORT_SQL = with_star("SELECT * FROM dim_airport")
+DIM_AIRLINE_SQL = with_star("SELECT * FROM dim_airline")
+DIM_AIRCRAFT_SQL = with_star("SELECT * FROM dim_aircraft")
+DIM_WEATHER_SQL = with_star("SELECT * FROM dim_weather")
+FACT_FLIGHT_SQL = with_star("SELECT * FROM vlucht_fct")
+DIM_SURVEY_SQL = with_star("SELECT * FROM klant_dim")
+FACT_FLIGHT_CARGO_SQL = with_star(
+    "SELECT fl.vluchtid, fl.vluchtnr, fl.maatschappij_id, fl.destcode, fl.vliegtuigcode, "
+    "CAST(a.bezetting AS DOUBLE) AS bezetting, " + plain_number("a.vracht") + " AS vracht, "
+    "CAST(a.aankomsttijd AS DATE) AS aankomsttijd, d.vertrektijd, "
+    "CASE WHEN strftime(CAST(a.aankomsttijd AS DATE), '%Y-%m-%d') IN (SELECT datum FROM dim_weather WHERE datum IS NOT NULL) "
+    "THEN strftime(CAST(a.aankomsttijd AS DATE), '%Y-%m-%d') END AS weer_id, "
+    "CASE WHEN fl.destcode IN (SELECT iata FROM dim_airport WHERE iata IS NOT NULL) THEN fl.destcode END AS dest_luchthaven_id "
+    "FROM fl LEFT JOIN (SELECT " + sql_strip("vluchtid") + " AS vluchtid, bezetting, vracht, aankomsttijd FROM cleansed_aankomst) a "
+    "ON fl.vluchtid = a.vluchtid LEFT JOIN dep d ON fl.vluchtid = d.vluchtid"
+)
+CHECK_PRIMARY_KEYS_SQL = with_star(
+    "SELECT 'weer_dim' AS table_name, datum AS key_value, count(*) AS rows FROM dim_weather GROUP BY datum "
+    "HAVING datum IS NULL OR count(*) > 1 "
+    "UNION ALL SELECT 'vlucht_fct', vluchtid, count(*) FROM vlucht_fct GROUP BY vluchtid "
+    "HAVING vluchtid IS NULL OR count(*) > 1 "
+    "UNION ALL SELECT 'klant_dim', CAST(customer_id AS VARCHAR), count(*) FROM klant_dim GROUP BY customer_id "
+    "HAVING customer_id IS NULL OR count(*) > 1"
+)
+CHECK_UNIQUE_KEYS_SQL = with_star(
+    "SELECT 'luchthaven_dim' AS table_name, iata AS key_value, count(*) AS rows FROM dim_airport "
+    "WHERE iata IS NOT NULL GROUP BY iata HAVING count(*) > 1 "
+    "UNION ALL SELECT 'maatschappij_dim', iata, count(*) FROM dim_airline WHERE iata IS NOT NULL GROUP BY iata "
+    "HAVING count(*) > 1 "
+    "UNION ALL SELECT 'vliegtuig_dim', vliegtuigcode, count(*) FROM dim_aircraft WHERE vliegtuigcode IS NOT NULL "
+    "GROUP BY vliegtuigcode HAVING count(*) > 1"
+)
+CHECK_FOREIGN_KEYS_SQL = with_star(
+    "SELECT 'vlucht_fct.maatschappij_id' AS child, maatschappij_id AS key_value, count(*) AS rows FROM vlucht_fct "
+    "WHERE maatschappij_id IS NOT NULL AND maatschappij_id NOT IN (SELECT iata FROM dim_airline WHERE iata IS NOT NULL) "
+    "GROUP BY maatschappij_id "
+    "UNION ALL SELECT 'vlucht_fct.vliegtuigcode', vliegtuigcode, count(*) FROM vlucht_fct WHERE vliegtuigcode IS NOT NULL "
+    "AND vliegtuigcode NOT IN (SELECT vliegtuigcode FROM dim_aircraft WHERE vliegtuigcode IS NOT NULL) GROUP BY vliegtuigcode "
+    "UNION ALL SELECT 'vlucht_fct.weer_id', weer_id, count(*) FROM vlucht_fct WHERE weer_id IS NOT NULL "
+    "AND weer_id NOT IN (SELECT datum FROM dim_weather WHERE datum IS NOT NULL) GROUP BY weer_id "
+    "UNION ALL SELECT 'vlucht_fct.dest_luchthaven_id', dest_luchthaven_id, count(*) FROM vlucht_fct "
+    "WHERE dest_luchthaven_id IS NOT NULL AND dest_luchthaven_id NOT IN (SELECT iata FROM dim_airport WHERE iata IS NOT NULL) "
+    "GROUP BY dest_luchthaven_id "
+    "UNION ALL SELECT 'klant_dim.vluchtid', vluchtid, count(*) FROM klant_dim WHERE vluchtid IS NOT NULL "
+    "AND vluchtid NOT IN (SELECT vluchtid FROM vlucht_fct WHERE vluchtid IS NOT NULL) GROUP BY vluchtid"
+)
