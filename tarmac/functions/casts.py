@@ -54,7 +54,7 @@ def timestamp_or_null(col: Column | str) -> Column:
     c = _col(col)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _TIMESTAMP, i).cast("int")
+        return F.regexp_extract(c, _TIMESTAMP, i).try_cast("int")
 
     return F.when(
         c.rlike(_TIMESTAMP),
@@ -71,10 +71,10 @@ def date_or_null(col: Column | str) -> Column:
 def time_of_day_or_null(col: Column | str) -> Column:
     """12-hour clock text such as ``2:10 PM`` as 24-hour ``HH:mm:ss`` text."""
     c = _col(col)
-    hour = F.regexp_extract(c, _TIME_12H, 1).cast("int")
-    minute = F.regexp_extract(c, _TIME_12H, 2).cast("int")
+    hour = F.regexp_extract(c, _TIME_12H, 1).try_cast("int")
+    minute = F.regexp_extract(c, _TIME_12H, 2).try_cast("int")
     sec_text = F.regexp_extract(c, _TIME_12H, 4)
-    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int"))
+    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.try_cast("int"))
     pm = F.upper(F.regexp_extract(c, _TIME_12H, 5)) == "PM"
     valid = c.rlike(_TIME_12H) & hour.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
     hour24 = (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))

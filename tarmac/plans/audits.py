@@ -206,6 +206,49 @@ FLIGHTS_NOT_LOADED_SQL = with_layers(
     + sql_strip("airlinecode") + ") <> 2 OR " + sql_strip("airlinecode") + " NOT IN (SELECT " + sql_strip("iata")
     + " FROM cleansed_maatschappijen WHERE iata IS NOT NULL)",
 )
+def _cast_failure_sql(kind: str, c: str) -> str | None:
+    """DuckDB condition: the strict cast of column ``c`` for ``kind`` fails."""
+    v = f'"{c}"'
+    number = "'\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*'"
+    integer = "'\\s*[+-]?\\d+\\s*'"
+    clock = "'\\s*(\\d{1,2}):(\\d{2})(:(\\d{2}))?\\s*([AaPp][Mm])\\s*'"
+    if kind in ("smallint", "smallint!"):
+        bad = f"(NOT regexp_full_match({v}, {integer}) OR try_cast(trim({v}) AS SMALLINT) IS NULL)"
+        return f"({v} IS NULL OR {bad})" if kind == "smallint!" else f"({v} IS NOT NULL AND {bad})"
+    if kind == "double":
+        return f"({v} IS NOT NULL AND NOT regexp_full_match({v}, {number}))"
+    if kind == "decimal(2,1)":
+        return (f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, {number}) "
+                f"OR try_cast(trim({v}) AS DECIMAL(2,1)) IS NULL))")
+    if kind == "timestamp":
+        return (f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}} "
+                f"\\d{{2}}:\\d{{2}}:\\d{{2}}') OR try_strptime({v}, '%Y-%m-%d %H:%M:%S') IS NULL))")
+    if kind == "time12":
+
+        def part(i: int) -> str:
+            return f"try_cast(regexp_extract({v}, {clock}, {i}) AS INTEGER)"
+
+        sec = f"coalesce(try_cast(nullif(regexp_extract({v}, {clock}, 4), '') AS INTEGER), 0)"
+        ok = (f"regexp_full_match({v}, {clock}) AND {part(1)} BETWEEN 1 AND 12 AND {part(2)} BETWEEN 0 AND 59 "
+              f"AND {sec} BETWEEN 0 AND 59")
+        return f"({v} IS NOT NULL AND NOT coalesce({ok}, false))"
+    return None
+
+
+def _cast_violations_sql() -> str:
+    parts = []
+    for n in CAST_CHECKED:
+        for c, kind in SPECS[n].columns:
+            cond = _cast_failure_sql(kind, c)
+            if cond:
+                parts.append(
+                    f"SELECT '{n}' AS table_name, line_no, '{c}' AS column_name, \"{c}\" AS value FROM tag_{n} "
+                    f"WHERE reason IS NULL AND {cond}"
+                )
+    return with_layers(CAST_CHECKED, " UNION ALL ".join(parts))
+
+
+CAST_VIOLATIONS_SQL = _cast_violations_sql()
 FACT_FILL_CASES_SQL = with_star(
     "SELECT has_arrival, has_departure, count(*) AS flights, count(*) FILTER (WHERE bezetting = 0) AS zero_occupancy "
     "FROM fact_cases GROUP BY 1, 2"

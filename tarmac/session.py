@@ -1,7 +1,9 @@
 """Session helpers.
 
 Library code never creates machine-local scratch space: intermediate tables and
-stream checkpoints go to the shared folder named by ``spark.checkpoint.dir``.
+stream checkpoints go to the shared folder named by ``spark.checkpoint.dir``. When a
+session names none, they go under the catalog's warehouse folder
+(``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def local_session(
@@ -49,20 +52,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    target = configured or fallback
-    if not target:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+    target = shared_root(spark, fallback)
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
 
+def shared_root(spark: SparkSession, fallback: str | None = None) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    ``spark.checkpoint.dir`` when the session names it, else ``fallback``, else a
+    ``_checkpoints`` folder under the warehouse folder.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured
+    if fallback:
+        return fallback
+    warehouse = spark.conf.get(WAREHOUSE_CONF, None)
+    if not warehouse:
+        raise RuntimeError(f"neither {CHECKPOINT_CONF} nor {WAREHOUSE_CONF} names a shared folder")
+    return f"{warehouse.rstrip('/')}/_checkpoints"
+
+
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder.
 
     Nothing is created here; writers create the folder on first write.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = ensure_checkpoint_dir(spark)
+    root = shared_root(spark)
     return f"{root.rstrip('/')}/tarmac-{purpose}-{uuid.uuid4().hex[:12]}"
