@@ -134,15 +134,12 @@ def _airport_codes(airport_dim: DataFrame) -> DataFrame:
     )
 
 
-def fact_with_cases(
-    vlucht: DataFrame,
-    aankomst: DataFrame,
-    vertrek: DataFrame,
-    maatschappijen: DataFrame,
-    weather_dim: DataFrame,
-    airport_dim: DataFrame,
-) -> DataFrame:
-    """The fact's columns plus ``has_arrival``, ``has_departure`` and the flight's ``line_no``."""
+def joined_movements(vlucht: DataFrame, aankomst: DataFrame, vertrek: DataFrame, maatschappijen: DataFrame) -> DataFrame:
+    """Accepted flights left-joined to their cleansed arrivals and departures on the stripped id.
+
+    Columns: the flight's line_no, vluchtid, vluchtnr, maatschappij_id, destcode,
+    vliegtuigcode, and _arr_bezetting, _arr_time, has_arrival, _dep_time, has_departure.
+    """
     flights = accepted_flights(vlucht, maatschappijen)
     arrivals = aankomst.select(
         strip("vluchtid").alias("vluchtid"),
@@ -155,7 +152,15 @@ def fact_with_cases(
         F.col("vertrektijd").alias("_dep_time"),
         F.lit(True).alias("has_departure"),
     )
-    joined = flights.join(arrivals, on="vluchtid", how="left").join(departures, on="vluchtid", how="left")
+    return flights.join(arrivals, on="vluchtid", how="left").join(departures, on="vluchtid", how="left")
+
+
+def fill_and_look_up(joined: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Fill the times and occupancy of joined flights and resolve the weather day and airport.
+
+    A departure-only flight gets occupancy 0 and a midnight arrival on the departure day;
+    an arrival-only flight a midnight departure on the arrival day.
+    """
     filled = joined.select(
         "line_no", "vluchtid", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode",
         F.coalesce(
@@ -173,6 +178,18 @@ def fact_with_cases(
     return with_weather.join(airports, with_weather["destcode"] == airports["dest_luchthaven_id"], "left")
 
 
+def fact_with_cases(
+    vlucht: DataFrame,
+    aankomst: DataFrame,
+    vertrek: DataFrame,
+    maatschappijen: DataFrame,
+    weather_dim: DataFrame,
+    airport_dim: DataFrame,
+) -> DataFrame:
+    """The fact's columns plus ``has_arrival``, ``has_departure`` and the flight's ``line_no``."""
+    return fill_and_look_up(joined_movements(vlucht, aankomst, vertrek, maatschappijen), weather_dim, airport_dim)
+
+
 def fact_from(vlucht, aankomst, vertrek, maatschappijen, weather_dim, airport_dim) -> DataFrame:
     return fact_with_cases(vlucht, aankomst, vertrek, maatschappijen, weather_dim, airport_dim).select(*FACT_COLUMNS)
 

@@ -36,6 +36,9 @@ EVENT_SCHEMA = (
 STATE_SCHEMA = "line_no bigint, " + ", ".join(f"{c} string" for c in DATA_COLUMNS)
 
 
+EVENT_COLUMNS = [f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")]
+
+
 def _day(text) -> str | None:
     if text is None or (isinstance(text, float) and pd.isna(text)):
         return None
@@ -43,39 +46,65 @@ def _day(text) -> str | None:
     return None if pd.isna(ts) else ts.strftime("%Y-%m-%d")
 
 
-def _event(kind: str, row: dict, day: str | None = None, delta: int | None = None) -> dict:
-    out = {"event": kind, "line_no": int(row["line_no"]), "day": day, "delta": delta}
-    for c in DATA_COLUMNS:
-        v = row.get(c)
-        out[c] = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-    return out
+def _events(kind: str, rows: pd.DataFrame) -> pd.DataFrame:
+    """Event rows of one kind for a frame of arrival rows (no day delta)."""
+    out = rows[["line_no", *DATA_COLUMNS]].copy()
+    out.insert(0, "event", kind)
+    out["day"] = None
+    out["delta"] = None
+    return out[EVENT_COLUMNS]
+
+
+def _delta(row: dict, sign: int) -> pd.DataFrame | None:
+    day = _day(row.get("aankomsttijd"))
+    if day is None:
+        return None
+    event = _events("delta", pd.DataFrame([row]))
+    event["day"] = day
+    event["delta"] = sign
+    return event
 
 
 def supersede(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per flight id: keep the highest line_no row in state, emit the rows it beat."""
-    rows = pd.concat(list(batches), ignore_index=True)
+    """Per flight id: keep the highest line_no row in state, emit the rows it beat.
+
+    The rows of a key arrive in chunks; only the current best row is held between
+    chunks, so a key with very many rows (the group of null ids) needs no more memory
+    than one chunk.
+    """
     previous = None
     if state.exists:
         values = state.get
         previous = {"line_no": values[0], **{c: values[i + 1] for i, c in enumerate(DATA_COLUMNS)}}
-    best = rows.loc[rows["line_no"].idxmax()].to_dict()
-    events = []
-    if previous is not None and previous["line_no"] >= best["line_no"]:
-        events += [_event("superseded", r) for r in rows.to_dict("records")]
-    else:
-        losers = [r for r in rows.to_dict("records") if r["line_no"] != best["line_no"]]
-        events += [_event("superseded", r) for r in losers]
-        events.append(_event("winner", best))
-        new_day = _day(best.get("aankomsttijd"))
-        if new_day is not None:
-            events.append(_event("delta", best, new_day, 1))
-        if previous is not None:
-            events.append(_event("superseded", previous))
-            old_day = _day(previous.get("aankomsttijd"))
-            if old_day is not None:
-                events.append(_event("delta", previous, old_day, -1))
-        state.update(tuple([int(best["line_no"])] + [_event("x", best)[c] for c in DATA_COLUMNS]))
-    yield pd.DataFrame(events, columns=[f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")])
+    best = previous
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        chunk = chunk.astype(object).where(chunk.notna(), None)
+        top = chunk["line_no"].astype("int64").idxmax()
+        candidate = chunk.loc[top].to_dict()
+        losers = chunk.drop(index=top)
+        if best is None or int(candidate["line_no"]) > int(best["line_no"]):
+            if best is not None and best is not previous:
+                losers = pd.concat([losers, pd.DataFrame([best])], ignore_index=True)
+            best = candidate
+        else:
+            losers = chunk
+        if not losers.empty:
+            yield _events("superseded", losers)
+    if best is None or best is previous:
+        return
+    out = [_events("winner", pd.DataFrame([best]))]
+    added = _delta(best, 1)
+    if added is not None:
+        out.append(added)
+    if previous is not None:
+        out.append(_events("superseded", pd.DataFrame([previous])))
+        removed = _delta(previous, -1)
+        if removed is not None:
+            out.append(removed)
+    state.update(tuple([int(best["line_no"])] + [best.get(c) for c in DATA_COLUMNS]))
+    yield pd.concat(out, ignore_index=True)
 
 
 def start_arrival_events(

@@ -1 +1,183 @@
+"""Keep the flight fact current as the flight, arrival and departure exports grow.
+
+The three exports are read as one stream. Flights are filtered to accepted airlines
+(a stream-static semi join against the cleansed airline codes) and every row is keyed
+by its stripped flight id. A stateful operator keeps, per flight id, the flight rows
+and, per exact id text, the latest arrival and departure row: the same survivors that
+batch cleansing keeps, whatever the batch boundaries. Each batch emits, for every flight
+id it touches, the full current set of joined rows with a new version number, to a
+Parquet log that the file sink writes exactly once per batch.
+
+The fact is the latest version of every flight id (merge on read), typed, filled and
+looked up with the same code as the batch fact, so the two agree row for row.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tarmac.functions.text import rtrim_spaces, strip
+from tarmac.plans.cleanse import cleansed_table
+from tarmac.plans.tables import AANKOMST, SPECS, VERTREK
+from tarmac.plans.warehouse import (
+    FACT_COLUMNS,
+    airline_codes,
+    dim_airport_from,
+    dim_weather_from,
+    fill_and_look_up,
+)
+from tarmac.spec import typed
+
+MOVEMENT_SCHEMA = (
+    "source string, line_no bigint, key string, exact_id string, vluchtnr string, maatschappij_id string, "
+    "destcode string, vliegtuigcode string, bezetting string, moment string"
+)
+JOINED_SCHEMA = (
+    "key string, version bigint, line_no bigint, vluchtnr string, maatschappij_id string, destcode string, "
+    "vliegtuigcode string, arr_bezetting string, arr_time string, dep_time string"
+)
+STATE_SCHEMA = "payload string"
+_JOINED_COLUMNS = [f.split(" ")[0] for f in JOINED_SCHEMA.split(", ")]
+
+
+def _text(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def merge_flight(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge one flight id's new rows into its state and emit its current joined rows.
+
+    State: version, flight rows by line_no, and per exact id text the arrival and the
+    departure row with the highest line_no. An arrival or departure survives only when
+    its latest row has a time, as cleansing rejects a latest row without one.
+    """
+    flight_id = key[0]
+    current = json.loads(state.get[0]) if state.exists else {"version": 0, "flights": {}, "arr": {}, "dep": {}}
+    if flight_id is None:
+        # Flights without an id can match no movement; they pass through unversioned.
+        for chunk in chunks:
+            rows = chunk[chunk["source"] == "f"]
+            if not rows.empty:
+                out = pd.DataFrame({c: [None] * len(rows) for c in _JOINED_COLUMNS})
+                for c in ("line_no", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode"):
+                    out[c] = rows[c].to_numpy()
+                out["version"] = 0
+                yield out[_JOINED_COLUMNS]
+        return
+    for chunk in chunks:
+        for row in chunk.itertuples(index=False):
+            line = int(row.line_no)
+            if row.source == "f":
+                current["flights"][str(line)] = [_text(row.vluchtnr), _text(row.maatschappij_id),
+                                                 _text(row.destcode), _text(row.vliegtuigcode)]
+                continue
+            side = current["arr"] if row.source == "a" else current["dep"]
+            exact = "" if row.exact_id is None else "=" + row.exact_id
+            held = side.get(exact)
+            if held is None or held[0] < line:
+                side[exact] = [line, _text(row.bezetting), _text(row.moment)]
+    current["version"] += 1
+    state.update((json.dumps(current),))
+    if not current["flights"]:
+        return
+    arrivals = [a for a in current["arr"].values() if a[2] is not None] or [[None, None, None]]
+    departures = [d for d in current["dep"].values() if d[2] is not None] or [[None, None, None]]
+    rows = []
+    for line, (vluchtnr, airline, dest, plane) in current["flights"].items():
+        for a in arrivals:
+            for d in departures:
+                rows.append((flight_id, current["version"], int(line), vluchtnr, airline, dest, plane, a[1], a[2], d[2]))
+    yield pd.DataFrame(rows, columns=_JOINED_COLUMNS)
+
+
+def _movements(spark: SparkSession, export_dir: str, reference_dir: str, files_per_batch: int) -> DataFrame:
+    def stream(name: str) -> DataFrame:
+        spec = SPECS[name]
+        source = (
+            spark.readStream.schema(spec.raw_schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{export_dir.rstrip('/')}/{name}")
+        )
+        return spec.raw_layer(source)
+
+    codes = F.broadcast(airline_codes(cleansed_table(spark, reference_dir, "maatschappijen")))
+    flights = stream("vlucht").select(
+        F.lit("f").alias("source"),
+        "line_no",
+        strip(rtrim_spaces("vluchtid")).alias("key"),
+        F.lit(None).cast("string").alias("exact_id"),
+        rtrim_spaces("vluchtnr").alias("vluchtnr"),
+        strip(rtrim_spaces("airlinecode")).alias("maatschappij_id"),
+        strip(rtrim_spaces("destcode")).alias("destcode"),
+        rtrim_spaces("vliegtuigcode").alias("vliegtuigcode"),
+        F.lit(None).cast("string").alias("bezetting"),
+        F.lit(None).cast("string").alias("moment"),
+    ).filter(F.length("maatschappij_id") == 2)
+    accepted = flights.join(codes.withColumnRenamed("iata", "maatschappij_id"), on="maatschappij_id", how="left_semi")
+
+    def movement(name: str, tag: str, occupancy, moment: str) -> DataFrame:
+        return stream(name).select(
+            F.lit(tag).alias("source"),
+            "line_no",
+            strip("vluchtid").alias("key"),
+            F.col("vluchtid").alias("exact_id"),
+            *[F.lit(None).cast("string").alias(c) for c in ("vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode")],
+            occupancy.alias("bezetting"),
+            F.col(moment).alias("moment"),
+        ).filter(F.col("key").isNotNull())
+
+    arrivals = movement("aankomst", "a", F.coalesce(F.col("bezetting"), F.lit("0")), "aankomsttijd")
+    departures = movement("vertrek", "d", F.lit(None).cast("string"), "vertrektijd")
+    return accepted.select(*[c.split(" ")[0] for c in MOVEMENT_SCHEMA.split(", ")]).unionByName(arrivals).unionByName(
+        departures
+    )
+
+
+def start_fact_stream(
+    spark: SparkSession, export_dir: str, reference_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1
+):
+    """Start the merging stream over ``<export_dir>/{vlucht,aankomst,vertrek}``; runs until drained."""
+    merged = _movements(spark, export_dir, reference_dir, files_per_batch).groupBy("key").applyInPandasWithState(
+        merge_flight, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return (
+        merged.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(log_path)
+    )
+
+
+def current_fact(log: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """The fact from the versioned log: the latest version of each flight id, typed and filled."""
+    keyed = log.filter(F.col("key").isNotNull())
+    latest = keyed.groupBy("key").agg(F.max("version").alias("version"))
+    rows = keyed.join(latest, on=["key", "version"], how="left_semi").unionByName(log.filter(F.col("key").isNull()))
+    joined = rows.select(
+        "line_no",
+        F.col("key").alias("vluchtid"),
+        "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode",
+        typed(dict(AANKOMST.columns)["bezetting"], F.col("arr_bezetting"), "aankomst.bezetting").alias("_arr_bezetting"),
+        typed(dict(AANKOMST.columns)["aankomsttijd"], F.col("arr_time"), "aankomst.aankomsttijd").alias("_arr_time"),
+        typed(dict(VERTREK.columns)["vertrektijd"], F.col("dep_time"), "vertrek.vertrektijd").alias("_dep_time"),
+        F.when(F.col("arr_time").isNotNull(), F.lit(True)).alias("has_arrival"),
+        F.when(F.col("dep_time").isNotNull(), F.lit(True)).alias("has_departure"),
+    )
+    return fill_and_look_up(joined, weather_dim, airport_dim).select(*FACT_COLUMNS)
+
+
+def stream_fact_upsert(spark: SparkSession, export_dir: str, reference_dir: str, work_dir: str) -> DataFrame:
+    """Run the merging stream to the end and return the current fact."""
+    query = start_fact_stream(spark, export_dir, reference_dir, f"{work_dir}/fact-log", f"{work_dir}/checkpoints/fact")
+    query.awaitTermination()
+    weather = dim_weather_from(cleansed_table(spark, reference_dir, "weer"))
+    airports = dim_airport_from(cleansed_table(spark, reference_dir, "luchthavens"))
+    return current_fact(spark.read.parquet(f"{work_dir}/fact-log"), weather, airports)
 
