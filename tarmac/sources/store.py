@@ -7,12 +7,32 @@ crash leaves exactly the rows of the rerun, never leftovers of the stopped one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("raw", "cleansed", "archived", "warehouse")
+# Independent table writes of one stage run as concurrent Spark jobs, so small tables do
+# not leave the cluster idle between jobs; large ones share the executors.
+CONCURRENT_JOBS = 8
+
+T = TypeVar("T")
+
+
+def run_concurrently(actions: Iterable[Callable[[], T]], workers: int = CONCURRENT_JOBS) -> list[T]:
+    """Run independent Spark actions from a pool of driver threads; results in input order.
+
+    The first failure is raised once every action has finished or failed.
+    """
+    actions = list(actions)
+    if len(actions) <= 1 or workers <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
 
 
 class TableStore:
@@ -47,9 +67,20 @@ class TableStore:
 
         ``tables`` maps a layer to (table, DDL schema) pairs.
         """
-        for layer, entries in tables.items():
-            for name, schema in entries:
-                self.write(layer, name, self.spark.createDataFrame([], schema))
+        empty = [
+            (layer, name, self.spark.createDataFrame([], schema))
+            for layer, entries in tables.items()
+            for name, schema in entries
+        ]
+        self.write_many(empty)
+
+    def write_many(self, tables: Iterable[tuple[str, str, DataFrame]]) -> None:
+        """Replace several independent tables, as concurrent jobs."""
+        run_concurrently([lambda t=t: self.write(*t) for t in tables])
+
+    def rows_many(self, tables: Iterable[tuple[str, str]]) -> list[int]:
+        """Row counts of several tables, as concurrent jobs."""
+        return run_concurrently([lambda t=t: self.rows(*t) for t in tables])
 
 
 def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root: str) -> dict[str, str]:
@@ -57,11 +88,8 @@ def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root
 
     Returns the folder paths by folder name.
     """
-    paths = {}
-    for folder, df in tables.items():
-        path = f"{lake_root.rstrip('/')}/{folder}"
-        df.write.mode("overwrite").parquet(path)
-        paths[folder] = path
+    paths = {folder: f"{lake_root.rstrip('/')}/{folder}" for folder in tables}
+    run_concurrently([lambda f=f: tables[f].write.mode("overwrite").parquet(paths[f]) for f in tables])
     return paths
 
 
