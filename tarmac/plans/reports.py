@@ -114,6 +114,35 @@ def dashboard_reports_from(fact: DataFrame, airport_dim, airline_dim, aircraft_d
     )
 
 
+# The three reports as SQL text over the published lake tables (luchthaven, maatschappij,
+# vliegtuig, vlucht), as an analyst runs them against the registered folders.
+LAKE_REPORT_SQL = {
+    "flights_per_country": (
+        "SELECT l.country, COUNT(v.dest_luchthaven_id) AS flight_count "
+        "FROM {db}vlucht v JOIN {db}luchthaven l ON v.dest_luchthaven_id = l.iata "
+        "GROUP BY l.country ORDER BY flight_count DESC, country ASC NULLS LAST"
+    ),
+    "occupancy_per_airline": (
+        "SELECT m.name, AVG(v.bezetting) AS avg_occupancy "
+        "FROM {db}vlucht v JOIN {db}maatschappij m ON v.maatschappij_id = m.iata "
+        "GROUP BY m.name ORDER BY avg_occupancy DESC NULLS LAST, name ASC NULLS LAST"
+    ),
+    "flights_per_aircraft_type": (
+        "SELECT CONCAT(TRIM(a.merk), ' - ', TRIM(a.vliegtuigtype)) AS merk_vliegtuigtype, "
+        "COUNT(v.vluchtid) AS flight_count "
+        "FROM {db}vlucht v JOIN {db}vliegtuig a ON TRIM(v.vliegtuigcode) = TRIM(a.vliegtuigcode) "
+        "GROUP BY CONCAT(TRIM(a.merk), ' - ', TRIM(a.vliegtuigtype)) "
+        "ORDER BY flight_count DESC, merk_vliegtuigtype ASC NULLS LAST"
+    ),
+}
+
+
+def query_lake(spark: SparkSession, report: str, database: str | None = None) -> DataFrame:
+    """Run one report's SQL text over the registered lake tables."""
+    prefix = f"`{database}`." if database else ""
+    return spark.sql(LAKE_REPORT_SQL[report].format(db=prefix))
+
+
 # Analytics -----------------------------------------------------------------------------
 
 

@@ -49,6 +49,11 @@ class TableStore:
         """Replace the table with ``df``."""
         df.write.mode("overwrite").parquet(self.path(layer, name))
 
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Add ``df``'s rows to the table, binding columns by name."""
+        existing = self.read(layer, name).columns
+        df.select(*existing).write.mode("append").parquet(self.path(layer, name))
+
     def reload(self, layer: str, name: str, df: DataFrame) -> bool:
         """Replace the table with ``df`` unless ``df`` is empty; an empty input keeps the old table."""
         if df.isEmpty():

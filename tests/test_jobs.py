@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.integrity import IntegrityError
 from tarmac.plans import jobs
+from tarmac.plans.reports import query_lake
 from tarmac.plans.tables import TABLE_NAMES
 from tarmac.sources.store import TableStore
 
@@ -87,3 +88,17 @@ def test_publish_registers_lake_tables(spark, small, fresh_dir):
     reports = jobs.dashboard(spark, "lake_test")
     assert {r["report"] for r in reports.collect()} == {
         "flights_per_country", "occupancy_per_airline", "flights_per_aircraft_type"}
+    for name, (label, value) in {"flights_per_country": ("country", "flight_count"),
+                                 "occupancy_per_airline": ("name", "avg_occupancy"),
+                                 "flights_per_aircraft_type": ("merk_vliegtuigtype", "flight_count")}.items():
+        by_sql = [(r[0], float(r[1]) if r[1] is not None else None)
+                  for r in query_lake(spark, name, "lake_test").select(label, value).collect()]
+        by_frame = [(r["label"], r["value"]) for r in reports.filter(F.col("report") == name).collect()]
+        assert sorted(by_sql, key=str) == sorted(by_frame, key=str)
+
+
+def test_append_binds_columns_by_name(spark, fresh_dir):
+    store = TableStore(spark, fresh_dir)
+    store.write("raw", "t", spark.createDataFrame([(1, "a")], "line_no bigint, v string"))
+    store.append("raw", "t", spark.createDataFrame([("b", 2)], "v string, line_no bigint"))
+    assert sorted(map(tuple, store.read("raw", "t").collect())) == [(1, "a"), (2, "b")]
