@@ -1,4 +1,4 @@
-"""Join and ordering helpers for reports."""
+"""Ordering helpers for reports."""
 
 from __future__ import annotations
 
@@ -6,16 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def broadcast_if_within(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted, so the planner and adaptive
-    execution choose a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ranked(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k; the limit runs before the window."""
     top = df.orderBy(*order).limit(k)

@@ -9,9 +9,10 @@ Scale notes:
 * The fact's three large inputs (flights, arrivals, departures) are joined on the same
   stripped ``vluchtid``, so the second join reuses the first one's partitioning.
 * Lookups into the weather and airport dimensions use their distinct key sets, so a
-  repeated dimension key never multiplies fact rows. The weather key set is a set of
-  calendar days (a validated ``yyyy-MM-dd`` date), bounded by the calendar, so it is
-  broadcast; the airport code set is left to the planner and adaptive execution.
+  repeated dimension key never multiplies fact rows. No join carries a broadcast hint:
+  adaptive execution broadcasts a side only when its measured size is under
+  ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it, so a
+  dimension that grows past the threshold changes the strategy instead of the driver.
 """
 
 from __future__ import annotations
@@ -122,8 +123,7 @@ def airline_codes(maatschappijen: DataFrame) -> DataFrame:
 
 
 def _weather_days(weather_dim: DataFrame) -> DataFrame:
-    days = weather_dim.select(F.col("datum").alias("weer_id")).filter(F.col("weer_id").isNotNull()).distinct()
-    return F.broadcast(days)
+    return weather_dim.select(F.col("datum").alias("weer_id")).filter(F.col("weer_id").isNotNull()).distinct()
 
 
 def _airport_codes(airport_dim: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def _movements(spark: SparkSession, export_dir: str, reference_dir: str, files_p
         )
         return spec.raw_layer(source)
 
-    codes = F.broadcast(airline_codes(cleansed_table(spark, reference_dir, "maatschappijen")))
+    # The static side is planned from its file statistics: broadcast when under the
+    # threshold, a shuffled join beyond it.
+    codes = airline_codes(cleansed_table(spark, reference_dir, "maatschappijen"))
     flights = stream("vlucht").select(
         F.lit("f").alias("source"),
         "line_no",
