@@ -155,13 +155,13 @@ def joined_movements(vlucht: DataFrame, aankomst: DataFrame, vertrek: DataFrame,
     return flights.join(arrivals, on="vluchtid", how="left").join(departures, on="vluchtid", how="left")
 
 
-def fill_and_look_up(joined: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
-    """Fill the times and occupancy of joined flights and resolve the weather day and airport.
+def fill_times(joined: DataFrame) -> DataFrame:
+    """Fill the times and occupancy of joined flights.
 
     A departure-only flight gets occupancy 0 and a midnight arrival on the departure day;
     an arrival-only flight a midnight departure on the arrival day.
     """
-    filled = joined.select(
+    return joined.select(
         "line_no", "vluchtid", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode",
         F.coalesce(
             F.col("_arr_bezetting"), F.when(F.col("_dep_time").isNotNull(), F.lit(0))
@@ -171,11 +171,24 @@ def fill_and_look_up(joined: DataFrame, weather_dim: DataFrame, airport_dim: Dat
         F.coalesce(F.col("has_arrival"), F.lit(False)).alias("has_arrival"),
         F.coalesce(F.col("has_departure"), F.lit(False)).alias("has_departure"),
     )
+
+
+def add_weather_day(filled: DataFrame, weather_dim: DataFrame) -> DataFrame:
+    """``weer_id``: the arrival's day when the weather dimension has it, else null."""
     with_day = filled.withColumn("_day", date_key("aankomsttijd"))
     days = _weather_days(weather_dim)
-    with_weather = with_day.join(days, with_day["_day"] == days["weer_id"], "left").drop("_day")
+    return with_day.join(days, with_day["_day"] == days["weer_id"], "left").drop("_day")
+
+
+def add_destination(flights: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """``dest_luchthaven_id``: the destination code when the airport dimension has it, else null."""
     airports = _airport_codes(airport_dim)
-    return with_weather.join(airports, with_weather["destcode"] == airports["dest_luchthaven_id"], "left")
+    return flights.join(airports, flights["destcode"] == airports["dest_luchthaven_id"], "left")
+
+
+def fill_and_look_up(joined: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Fill times and occupancy, then resolve the weather day and the destination airport."""
+    return add_destination(add_weather_day(fill_times(joined), weather_dim), airport_dim)
 
 
 def fact_with_cases(
