@@ -83,7 +83,7 @@ def flights_per_aircraft_type_from(fact: DataFrame, aircraft_dim: DataFrame) ->
 
 
 def report_top5_from(star: Star, k: int = 5) -> DataFrame:
-    """The first ``k`` rows of each report in its own order, as a notebook prints them."""
+    """The first ``k`` rows of each report in its own order, as a dashboard shows them."""
     r1 = ranked(flights_per_country_from(star.vlucht_fct, star.luchthaven_dim), flights_per_country_order(), k)
     r2 = ranked(occupancy_per_airline_from(star.vlucht_fct, star.maatschappij_dim), occupancy_per_airline_order(), k)
     r3 = ranked(flights_per_aircraft_type_from(star.vlucht_fct, star.vliegtuig_dim), flights_per_type_order(), k)

@@ -12,7 +12,8 @@ Scale notes:
   repeated dimension key never multiplies fact rows. No join carries a broadcast hint:
   adaptive execution broadcasts a side only when its measured size is under
   ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it, so a
-  dimension that grows past the threshold changes the strategy instead of the driver.
+  dimension that grows past the threshold changes the join strategy instead of
+  overloading the Spark driver and executors.
 """
 
 from __future__ import annotations

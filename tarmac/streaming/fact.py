@@ -96,7 +96,7 @@ def merge_flight(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame(rows, columns=_JOINED_COLUMNS)
 
 
-def _movements(spark: SparkSession, export_dir: str, reference_dir: str, files_per_batch: int) -> DataFrame:
+def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_batch: int) -> DataFrame:
     def stream(name: str) -> DataFrame:
         spec = SPECS[name]
         source = (
@@ -108,7 +108,7 @@ def _movements(spark: SparkSession, export_dir: str, reference_dir: str, files_p
 
     # The static side is planned from its file statistics: broadcast when under the
     # threshold, a shuffled join beyond it.
-    codes = airline_codes(cleansed_table(spark, reference_dir, "maatschappijen"))
+    codes = airline_codes(cleansed_table(spark, lookup_dir, "maatschappijen"))
     flights = stream("vlucht").select(
         F.lit("f").alias("source"),
         "line_no",
@@ -142,10 +142,10 @@ def _movements(spark: SparkSession, export_dir: str, reference_dir: str, files_p
 
 
 def start_fact_stream(
-    spark: SparkSession, export_dir: str, reference_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, export_dir: str, lookup_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1
 ):
     """Start the merging stream over ``<export_dir>/{vlucht,aankomst,vertrek}``; runs until drained."""
-    merged = _movements(spark, export_dir, reference_dir, files_per_batch).groupBy("key").applyInPandasWithState(
+    merged = _movements(spark, export_dir, lookup_dir, files_per_batch).groupBy("key").applyInPandasWithState(
         merge_flight, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return (
@@ -175,11 +175,11 @@ def current_fact(log: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame)
     return fill_and_look_up(joined, weather_dim, airport_dim).select(*FACT_COLUMNS)
 
 
-def stream_fact_upsert(spark: SparkSession, export_dir: str, reference_dir: str, work_dir: str) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, export_dir: str, lookup_dir: str, work_dir: str) -> DataFrame:
     """Run the merging stream to the end and return the current fact."""
-    query = start_fact_stream(spark, export_dir, reference_dir, f"{work_dir}/fact-log", f"{work_dir}/checkpoints/fact")
+    query = start_fact_stream(spark, export_dir, lookup_dir, f"{work_dir}/fact-log", f"{work_dir}/checkpoints/fact")
     query.awaitTermination()
-    weather = dim_weather_from(cleansed_table(spark, reference_dir, "weer"))
-    airports = dim_airport_from(cleansed_table(spark, reference_dir, "luchthavens"))
+    weather = dim_weather_from(cleansed_table(spark, lookup_dir, "weer"))
+    airports = dim_airport_from(cleansed_table(spark, lookup_dir, "luchthavens"))
     return current_fact(spark.read.parquet(f"{work_dir}/fact-log"), weather, airports)
 
