@@ -17,9 +17,11 @@ do not matter, because the state compares ``line_no``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tarmac.operators.quarantine import REASON, Recipe, keep_one_per_group
 from tarmac.plans.tables import AANKOMST
 
+# The stateful functions below run in Python workers; shipping this module's code with
+# them (pickled by value) means executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DATA_COLUMNS = AANKOMST.data_columns
 EVENT_SCHEMA = (
     "event string, line_no bigint, "

@@ -15,9 +15,11 @@ looked up with the same code as the batch fact, so the two agree row for row.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,6 +36,10 @@ from tarmac.plans.warehouse import (
 )
 from tarmac.spec import typed
 
+# The stateful functions below run in Python workers; shipping this module's code with
+# them (pickled by value) means executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MOVEMENT_SCHEMA = (
     "source string, line_no bigint, key string, exact_id string, vluchtnr string, maatschappij_id string, "
     "destcode string, vliegtuigcode string, bezetting string, moment string"
