@@ -62,7 +62,7 @@ VERTREK = TableSpec(
     ),
     raw_widths={"vluchtid": 15, "vliegtuigcode": 15, "terminal": 5, "gate": 5, "baan": 5, "bezetting": 55,
                 "vracht": 5, "vertrektijd": 20},
-    # Departure occupancy is overwritten with the cargo figure, as the source pipeline does.
+    # Departure occupancy is overwritten with the cargo figure; the warehouse reads only the time.
     recipe=Recipe(
         (KeepLastPerKey(("vluchtid",)), AssignFrom("bezetting", "vracht", "0"), RequireNotNull("vertrektijd"))
     ),
