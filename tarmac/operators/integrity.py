@@ -103,6 +103,25 @@ def raise_if_any(violations: DataFrame, what: str, sample: int = 20) -> None:
         raise IntegrityError(f"{what} failed: {shown}")
 
 
+def raise_if_any_of(checks: Mapping[str, DataFrame], what: str, sample: int = 20) -> None:
+    """Run several checks as one job and fail with a sample of all their violations.
+
+    Each violation is shown with the name of its check and its columns as JSON.
+    """
+    frames = [
+        df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("detail"))
+        for name, df in checks.items()
+    ]
+    combined = frames[0]
+    for f in frames[1:]:
+        combined = combined.unionByName(f)
+    rows = combined.limit(sample).collect()
+    if rows:
+        failed = sorted({r["check"] for r in rows})
+        shown = "; ".join(f"{r['check']}: {r['detail']}" for r in rows)
+        raise IntegrityError(f"{what} failed ({', '.join(failed)}): {shown}")
+
+
 def pad_fixed_width(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Blank-pad text columns to their width, as a fixed-width CHAR column stores them.
 
