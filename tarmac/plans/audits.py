@@ -19,7 +19,6 @@ from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.sqlparts import with_layers, with_star
 from tarmac.plans.tables import SPECS, TABLE_NAMES, WAREHOUSE_WIDTHS, raw_table, read_export
 from tarmac.plans.warehouse import (
-    accepted_flights,
     airline_codes,
     star_from_exports,
     warehouse_width_violations,
@@ -155,10 +154,6 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile(star_from_exports(spark, source_dir).tables())
 
 
-def accepted_flight_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return accepted_flights(cleansed_table(spark, source_dir, "vlucht"), cleansed_table(spark, source_dir, "maatschappijen"))
-
-
 # Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
 
 

@@ -204,10 +204,6 @@ def fact_with_cases(
     return fill_and_look_up(joined_movements(vlucht, aankomst, vertrek, maatschappijen), weather_dim, airport_dim)
 
 
-def fact_from(vlucht, aankomst, vertrek, maatschappijen, weather_dim, airport_dim) -> DataFrame:
-    return fact_with_cases(vlucht, aankomst, vertrek, maatschappijen, weather_dim, airport_dim).select(*FACT_COLUMNS)
-
-
 def fact_cargo_from(
     vlucht: DataFrame,
     aankomst: DataFrame,

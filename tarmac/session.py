@@ -16,33 +16,6 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
-def local_session(
-    cores: int = 8,
-    shuffle_partitions: int = 8,
-    checkpoint_dir: str | None = None,
-    app_name: str = "tarmac",
-) -> SparkSession:
-    """A local session with adaptive execution on, for tests and command-line runs.
-
-    ``checkpoint_dir`` is used only when the environment does not already name one.
-    """
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
-    if checkpoint_dir is not None:
-        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark, checkpoint_dir)
-    return spark
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Make ``DataFrame.checkpoint`` use the cluster's shared checkpoint folder.
 

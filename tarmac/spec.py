@@ -115,6 +115,3 @@ class TableSpec:
     def text_select(self, rows: DataFrame, reason: str = "reason") -> DataFrame:
         """Rejected rows as text, with their reason."""
         return rows.select(ORDER_COLUMN, reason, *self.data_columns)
-
-    def cleansed_type(self, column: str) -> str:
-        return _TYPE_NAMES[dict(self.columns)[column]]

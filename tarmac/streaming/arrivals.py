@@ -152,12 +152,6 @@ def cleansed_from_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleansed, archived
 
 
-def counts_per_day_from_events(events: DataFrame) -> DataFrame:
-    """Arrivals per day from the event deltas (days that end at zero give no row)."""
-    per_day = events.filter(F.col("event") == "delta").groupBy("day").agg(F.sum("delta").cast("bigint").alias("arrivals"))
-    return per_day.filter(F.col("arrivals") > 0).select(F.to_date("day").alias("day"), "arrivals")
-
-
 def start_day_counts(spark: SparkSession, events_path: str, counts_path: str, checkpoint: str):
     """Second stream: running arrivals per day from the deltas, updating only the days a batch touches.
 

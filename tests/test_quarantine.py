@@ -14,6 +14,8 @@ from tarmac.operators.quarantine import (
     RejectEqual,
     RequireNotNull,
     keep_one_per_group,
+    rejected,
+    union_rejects,
 )
 
 ARRIVALS = "line_no bigint, vluchtid string, bezetting string, aankomsttijd string"
@@ -109,3 +111,17 @@ def test_keep_first_matches_brute_force(spark):
     for line, k in rows:
         firsts.setdefault(k, line)
     assert got == sorted(firsts.values())
+
+
+def test_union_of_rejects_keeps_duplicates_and_binds_by_name(spark):
+    first = spark.createDataFrame([(1, "a", "duplicate_key")], "line_no bigint, v string, reason string")
+    second = spark.createDataFrame([("null_required", 1, "a"), ("null_required", 2, "b")],
+                                   "reason string, line_no bigint, v string")
+    got = sorted(tuple(r) for r in union_rejects([first, second]).collect())
+    assert got == [(1, "a", "duplicate_key"), (1, "a", "null_required"), (2, "b", "null_required")]
+
+
+def test_rejected_side_names_the_reason(spark):
+    df = spark.createDataFrame([(1, None)], "line_no bigint, airlinecode string")
+    tagged = Recipe((RejectEqual("airlinecode", "-"),)).tag(df)
+    assert rejected(tagged).count() == 0 and "reason" in rejected(tagged).columns
