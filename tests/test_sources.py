@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tarmac.sources.exports import decode_cp1252, header_names, scan_delimited, with_line_numbers, write_delimited
@@ -69,3 +71,16 @@ def test_line_numbers_need_a_file_scan(spark, fresh_dir):
     spark.range(100).write.parquet(path)
     numbered = with_line_numbers(spark.read.parquet(path))
     assert sorted(r["line_no"] for r in numbered.collect()) == list(range(100))
+
+
+def test_short_lines_are_padded_and_long_lines_fail(spark, fresh_dir):
+    short = os.path.join(fresh_dir, "short.txt")
+    with open(short, "w", encoding="utf-8") as f:
+        f.write('A;B;C\n1;"x;y";3\n2;only\n')
+    rows = [tuple(r) for r in scan_delimited(spark, short, ";").orderBy("line_no").collect()]
+    assert rows == [(0, "1", "x;y", "3"), (1, "2", "only", None)]
+    long = os.path.join(fresh_dir, "long.txt")
+    with open(long, "w", encoding="utf-8") as f:
+        f.write("A;B\n1;2\n3;4;5\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        scan_delimited(spark, long, ";").collect()
