@@ -3,6 +3,8 @@ over the same Parquet exports."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from oracle import differences
 
@@ -72,3 +74,40 @@ def test_matches_reference_sql(spark, small, name):
 def test_report_order(spark, small, name):
     query, sql = CASES[name]
     assert differences(query(spark, small), small, sql, ordered=True) == []
+
+
+# On the odd tables (nulls, repeated rows, repeated keys) these queries succeed; the others
+# meet kept values that do not cast (a score of 10, an airport without altitude, a time 'tbd').
+ODD_SAFE = [
+    "cleansed_aankomst", "archived_aankomst", "archived_vertrek", "archived_klant", "cleansed_planning",
+    "archived_planning", "archived_luchthavens", "cleansed_maatschappijen", "archived_maatschappijen",
+    "cleansed_vliegtuig", "archived_vliegtuig", "cleansed_weer", "archived_weer", "cleansed_vliegtuigtype",
+    "cleansed_vlucht", "cleansed_banen", "dim_airline", "dim_aircraft", "dim_weather", "check_unique_keys",
+    "landings_per_runway", "arrivals_per_hour", "arrival_delay_vs_schedule", "airline_fleet", "raw_null_cells",
+    "duplicate_keys", "cast_violations", "reject_reasons", "orphan_movements", "flights_not_loaded",
+]
+ODD_FAILING = {
+    "cleansed_klant": "operatie",
+    "cleansed_luchthavens": "alt",
+    "cleansed_vertrek": "vertrektijd",
+    "fact_flight": "vertrektijd|alt",
+}
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    """The odd tables, kept beside the scale-factor folders."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_odd_tables_match_reference_sql(spark, odd, name):
+    query, sql = CASES[name]
+    assert differences(query(spark, odd), odd, sql) == []
+
+
+@pytest.mark.parametrize("name", sorted(ODD_FAILING))
+def test_odd_tables_fail_where_kept_values_do_not_cast(spark, odd, name):
+    query, _ = CASES[name]
+    with pytest.raises(Exception, match=ODD_FAILING[name]):
+        query(spark, odd).collect()
