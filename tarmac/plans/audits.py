@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.casts import timestamp_or_null
 from tarmac.functions.text import NA_TOKENS, strip
 from tarmac.operators.integrity import check_widths as width_violations
 from tarmac.operators.integrity import profile_columns as profile
@@ -93,6 +94,32 @@ def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([reject_counts_from_tagged(tag(raw_table(spark, source_dir, n), n), n) for n in TABLE_NAMES])
 
 
+MOVEMENT_TIMES = (("aankomst", "aankomsttijd"), ("vertrek", "vertrektijd"))
+
+
+def rejects_per_day_from(tagged: DataFrame, name: str, time_column: str) -> DataFrame:
+    """Rows, kept rows and rejects by reason per day of a movement's time (null when the
+    time is missing or does not parse)."""
+    reason = F.col(REASON)
+    return (
+        tagged.groupBy(F.to_date(timestamp_or_null(time_column)).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(reason.isNull(), True)).alias("kept"),
+            F.count(F.when(reason == "duplicate_key", True)).alias("duplicate_key"),
+            F.count(F.when(reason == "null_required", True)).alias("null_required"),
+        )
+        .select(F.lit(name).alias("table_name"), "day", "rows", "kept", "duplicate_key", "null_required")
+    )
+
+
+def reject_rate_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival and departure rows per day: how many cleansing keeps and rejects, by reason."""
+    return _union([
+        rejects_per_day_from(tag(raw_table(spark, source_dir, n), n), n, t) for n, t in MOVEMENT_TIMES
+    ])
+
+
 def orphan_movements_from(vlucht: DataFrame, movements: dict[str, DataFrame]) -> DataFrame:
     flight_ids = vlucht.select(strip("vluchtid").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     frames = []
@@ -244,6 +271,18 @@ def _cast_violations_sql() -> str:
 
 
 CAST_VIOLATIONS_SQL = _cast_violations_sql()
+REJECT_RATE_PER_DAY_SQL = with_layers(
+    [n for n, _ in MOVEMENT_TIMES],
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, CAST(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} "
+        f"\\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END AS DATE) AS day, "
+        "count(*) AS rows, count(*) FILTER (WHERE reason IS NULL) AS kept, "
+        "count(*) FILTER (WHERE reason = 'duplicate_key') AS duplicate_key, "
+        "count(*) FILTER (WHERE reason = 'null_required') AS null_required "
+        f"FROM tag_{n} GROUP BY 2"
+        for n, t in MOVEMENT_TIMES
+    ),
+)
 FACT_FILL_CASES_SQL = with_star(
     "SELECT has_arrival, has_departure, count(*) AS flights, count(*) FILTER (WHERE bezetting = 0) AS zero_occupancy "
     "FROM fact_cases GROUP BY 1, 2"

@@ -57,6 +57,7 @@ CASES = {
     "duplicate_keys": (audits.duplicate_keys, audits.DUPLICATE_KEYS_SQL),
     "cast_violations": (audits.cast_violations, audits.CAST_VIOLATIONS_SQL),
     "reject_reasons": (audits.reject_reasons, audits.REJECT_REASONS_SQL),
+    "reject_rate_per_day": (audits.reject_rate_per_day, audits.REJECT_RATE_PER_DAY_SQL),
     "orphan_movements": (audits.orphan_movements, audits.ORPHAN_MOVEMENTS_SQL),
     "flights_not_loaded": (audits.flights_not_loaded, audits.FLIGHTS_NOT_LOADED_SQL),
     "fact_fill_cases": (audits.fact_fill_cases, audits.FACT_FILL_CASES_SQL),
@@ -84,7 +85,7 @@ ODD_SAFE = [
     "cleansed_vliegtuig", "archived_vliegtuig", "cleansed_weer", "archived_weer", "cleansed_vliegtuigtype",
     "cleansed_vlucht", "cleansed_banen", "dim_airline", "dim_aircraft", "dim_weather", "check_unique_keys",
     "landings_per_runway", "arrivals_per_hour", "arrival_delay_vs_schedule", "airline_fleet", "raw_null_cells",
-    "duplicate_keys", "cast_violations", "reject_reasons", "orphan_movements", "flights_not_loaded",
+    "duplicate_keys", "cast_violations", "reject_reasons", "reject_rate_per_day", "orphan_movements", "flights_not_loaded",
 ]
 ODD_FAILING = {
     "cleansed_klant": "operatie",
