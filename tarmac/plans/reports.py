@@ -256,14 +256,23 @@ def load_factor_per_airline_from(fact: DataFrame, aircraft_dim: DataFrame, airli
 
 
 def approx_destinations_per_airline_from(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per airline (partial aggregation, sketch merge)."""
+    """HyperLogLog++ estimate of distinct destinations per airline (partial aggregation, sketch merge).
+
+    A relative standard deviation of 1% keeps every airline's estimate within 5% of the exact
+    count with a wide margin; each group's sketch is a fixed 16 KB of registers.
+    """
     return fact.groupBy("maatschappij_id").agg(
         F.approx_count_distinct("destcode", rsd=relative_error).cast("double").alias("destinations")
     )
 
 
-def approx_occupancy_quantiles_from(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Greenwald-Khanna style quantile sketch per airline; rank error at most n / accuracy."""
+def approx_occupancy_quantiles_from(fact: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Greenwald-Khanna style quantile sketch per airline; rank error at most n / accuracy.
+
+    The sketch of a group holds O(accuracy) entries whatever the group's size, and partial
+    sketches merge map-side, so an airline with a tenth of all flights costs one small
+    sketch per task in the shuffle. 1000 keeps the rank within 0.1% of n.
+    """
     q = F.percentile_approx("bezetting", [0.5, 0.9], accuracy)
     return (
         fact.filter(F.col("bezetting").isNotNull())
