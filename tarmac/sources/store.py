@@ -13,6 +13,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "cleansed", "archived", "warehouse")
 # Independent table writes of one stage run as concurrent Spark jobs, so small tables do
@@ -67,10 +68,11 @@ class TableStore:
     def rows(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
-    def reset(self, tables: Mapping[str, Sequence[tuple[str, str]]]) -> None:
+    def reset(self, tables: Mapping[str, Sequence[tuple[str, StructType | str]]]) -> None:
         """Recreate every layer's tables empty, with their schemas.
 
-        ``tables`` maps a layer to (table, DDL schema) pairs.
+        ``tables`` maps a layer to (table, schema) pairs; a schema is a ``StructType`` or
+        a DDL string.
         """
         empty = [
             (layer, name, self.spark.createDataFrame([], schema))
