@@ -84,3 +84,11 @@ def test_short_lines_are_padded_and_long_lines_fail(spark, fresh_dir):
         f.write("A;B\n1;2\n3;4;5\n")
     with pytest.raises(Exception, match="more fields than its header"):
         scan_delimited(spark, long, ";").collect()
+
+
+def test_byte_order_mark_does_not_stick_to_the_first_column(spark, fresh_dir):
+    path = os.path.join(fresh_dir, "bom.csv")
+    with open(path, "wb") as f:
+        f.write("\ufeffBaannummer;Code\r\n1;09-27\r\n2;18R-36L".encode("utf-8"))
+    df = scan_delimited(spark, path, ";", columns=["baannummer", "code"])
+    assert [tuple(r) for r in df.orderBy("line_no").collect()] == [(0, "1", "09-27"), (1, "2", "18R-36L")]
