@@ -61,7 +61,10 @@ def check_widths(df: DataFrame, layer: str, table_name: str, widths: Mapping[str
     return (
         summary.select(F.inline(entries))
         .filter(F.col("violations") > 0)
-        .select(F.lit(layer).alias("layer"), F.lit(table_name).alias("table_name"), "column_name", "width", "violations", "max_length")
+        .select(
+            F.lit(layer).alias("layer"), F.lit(table_name).alias("table_name"),
+            "column_name", "width", "violations", "max_length",
+        )
     )
 
 

@@ -151,7 +151,9 @@ def flights_not_loaded_from(vlucht: DataFrame, maatschappijen: DataFrame) -> Dat
 
 def flights_not_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed flights the fact leaves out without archiving them, with the reason."""
-    return flights_not_loaded_from(cleansed_table(spark, source_dir, "vlucht"), cleansed_table(spark, source_dir, "maatschappijen"))
+    return flights_not_loaded_from(
+        cleansed_table(spark, source_dir, "vlucht"), cleansed_table(spark, source_dir, "maatschappijen")
+    )
 
 
 def fact_fill_cases_from(fact_cases: DataFrame) -> DataFrame:

@@ -278,7 +278,11 @@ def approx_occupancy_quantiles_from(fact: DataFrame, accuracy: int = 1000) -> Da
         fact.filter(F.col("bezetting").isNotNull())
         .groupBy("maatschappij_id")
         .agg(q.alias("_q"))
-        .select("maatschappij_id", F.col("_q")[0].cast("smallint").alias("p50"), F.col("_q")[1].cast("smallint").alias("p90"))
+        .select(
+            "maatschappij_id",
+            F.col("_q")[0].cast("smallint").alias("p50"),
+            F.col("_q")[1].cast("smallint").alias("p90"),
+        )
     )
 
 
@@ -327,7 +331,9 @@ def survey_scores_per_airline(spark: SparkSession, source_dir: str) -> DataFrame
 
 def landings_per_runway(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed arrivals per runway."""
-    return landings_per_runway_from(cleansed_table(spark, source_dir, "aankomst"), cleansed_table(spark, source_dir, "banen"))
+    return landings_per_runway_from(
+        cleansed_table(spark, source_dir, "aankomst"), cleansed_table(spark, source_dir, "banen")
+    )
 
 
 def arrivals_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,11 +396,14 @@ FLIGHTS_PER_COUNTRY_SQL = with_star(_REPORT1 + " ORDER BY flight_count DESC, cou
 OCCUPANCY_PER_AIRLINE_SQL = with_star(_REPORT2 + " ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST")
 FLIGHTS_PER_AIRCRAFT_TYPE_SQL = with_star(_REPORT3 + " ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST")
 REPORT_TOP5_SQL = with_star(
-    "SELECT 'flights_per_country' AS report, CAST(row_number() OVER (ORDER BY flight_count DESC, country NULLS LAST) AS INTEGER) AS position, "
+    "SELECT 'flights_per_country' AS report, CAST(row_number() OVER (ORDER BY flight_count DESC, country "
+    "NULLS LAST) AS INTEGER) AS position, "
     "country AS label, CAST(flight_count AS DOUBLE) AS value FROM (" + _REPORT1 + ") QUALIFY position <= 5 "
-    "UNION ALL SELECT 'occupancy_per_airline', CAST(row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST) AS INTEGER), "
+    "UNION ALL SELECT 'occupancy_per_airline', CAST(row_number() OVER (ORDER BY avg_occupancy DESC NULLS "
+    "LAST, name NULLS LAST) AS INTEGER), "
     "name, avg_occupancy FROM (" + _REPORT2 + ") QUALIFY row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, name NULLS LAST) <= 5 "
-    "UNION ALL SELECT 'flights_per_aircraft_type', CAST(row_number() OVER (ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST) AS INTEGER), "
+    "UNION ALL SELECT 'flights_per_aircraft_type', CAST(row_number() OVER (ORDER BY flight_count DESC, "
+    "merk_vliegtuigtype NULLS LAST) AS INTEGER), "
     "merk_vliegtuigtype, CAST(flight_count AS DOUBLE) FROM (" + _REPORT3 + ") "
     "QUALIFY row_number() OVER (ORDER BY flight_count DESC, merk_vliegtuigtype NULLS LAST) <= 5"
 )

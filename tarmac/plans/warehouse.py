@@ -302,9 +302,13 @@ def foreign_key_violations(star: Star) -> DataFrame:
     fact = star.vlucht_fct
     return (
         check_foreign_key(fact, "maatschappij_id", star.maatschappij_dim, "iata", "vlucht_fct.maatschappij_id")
-        .unionByName(check_foreign_key(fact, "vliegtuigcode", star.vliegtuig_dim, "vliegtuigcode", "vlucht_fct.vliegtuigcode"))
+        .unionByName(
+            check_foreign_key(fact, "vliegtuigcode", star.vliegtuig_dim, "vliegtuigcode", "vlucht_fct.vliegtuigcode")
+        )
         .unionByName(check_foreign_key(fact, "weer_id", star.weer_dim, "datum", "vlucht_fct.weer_id"))
-        .unionByName(check_foreign_key(fact, "dest_luchthaven_id", star.luchthaven_dim, "iata", "vlucht_fct.dest_luchthaven_id"))
+        .unionByName(
+            check_foreign_key(fact, "dest_luchthaven_id", star.luchthaven_dim, "iata", "vlucht_fct.dest_luchthaven_id")
+        )
         .unionByName(check_foreign_key(star.klant_dim, "vluchtid", fact, "vluchtid", "klant_dim.vluchtid"))
     )
 
@@ -332,7 +336,9 @@ def dim_airline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aircraft dimension with type attributes and numeric capacity and cargo."""
-    return dim_aircraft_from(cleansed_table(spark, source_dir, "vliegtuig"), cleansed_table(spark, source_dir, "vliegtuigtype"))
+    return dim_aircraft_from(
+        cleansed_table(spark, source_dir, "vliegtuig"), cleansed_table(spark, source_dir, "vliegtuigtype")
+    )
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,9 +392,11 @@ FACT_FLIGHT_CARGO_SQL = with_star(
     "SELECT fl.vluchtid, fl.vluchtnr, fl.maatschappij_id, fl.destcode, fl.vliegtuigcode, "
     "CAST(a.bezetting AS DOUBLE) AS bezetting, " + plain_number("a.vracht") + " AS vracht, "
     "CAST(a.aankomsttijd AS DATE) AS aankomsttijd, d.vertrektijd, "
-    "CASE WHEN strftime(CAST(a.aankomsttijd AS DATE), '%Y-%m-%d') IN (SELECT datum FROM dim_weather WHERE datum IS NOT NULL) "
+    "CASE WHEN strftime(CAST(a.aankomsttijd AS DATE), '%Y-%m-%d') IN (SELECT datum FROM dim_weather "
+    "WHERE datum IS NOT NULL) "
     "THEN strftime(CAST(a.aankomsttijd AS DATE), '%Y-%m-%d') END AS weer_id, "
-    "CASE WHEN fl.destcode IN (SELECT iata FROM dim_airport WHERE iata IS NOT NULL) THEN fl.destcode END AS dest_luchthaven_id "
+    "CASE WHEN fl.destcode IN (SELECT iata FROM dim_airport WHERE iata IS NOT NULL) THEN fl.destcode END "
+    "AS dest_luchthaven_id "
     "FROM fl LEFT JOIN (SELECT " + sql_strip("vluchtid") + " AS vluchtid, bezetting, vracht, aankomsttijd FROM cleansed_aankomst) a "
     "ON fl.vluchtid = a.vluchtid LEFT JOIN dep d ON fl.vluchtid = d.vluchtid"
 )
@@ -413,11 +421,13 @@ CHECK_FOREIGN_KEYS_SQL = with_star(
     "WHERE maatschappij_id IS NOT NULL AND maatschappij_id NOT IN (SELECT iata FROM dim_airline WHERE iata IS NOT NULL) "
     "GROUP BY maatschappij_id "
     "UNION ALL SELECT 'vlucht_fct.vliegtuigcode', vliegtuigcode, count(*) FROM vlucht_fct WHERE vliegtuigcode IS NOT NULL "
-    "AND vliegtuigcode NOT IN (SELECT vliegtuigcode FROM dim_aircraft WHERE vliegtuigcode IS NOT NULL) GROUP BY vliegtuigcode "
+    "AND vliegtuigcode NOT IN (SELECT vliegtuigcode FROM dim_aircraft WHERE vliegtuigcode IS NOT NULL) "
+    "GROUP BY vliegtuigcode "
     "UNION ALL SELECT 'vlucht_fct.weer_id', weer_id, count(*) FROM vlucht_fct WHERE weer_id IS NOT NULL "
     "AND weer_id NOT IN (SELECT datum FROM dim_weather WHERE datum IS NOT NULL) GROUP BY weer_id "
     "UNION ALL SELECT 'vlucht_fct.dest_luchthaven_id', dest_luchthaven_id, count(*) FROM vlucht_fct "
-    "WHERE dest_luchthaven_id IS NOT NULL AND dest_luchthaven_id NOT IN (SELECT iata FROM dim_airport WHERE iata IS NOT NULL) "
+    "WHERE dest_luchthaven_id IS NOT NULL AND dest_luchthaven_id NOT IN (SELECT iata FROM dim_airport "
+    "WHERE iata IS NOT NULL) "
     "GROUP BY dest_luchthaven_id "
     "UNION ALL SELECT 'klant_dim.vluchtid', vluchtid, count(*) FROM klant_dim WHERE vluchtid IS NOT NULL "
     "AND vluchtid NOT IN (SELECT vluchtid FROM vlucht_fct WHERE vluchtid IS NOT NULL) GROUP BY vluchtid"
