@@ -5,11 +5,15 @@ The three exports are read as one stream. Flights are filtered to accepted airli
 by its stripped flight id. A stateful operator keeps, per flight id, the flight rows
 and, per exact id text, the latest arrival and departure row: the same survivors that
 batch cleansing keeps, whatever the batch boundaries. Each batch emits, for every flight
-id it touches, the full current set of joined rows with a new version number, to a
-Parquet log that the file sink writes exactly once per batch.
+id it touches, the full current set of joined rows with a new version number, into its
+own ``batch_id`` partition of a Parquet log (rewritten, not duplicated, when a batch is
+retried).
 
 The fact is the latest version of every flight id (merge on read), typed, filled and
-looked up with the same code as the batch fact, so the two agree row for row.
+looked up with the same code as the batch fact, so the two agree row for row. A
+compaction job writes the current rows as a snapshot; reads then take the newest
+snapshot plus only the log partitions written after it, so a read does not grow with
+the stream's history.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -147,27 +152,100 @@ def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_
     )
 
 
+BATCH = "batch_id"
+SNAPSHOT = "upto_batch"
+
+
+def _write_batch(log_path: str):
+    """Sink of one micro-batch: its rows replace the log partition of that batch id, so a
+    batch retried after a failure writes the same partition again instead of a copy."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(log_path)
+        )
+
+    return write
+
+
 def start_fact_stream(
     spark: SparkSession, export_dir: str, lookup_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1
 ):
-    """Start the merging stream over ``<export_dir>/{vlucht,aankomst,vertrek}``; runs until drained."""
+    """Start the merging stream over ``<export_dir>/{vlucht,aankomst,vertrek}``; runs until drained.
+
+    Each micro-batch lands in its own ``batch_id`` partition of the log at ``log_path``.
+    """
     merged = _movements(spark, export_dir, lookup_dir, files_per_batch).groupBy("key").applyInPandasWithState(
         merge_flight, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return (
-        merged.writeStream.format("parquet")
+        merged.writeStream.foreachBatch(_write_batch(log_path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(log_path)
+        .start()
     )
 
 
-def current_fact(log: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
-    """The fact from the versioned log: the latest version of each flight id, typed and filled."""
-    keyed = log.filter(F.col("key").isNotNull())
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The newest version of every flight id (a partially aggregated max, joined back),
+    plus the unversioned rows of flights without an id."""
+    keyed = rows.filter(F.col("key").isNotNull())
     latest = keyed.groupBy("key").agg(F.max("version").alias("version"))
-    rows = keyed.join(latest, on=["key", "version"], how="left_semi").unionByName(log.filter(F.col("key").isNull()))
+    return keyed.join(latest, on=["key", "version"], how="left_semi").unionByName(rows.filter(F.col("key").isNull()))
+
+
+def _latest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[DataFrame | None, int]:
+    if snapshot_root is None:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshot_root)
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.filter(F.col(SNAPSHOT) == upto).drop(SNAPSHOT), int(upto)
+
+
+def read_fact_log(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """The fact's current rows: the newest compacted snapshot plus the log partitions
+    written after it (the batch-id filter prunes the older partitions unread)."""
+    base, upto = _latest_snapshot(spark, snapshot_root)
+    try:
+        newer = spark.read.parquet(log_path).filter(F.col(BATCH) > upto)
+    except AnalysisException:
+        newer = None
+    if base is None and newer is None:
+        return spark.createDataFrame([], JOINED_SCHEMA + ", batch_id bigint")
+    if base is None:
+        return latest_versions(newer)
+    if newer is None:
+        return base
+    return latest_versions(base.unionByName(newer))
+
+
+def compact_fact_log(spark: SparkSession, log_path: str, snapshot_root: str) -> int:
+    """Write the current rows as a new snapshot ``<snapshot_root>/upto_batch=<n>``, where
+    n is the newest batch it includes, so later reads skip every older log partition.
+
+    Older snapshots and log partitions are left in place. Returns n (-1 for an empty log).
+    """
+    rows = read_fact_log(spark, log_path, snapshot_root)
+    upto = rows.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return -1
+    rows.write.mode("errorifexists").parquet(f"{snapshot_root.rstrip('/')}/{SNAPSHOT}={int(upto)}")
+    return int(upto)
+
+
+def current_fact(log: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """The fact from log rows: the latest version of each flight id, typed and filled."""
+    rows = latest_versions(log)
     joined = rows.select(
         "line_no",
         F.col("key").alias("vluchtid"),
@@ -187,5 +265,4 @@ def stream_fact_upsert(spark: SparkSession, export_dir: str, lookup_dir: str, wo
     query.awaitTermination()
     weather = dim_weather_from(cleansed_table(spark, lookup_dir, "weer"))
     airports = dim_airport_from(cleansed_table(spark, lookup_dir, "luchthavens"))
-    return current_fact(spark.read.parquet(f"{work_dir}/fact-log"), weather, airports)
-
+    return current_fact(read_fact_log(spark, f"{work_dir}/fact-log"), weather, airports)

@@ -86,13 +86,25 @@ def test_fact_stream_equals_batch_fact(spark, fresh_dir, small):
         [(2, {"vluchtid": "1", "vertrektijd": "2020-01-05 18:00:00"}), (3, {"vluchtid": "2", "vertrektijd": None})],
         [],
     ]
-    append_chunks(spark, "vlucht", flights, f"{export}/vlucht")
-    append_chunks(spark, "aankomst", ARRIVAL_CHUNKS, f"{export}/aankomst")
-    append_chunks(spark, "vertrek", [c for c in departures if c], f"{export}/vertrek")
-    fact.start_fact_stream(spark, export, small, f"{fresh_dir}/log", f"{fresh_dir}/ckpt").awaitTermination()
+    log, snapshots = f"{fresh_dir}/log", f"{fresh_dir}/snapshots"
+    # First delivery, then a compaction, then the remaining deliveries.
+    append_chunks(spark, "vlucht", flights[:1], f"{export}/vlucht")
+    append_chunks(spark, "aankomst", ARRIVAL_CHUNKS[:1], f"{export}/aankomst")
+    append_chunks(spark, "vertrek", departures[:1], f"{export}/vertrek")
+    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt").awaitTermination()
+    upto = fact.compact_fact_log(spark, log, snapshots)
+    assert upto >= 0
+    append_chunks(spark, "vlucht", flights[1:], f"{export}/vlucht")
+    append_chunks(spark, "aankomst", ARRIVAL_CHUNKS[1:], f"{export}/aankomst")
+    append_chunks(spark, "vertrek", [c for c in departures[1:] if c], f"{export}/vertrek")
+    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt").awaitTermination()
     weather = dim_weather_from(cleansed_table(spark, small, "weer"))
     airports = dim_airport_from(cleansed_table(spark, small, "luchthavens"))
-    streamed = fact.current_fact(spark.read.parquet(f"{fresh_dir}/log"), weather, airports)
+    streamed = fact.current_fact(fact.read_fact_log(spark, log, snapshots), weather, airports)
+    from_log_only = fact.current_fact(fact.read_fact_log(spark, log), weather, airports)
+    assert sorted(map(tuple, from_log_only.collect()), key=str) == sorted(map(tuple, streamed.collect()), key=str)
+    newer = fact.read_fact_log(spark, log, snapshots).filter(f"batch_id > {upto}").count()
+    assert newer > 0
 
     def batch(name, chunks):
         return cleansed(SPECS[name].raw_layer(rows_of(spark, name, all_rows(chunks))), name)
