@@ -92,3 +92,9 @@ def test_byte_order_mark_does_not_stick_to_the_first_column(spark, fresh_dir):
         f.write("\ufeffBaannummer;Code\r\n1;09-27\r\n2;18R-36L".encode("utf-8"))
     df = scan_delimited(spark, path, ";", columns=["baannummer", "code"])
     assert [tuple(r) for r in df.orderBy("line_no").collect()] == [(0, "1", "09-27"), (1, "2", "18R-36L")]
+
+
+def test_cp1252_writer_refuses_characters_it_cannot_hold(spark, fresh_dir):
+    df = spark.createDataFrame([("Łódź",)], "naam string").coalesce(1)
+    with pytest.raises(Exception, match="outside Windows-1252"):
+        write_delimited(df, os.path.join(fresh_dir, "export"), ";", encoding="cp1252")
