@@ -72,7 +72,8 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([duplicate_keys_from(raw_table(spark, source_dir, n), n, k) for n, k in DEDUP_KEYS])
 
 
-CAST_CHECKED = ("aankomst", "vertrek", "klant", "planning", "luchthavens", "banen")
+# Tables with at least one column whose cleansed value is parsed, not kept as text.
+CAST_CHECKED = tuple(n for n in TABLE_NAMES if any(kind not in ("text", "rtrim") for _, kind in SPECS[n].columns))
 
 
 def cast_violations(spark: SparkSession, source_dir: str) -> DataFrame:
