@@ -21,6 +21,7 @@ from tarmac.plans import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen stage, printing its summary."""
     parser = argparse.ArgumentParser(prog="tarmac", description=__doc__.split("\n\n")[0])
     parser.add_argument("stage", choices=["full-run", "ingest", "cleanse", "warehouse", "publish", "dashboard"])
     parser.add_argument("--exports", help="folder of the eleven export files")

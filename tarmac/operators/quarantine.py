@@ -167,10 +167,12 @@ class Recipe:
 
 
 def kept(tagged: DataFrame) -> DataFrame:
+    """Rows of a tagged frame that no rule rejected."""
     return tagged.filter(F.col(REASON).isNull()).drop(REASON)
 
 
 def rejected(tagged: DataFrame, reason_name: str = "reason") -> DataFrame:
+    """Rows of a tagged frame that a rule rejected, with the reason column renamed."""
     return tagged.filter(F.col(REASON).isNotNull()).withColumnRenamed(REASON, reason_name)
 
 

@@ -59,6 +59,7 @@ DEDUP_KEYS = (("aankomst", "vluchtid"), ("vertrek", "vluchtid"), ("klant", "vluc
 
 
 def duplicate_keys_from(raw: DataFrame, name: str, key: str) -> DataFrame:
+    """Keys of one raw table held by more than one row, with the kept and first line numbers."""
     groups = raw.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"), F.max("line_no").alias("kept_line_no"), F.min("line_no").alias("first_line_no")
     )
@@ -82,6 +83,7 @@ def cast_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reject_counts_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
+    """Rejected rows of one tagged table, counted per reason."""
     return (
         tagged.filter(F.col(REASON).isNotNull())
         .groupBy(F.col(REASON).alias("reason"))
@@ -122,6 +124,7 @@ def reject_rate_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_movements_from(vlucht: DataFrame, movements: dict[str, DataFrame]) -> DataFrame:
+    """Movement rows whose stripped flight id is null or names no cleansed flight."""
     flight_ids = vlucht.select(strip("vluchtid").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     frames = []
     for name, df in movements.items():
@@ -140,6 +143,7 @@ def orphan_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flights_not_loaded_from(vlucht: DataFrame, maatschappijen: DataFrame) -> DataFrame:
+    """Cleansed flights the fact leaves out, with the reason (code length or unknown airline)."""
     flights = vlucht.select("line_no", strip("vluchtid").alias("vluchtid"), strip("airlinecode").alias("airlinecode"))
     codes = airline_codes(maatschappijen).select(F.col("iata").alias("airlinecode"), F.lit(True).alias("_known"))
     joined = flights.join(codes, on="airlinecode", how="left")
@@ -158,6 +162,7 @@ def flights_not_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_fill_cases_from(fact_cases: DataFrame) -> DataFrame:
+    """Fact rows per combination of matched arrival and departure, with zero occupancies."""
     return fact_cases.groupBy("has_arrival", "has_departure").agg(
         F.count(F.lit(1)).alias("flights"), F.count(F.when(F.col("bezetting") == 0, True)).alias("zero_occupancy")
     )
@@ -169,6 +174,7 @@ def fact_fill_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_width_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer text longer than its declared width, per table and column."""
     return _union([width_violations(raw_table(spark, source_dir, n), "raw", n, SPECS[n].raw_widths) for n in TABLE_NAMES])
 
 

@@ -23,10 +23,12 @@ def tag(raw: DataFrame, name: str) -> DataFrame:
 
 
 def cleansed_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
+    """Kept rows of a tagged table, cast strictly to their cleansed types."""
     return SPECS[name].typed_select(tagged.filter(F.col(REASON).isNull()))
 
 
 def archived_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
+    """Rejected rows of a tagged table as text, with their reason."""
     rows = tagged.filter(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
     return SPECS[name].text_select(rows)
 
@@ -62,10 +64,12 @@ def violations_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
 
 
 def cleansed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The cleansed table ``name`` computed from the Parquet exports in ``source_dir``."""
     return cleansed(raw_table(spark, source_dir, name), name)
 
 
 def archived_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The archived rejects of ``name`` computed from the Parquet exports in ``source_dir``."""
     return archived(raw_table(spark, source_dir, name), name)
 
 

@@ -129,6 +129,8 @@ def with_features(rows: DataFrame, weather: DataFrame, encodings: Encodings, out
 
 @dataclass
 class OccupancyModel:
+    """Fitted encodings, daily weather and tree ensemble that together score flights."""
+
     encodings: Encodings
     weather: DataFrame
     pipeline: PipelineModel

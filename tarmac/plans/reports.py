@@ -27,10 +27,12 @@ def _mean(total: Column, count: Column) -> Column:
 # Report 1 ------------------------------------------------------------------------------
 
 def flights_per_country_order() -> list[Column]:
+    """Most flights first, ties by country with null last."""
     return [F.desc("flight_count"), F.asc_nulls_last("country")]
 
 
 def flights_per_country_from(fact: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Report 1: fact flights per destination country, counted per code before the airport join."""
     per_code = (
         fact.filter(F.col("dest_luchthaven_id").isNotNull())
         .groupBy("dest_luchthaven_id")
@@ -47,10 +49,12 @@ def flights_per_country_from(fact: DataFrame, airport_dim: DataFrame) -> DataFra
 # Report 2 ------------------------------------------------------------------------------
 
 def occupancy_per_airline_order() -> list[Column]:
+    """Highest average first (nulls last), ties by name."""
     return [F.desc_nulls_last("avg_occupancy"), F.asc_nulls_last("name")]
 
 
 def occupancy_per_airline_from(fact: DataFrame, airline_dim: DataFrame) -> DataFrame:
+    """Report 2: mean occupancy per airline name, from per-code sums and counts."""
     per_code = fact.groupBy("maatschappij_id").agg(
         F.sum("bezetting").alias("_sum"), F.count("bezetting").alias("_n")
     )
@@ -65,10 +69,12 @@ def occupancy_per_airline_from(fact: DataFrame, airline_dim: DataFrame) -> DataF
 # Report 3 ------------------------------------------------------------------------------
 
 def flights_per_type_order() -> list[Column]:
+    """Most flights first, ties by label with null last."""
     return [F.desc("flight_count"), F.asc_nulls_last("merk_vliegtuigtype")]
 
 
 def flights_per_aircraft_type_from(fact: DataFrame, aircraft_dim: DataFrame) -> DataFrame:
+    """Report 3: flights per make and type label, joined on trimmed aircraft codes."""
     per_code = fact.groupBy(F.trim("vliegtuigcode").alias("_code")).agg(F.count("vluchtid").alias("_n"))
     aircraft = aircraft_dim.select(
         F.trim("vliegtuigcode").alias("_code"),
@@ -147,6 +153,7 @@ def query_lake(spark: SparkSession, report: str, database: str | None = None) ->
 
 
 def flights_per_day_from(fact: DataFrame) -> DataFrame:
+    """Flights and mean occupancy per calendar day of the (filled) arrival time."""
     return (
         fact.filter(F.col("aankomsttijd").isNotNull())
         .groupBy(F.to_date("aankomsttijd").alias("day"))
@@ -155,6 +162,7 @@ def flights_per_day_from(fact: DataFrame) -> DataFrame:
 
 
 def occupancy_per_destination_from(fact: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Flights and mean occupancy per destination airport found in the airport dimension."""
     per_code = (
         fact.filter(F.col("dest_luchthaven_id").isNotNull())
         .groupBy("dest_luchthaven_id")
@@ -168,6 +176,7 @@ def occupancy_per_destination_from(fact: DataFrame, airport_dim: DataFrame) -> D
 
 
 def survey_scores_per_airline_from(survey: DataFrame, fact: DataFrame, airline_dim: DataFrame) -> DataFrame:
+    """Survey count and mean scores per airline, surveys joined to flights then airlines."""
     flights = fact.select("vluchtid", "maatschappij_id")
     per_code = (
         survey.join(flights, on="vluchtid", how="inner")
@@ -186,6 +195,7 @@ def survey_scores_per_airline_from(survey: DataFrame, fact: DataFrame, airline_d
 
 
 def landings_per_runway_from(arrivals: DataFrame, runways: DataFrame) -> DataFrame:
+    """Cleansed arrivals per runway row, 0 for runways without arrivals."""
     per_runway = arrivals.filter(F.col("baan").isNotNull()).groupBy(F.col("baan").alias("baannummer")).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -194,12 +204,14 @@ def landings_per_runway_from(arrivals: DataFrame, runways: DataFrame) -> DataFra
 
 
 def arrivals_per_hour_from(arrivals: DataFrame) -> DataFrame:
+    """Cleansed arrivals and mean occupancy per clock hour of the arrival time."""
     return arrivals.groupBy(F.hour("aankomsttijd").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.avg(F.col("bezetting").cast("double")).alias("avg_occupancy")
     )
 
 
 def airline_fleet_from(aircraft_dim: DataFrame) -> DataFrame:
+    """Aircraft, seats and aircraft of unknown capacity per operator code."""
     return aircraft_dim.groupBy("airlinecode").agg(
         F.count(F.lit(1)).alias("aircraft"),
         F.sum("capaciteit").alias("seats"),
@@ -208,6 +220,7 @@ def airline_fleet_from(aircraft_dim: DataFrame) -> DataFrame:
 
 
 def arrival_delay_vs_schedule_from(arrivals: DataFrame, flights: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Minutes from planned time to actual arrival time of day, wrapped into -720..719."""
     arr = arrivals.select("line_no", strip("vluchtid").alias("vluchtid"), "aankomsttijd")
     fl = flights.select(strip("vluchtid").alias("vluchtid"), "vluchtnr").filter(F.col("vluchtid").isNotNull())
     sched = schedule.select("vluchtnr", "plantijd")
@@ -224,6 +237,7 @@ def arrival_delay_vs_schedule_from(arrivals: DataFrame, flights: DataFrame, sche
 
 
 def occupancy_per_weather_day_from(fact: DataFrame, weather_dim: DataFrame) -> DataFrame:
+    """Flights and mean occupancy per weather day, with that day's mean temperature."""
     per_day = (
         fact.filter(F.col("weer_id").isNotNull())
         .groupBy("weer_id")
@@ -238,6 +252,7 @@ def occupancy_per_weather_day_from(fact: DataFrame, weather_dim: DataFrame) -> D
 
 
 def load_factor_per_airline_from(fact: DataFrame, aircraft_dim: DataFrame, airline_dim: DataFrame) -> DataFrame:
+    """Mean of occupancy over seat capacity per airline, over flights with a known capacity."""
     per_pair = (
         fact.filter(F.col("bezetting").isNotNull())
         .groupBy("maatschappij_id", "vliegtuigcode")

@@ -15,18 +15,22 @@ _NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 
 
 def q(c: str) -> str:
+    """A quoted SQL identifier."""
     return f'"{c}"'
 
 
 def na(c: str) -> str:
+    """SQL turning a cell equal to an NA token into null."""
     return f"CASE WHEN {q(c)} IN ({_NA_LIST}) THEN NULL ELSE {q(c)} END"
 
 
 def strip(e: str) -> str:
+    """SQL removing white space from both ends."""
     return f"regexp_replace({e}, '^\\s+|\\s+$', '', 'g')"
 
 
 def plain_number(e: str) -> str:
+    """SQL for a stripped plain decimal number as double, else null."""
     s = strip(e)
     return f"CASE WHEN regexp_full_match({s}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN CAST({s} AS DOUBLE) END"
 
@@ -155,6 +159,7 @@ def star_ctes() -> list[str]:
 
 
 def with_layers(names, body: str) -> str:
+    """``body`` preceded by the raw, tagged, cleansed and archived CTEs of ``names``."""
     ctes = []
     for n in names:
         ctes += layer_ctes(n)
@@ -162,6 +167,7 @@ def with_layers(names, body: str) -> str:
 
 
 def with_star(body: str, extra_layers=()) -> str:
+    """``body`` preceded by the CTEs of the whole star schema (and of ``extra_layers``)."""
     ctes = star_ctes()
     for n in extra_layers:
         ctes += layer_ctes(n)

@@ -279,10 +279,12 @@ def build_star(cleansed: Mapping[str, DataFrame]) -> Star:
 
 
 def star_from_exports(spark: SparkSession, source_dir: str) -> Star:
+    """The star schema computed from the Parquet exports in ``source_dir``."""
     return build_star(cleansed_inputs(spark, source_dir))
 
 
 def primary_key_violations(star: Star) -> DataFrame:
+    """Null or repeated keys of the weather, fact and survey tables."""
     return (
         check_primary_key(star.weer_dim, "datum", "weer_dim")
         .unionByName(check_primary_key(star.vlucht_fct, "vluchtid", "vlucht_fct"))
@@ -291,6 +293,7 @@ def primary_key_violations(star: Star) -> DataFrame:
 
 
 def unique_key_violations(star: Star) -> DataFrame:
+    """Repeated non-null keys of the airport, airline and aircraft dimensions."""
     return (
         check_unique(star.luchthaven_dim, "iata", "luchthaven_dim")
         .unionByName(check_unique(star.maatschappij_dim, "iata", "maatschappij_dim"))
@@ -299,6 +302,7 @@ def unique_key_violations(star: Star) -> DataFrame:
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
+    """Fact and survey keys that point to no parent row."""
     fact = star.vlucht_fct
     return (
         check_foreign_key(fact, "maatschappij_id", star.maatschappij_dim, "iata", "vlucht_fct.maatschappij_id")
@@ -314,6 +318,7 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 
 def warehouse_width_violations(star: Star) -> DataFrame:
+    """Warehouse text longer than its declared width."""
     frames = [check_widths(df, "warehouse", name, WAREHOUSE_WIDTHS[name]) for name, df in star.tables().items()]
     out = frames[0]
     for f in frames[1:]:

@@ -174,6 +174,7 @@ def start_day_counts(spark: SparkSession, events_path: str, counts_path: str, ch
 
 
 def current_day_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The latest total of every day from the running counts, days at zero left out."""
     updates = spark.read.parquet(counts_path)
     latest = updates.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
     current = updates.join(latest, on=["day", "batch_id"]).dropDuplicates(["day"])
