@@ -102,3 +102,16 @@ def test_append_binds_columns_by_name(spark, fresh_dir):
     store.write("raw", "t", spark.createDataFrame([(1, "a")], "line_no bigint, v string"))
     store.append("raw", "t", spark.createDataFrame([("b", 2)], "v string, line_no bigint"))
     assert sorted(map(tuple, store.read("raw", "t").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_lake_registration_skips_staging_folders(spark, fresh_dir):
+    from tarmac.sources.store import publish_lake, register_lake
+
+    frames = {"kept_folder": spark.createDataFrame([(1,)], "a int"), "staging": spark.createDataFrame([(2,)], "a int")}
+    publish_lake(spark, frames, fresh_dir)
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake_register_test")
+    registered = register_lake(spark, fresh_dir, list(frames), "lake_register_test")
+    assert registered == ["`lake_register_test`.`kept_folder`"]
+    tables = {t.name for t in spark.catalog.listTables("lake_register_test")}
+    assert tables == {"kept_folder"}
+    assert spark.table("lake_register_test.kept_folder").first()["a"] == 1
