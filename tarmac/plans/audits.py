@@ -18,7 +18,7 @@ from tarmac.operators.quarantine import REASON
 from tarmac.plans.cleanse import cleansed_table, tag, violations_from_tagged
 from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.sqlparts import with_layers, with_star
-from tarmac.plans.tables import SPECS, TABLE_NAMES, WAREHOUSE_WIDTHS, raw_table, read_export
+from tarmac.plans.tables import SPECS, TABLE_NAMES, WAREHOUSE_WIDTHS, WEATHER_COLUMNS, raw_table, read_export
 from tarmac.plans.warehouse import (
     airline_codes,
     star_from_exports,
@@ -292,6 +292,33 @@ REJECT_RATE_PER_DAY_SQL = with_layers(
         for n, t in MOVEMENT_TIMES
     ),
 )
+# The warehouse tables' columns with the types their build gives them.
+WAREHOUSE_COLUMN_TYPES = {
+    "luchthaven_dim": [("airport", "string"), ("city", "string"), ("country", "string"), ("iata", "string"),
+                       ("icao", "string"), ("lat", "double"), ("lon", "double"), ("alt", "smallint"),
+                       ("tz", "string"), ("dst", "string"), ("tzname", "string")],
+    "maatschappij_dim": [("name", "string"), ("iata", "string"), ("icao", "string")],
+    "vliegtuig_dim": [("airlinecode", "string"), ("vliegtuigcode", "string"), ("vliegtuigtype", "string"),
+                      ("bouwjaar", "string"), ("merk", "string"), ("type", "string"), ("wake", "string"),
+                      ("cat", "string"), ("capaciteit", "double"), ("vracht", "double")],
+    "weer_dim": [(c, "string") for c in WEATHER_COLUMNS],
+    "vlucht_fct": [("vluchtid", "string"), ("vluchtnr", "string"), ("maatschappij_id", "string"),
+                   ("destcode", "string"), ("vliegtuigcode", "string"), ("bezetting", "smallint"),
+                   ("aankomsttijd", "timestamp_ntz"), ("vertrektijd", "timestamp_ntz"), ("weer_id", "string"),
+                   ("dest_luchthaven_id", "string")],
+    "klant_dim": [("customer_id", "bigint"), ("vluchtid", "string"), ("operatie", "decimal(2,1)"),
+                  ("faciliteiten", "decimal(2,1)"), ("shops", "decimal(2,1)")],
+}
+_WAREHOUSE_CTES = {"luchthaven_dim": "dim_airport", "maatschappij_dim": "dim_airline", "vliegtuig_dim": "dim_aircraft",
+                   "weer_dim": "dim_weather", "vlucht_fct": "vlucht_fct", "klant_dim": "klant_dim"}
+PROFILE_COLUMNS_SQL = with_star(
+    " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type, "
+        f"count(\"{column}\") AS non_null, count(*) AS row_count FROM {_WAREHOUSE_CTES[table]}"
+        for table, columns in WAREHOUSE_COLUMN_TYPES.items()
+        for column, kind in columns
+    )
+)
 FACT_FILL_CASES_SQL = with_star(
     "SELECT has_arrival, has_departure, count(*) AS flights, count(*) FILTER (WHERE bezetting = 0) AS zero_occupancy "
     "FROM fact_cases GROUP BY 1, 2"

@@ -62,6 +62,7 @@ CASES = {
     "flights_not_loaded": (audits.flights_not_loaded, audits.FLIGHTS_NOT_LOADED_SQL),
     "fact_fill_cases": (audits.fact_fill_cases, audits.FACT_FILL_CASES_SQL),
     "check_widths": (audits.check_widths, audits.CHECK_WIDTHS_SQL),
+    "profile_columns": (audits.profile_columns, audits.PROFILE_COLUMNS_SQL),
 }
 
 
