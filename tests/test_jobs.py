@@ -115,3 +115,20 @@ def test_lake_registration_skips_staging_folders(spark, fresh_dir):
     tables = {t.name for t in spark.catalog.listTables("lake_register_test")}
     assert tables == {"kept_folder"}
     assert spark.table("lake_register_test.kept_folder").first()["a"] == 1
+
+
+def test_decode_job_stores_unicode_text(spark, fresh_dir):
+    from tarmac.plans.tables import SPECS
+    from tarmac.sources.exports import write_delimited
+
+    # Made-up airline rows with characters that Windows-1252 and Latin-1 encode differently.
+    rows = [("Škoda Air", "SK", "SKA"), ("Plain", "PL", "PLN"), ("Café “Sud”", "CS", None)]
+    df = spark.createDataFrame(rows, "name string, iata string, icao string").coalesce(1)
+    spec = SPECS["maatschappijen"]
+    write_delimited(df, f"{fresh_dir}/exports/{spec.file_name}", spec.separator, spec.encoding,
+                    header=["Name", "IATA", "ICAO"])
+    result = {r["table_name"]: (r["rows"], r["non_ascii_cells"]) for r in
+              jobs.decode_exports(spark, f"{fresh_dir}/exports", f"{fresh_dir}/decoded", ("maatschappijen",)).collect()}
+    assert result == {"maatschappijen": (3, 2)}
+    stored = sorted(r["name"] for r in spark.read.parquet(f"{fresh_dir}/decoded/maatschappijen").collect())
+    assert stored == sorted(r[0] for r in rows)
