@@ -132,3 +132,12 @@ def test_decode_job_stores_unicode_text(spark, fresh_dir):
     assert result == {"maatschappijen": (3, 2)}
     stored = sorted(r["name"] for r in spark.read.parquet(f"{fresh_dir}/decoded/maatschappijen").collect())
     assert stored == sorted(r[0] for r in rows)
+
+
+def test_a_failing_concurrent_write_is_raised(spark, fresh_dir):
+    store = TableStore(spark, fresh_dir)
+    good = spark.createDataFrame([("1",)], "v string")
+    bad = spark.createDataFrame([("x",)], "v string").select(F.col("v").cast("int").alias("v"))
+    with pytest.raises(Exception):
+        store.write_many([("raw", "good", good), ("raw", "bad", bad)])
+    assert store.rows("raw", "good") == 1
