@@ -66,6 +66,14 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any substring follows."""
+    up, _ = powers(len(data) + 1)
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=prefix[1:])
+    return prefix
+
+
 class Words:
     """The words of one slice, lower-cased from A to Z: where they lie, whose they are, their hashes."""
 
@@ -83,9 +91,7 @@ class Words:
         bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(bounds)
         self.bounds = bounds
-        up, self.down = powers(len(data) + 1)
-        self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:-1], out=self.prefix[1:])
+        self.prefix, self.down = prefix_sums(self.data), powers(len(data) + 1)[1]
 
     def docs(self) -> np.ndarray:
         """The document of each word."""
