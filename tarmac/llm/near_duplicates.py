@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import words
 from tarmac.llm.components import Forest, connected_components
-from tarmac.llm.tables import binary_rows, column, content_key, cut_lineage, keep_rows, read_table, ship
+from tarmac.llm.tables import binary_rows, column, content_key, cut_lineage, keep_rows, read_table, ship, whole_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -112,16 +112,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         child = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([keys.take(pa.array(child)), keys.take(pa.array(root[child]))], schema=schema)
 
-    kept = []
-    for batch in batches:
-        table = pa.Table.from_batches([*kept, batch])
-        bucket = table["bucket"].to_numpy()
-        last = int(np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])[-1]) if len(bucket) else 0
-        if last:
-            yield forest(table.slice(0, last))
-        kept = table.slice(last).to_batches()
-    if kept:
-        yield forest(pa.Table.from_batches(kept))
+    for table in whole_groups(batches, "bucket"):
+        yield forest(table)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

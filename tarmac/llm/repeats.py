@@ -8,11 +8,12 @@ drops out, and what is still shared at the full length repeats.
    whose 16 bytes occur once have no repeated window.
 2. The next name covers the whole stretch of windows that own one position. If it is shared,
    all these windows repeat.
-3. The rest are the edges of repeated passages. Only there does every single window get a
-   name, along with one example of each shared stretch around the same 16 bytes.
+3. The rest are the edges of repeated passages. Their bytes, and those of one example of each
+   shared stretch, meet by their 16 bytes, and only there does every single window get a name.
 
-Names are 64-bit hashes. All counting is done by partial aggregation, so a passage that very
-many documents share costs one row per task.
+Names are 64-bit hashes. The first two steps count by partial aggregation. In the third, 16
+bytes with very many different surroundings are dealt out to several groups, whose names are
+then counted across the groups as well.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
-from tarmac.llm.tables import column, cut_lineage, read_table, ship
+from tarmac.llm.tables import column, read_table, ship, stored, whole_groups
 
 LENGTH, GRAM = 200, 16
+#: Stretches around the same 16 bytes that one group compares, on average.
+GROUP_STRETCHES = 4096
 
 
 def hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -82,23 +85,53 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(gram.view(np.int64)), pa.array(stretch.view(np.int64))], ["doc", "first", "last", "gram", "stretch"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A name for every window of the listed stretches (column ``open``: first, last, how often the stretch occurs)."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each listed stretch (column ``open``: first, last, times, gram, parts)."""
     for batch in batches:
-        keys = batch.column(0).to_numpy()
-        for row, data, offsets in words.text_slices(batch.column(1)):
-            part = batch.column(2).slice(row, len(offsets) - 1)
-            counts, rows = pa.compute.list_value_length(part).to_numpy(), part.flatten()
-            first, last, times = (rows.field(k).to_numpy().astype(np.int64) for k in range(3))
-            doc = np.repeat(np.arange(len(counts)), counts)
-            size = last - first + 1
-            inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            start = np.repeat(first, size) + inner
-            doc, times = np.repeat(doc, size), np.repeat(times, size)
-            at = offsets[doc] + start
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes(words.prefix_sums(data), at, at + LENGTH).view(np.int64)), pa.array(keys[row + doc]),
-                 pa.array(start.astype(np.int32)), pa.array(times)], ["name", "doc", "first", "times"])
+        for i in range(0, batch.num_rows, 64):
+            part = batch.slice(i, 64)
+            rows = part.column(2).flatten()
+            doc = np.repeat(part.column(0).to_numpy(), pa.compute.list_value_length(part.column(2)).to_numpy())
+            texts = [text.as_buffer() for text in part.column(1).cast(pa.binary())]
+            owner = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(part.column(2)).to_numpy())
+            data = [texts[k][first:last + LENGTH].to_pybytes() for k, first, last in
+                    zip(owner.tolist(), rows.field("first").to_pylist(), rows.field("last").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(doc), *(rows.field(k) for k in ("first", "times", "gram", "parts")), pa.array(data, pa.binary())],
+                                             ["doc", "first", "times", "gram", "parts", "data"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated windows (no name), and each distinct window of a gram that several groups share (by name)."""
+    for table in whole_groups(batches, "group"):
+        found = table.combine_chunks().to_batches()[0]
+        place, first, times, parts, group = (found.column(k).to_numpy() for k in ("doc", "first", "times", "parts", "group"))
+        for row, data, offsets in words.text_slices(found.column("data"), len(found.column("data").buffers()[2] or b"") + 1):
+            size = np.diff(offsets) - LENGTH + 1
+            owner = np.repeat(np.arange(len(size)), size)
+            inner = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+            at = offsets[owner] + inner
+            name = hashes(words.prefix_sums(data), at, at + LENGTH)
+            start = first[owner].astype(np.int64) + inner
+            spot = words.mix(place[owner].view(np.uint64) + words.mix(start.astype(np.uint64)))
+            # Counted within a group only, whatever else is in this table: every run must tell the same.
+            own = words.mix(name + group[owner].view(np.uint64))
+            order = np.argsort(own, kind="stable")
+            new = np.flatnonzero(np.r_[True, own[order][1:] != own[order][:-1]])
+            many = np.minimum.reduceat(spot[order], new) != np.maximum.reduceat(spot[order], new)
+            many |= np.maximum.reduceat(times[owner][order], new) > 1
+            again = np.zeros(len(name), bool)
+            again[order] = np.repeat(many, np.diff(np.append(new, len(name))))
+            hit = np.flatnonzero(again & (times[owner] == 1))
+            head = np.r_[True, (owner[hit][1:] != owner[hit][:-1]) | (hit[1:] != hit[:-1] + 1)][:len(hit)]
+            tail = np.r_[head[1:], True][:len(hit)]
+            runs = [place[owner[hit[head]]], start[hit[head]], start[hit[tail]], np.ones(head.sum(), np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(runs[0]), pa.int64()), *map(pa.array, runs)], ["name", "doc", "first", "last", "times"])
+            left = np.flatnonzero((parts[owner] > 1) & (~again | (times[owner] > 1)))
+            example = order[new[many]]
+            left = np.union1d(left, example[parts[owner[example]] > 1])
+            known = np.where(again[left], 2, times[owner[left]])
+            named = [name[left].view(np.int64), place[owner[left]], start[left], start[left], known]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, named)], ["name", "doc", "first", "last", "times"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +166,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(column(docs, id_col).alias("doc_id"), column(docs, text_col).alias("text"))
     keyed = source.withColumn("doc", F.xxhash64("doc_id", "text"))
-    stretches = cut_lineage(keyed.select("doc", "text").mapInArrow(_stretches, "doc long, first int, last int, gram long, stretch long"))
+    stretches = stored(keyed.select("doc", "text").mapInArrow(_stretches, "doc long, first int, last int, gram long, stretch long"), "stretches")
     grams = stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = cut_lineage(stretches.join(grams.select("gram"), "gram"))
+    shared = stored(stretches.join(grams.select("gram"), "gram"), "shared-stretches")
     classes = shared.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last")).alias("example"))
-    edges = classes.where("times = 1").select("gram").distinct()
+    edges = (classes.groupBy("gram").agg(F.min("times").alias("least"), F.count(F.lit(1)).alias("n")).where("least = 1")
+             .select("gram", F.ceil(F.col("n") / GROUP_STRETCHES).alias("parts")))
     opened = (classes.join(edges, "gram").groupBy("example.doc")
-              .agg(F.collect_list(F.struct("example.first", "example.last", "times")).alias("open")))
-    windows = cut_lineage(keyed.select("doc", "text").join(opened, "doc").select("doc", "text", "open")
-                          .mapInArrow(_windows, "name long, doc long, first int, times long"))
-    place = F.xxhash64("doc", "first")
-    again = (windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("times").alias("times"))
-             .where("low <> high or times > 1").select("name"))
-    single = windows.where("times = 1").join(again, "name", "left_semi").select("doc", "first", F.col("first").alias("last"))
+              .agg(F.collect_list(F.struct("example.first", "example.last", "times", "gram", "parts")).alias("open")))
+    # The id goes along unused, so that this join and the last one share one shuffle of the texts.
+    around = (keyed.join(opened, "doc").select("doc", "text", "open", "doc_id")
+              .mapInArrow(_surroundings, "doc long, first int, times long, gram long, parts long, data binary"))
+    group = F.xxhash64("gram", F.pmod(F.xxhash64("doc", "first"), "parts"))
+    windows = (around.withColumn("group", group).repartition("group").sortWithinPartitions("group")
+               .mapInArrow(_windows, "name long, doc long, first long, last long, times long"))
+    single = windows.where("name is null").select("doc", "first", "last")
+    if edges.where("parts > 1").limit(1).count():
+        named = windows.where("name is not null")
+        place = F.xxhash64("doc", "first")
+        again = (named.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("times").alias("times"))
+                 .where("low <> high or times > 1").select("name"))
+        single = single.union(named.join(again, "name", "left_semi").select("doc", "first", "last"))
     whole = shared.join(classes.where("times > 1").select("gram", "stretch"), ["gram", "stretch"], "left_semi").select("doc", "first", "last")
     found = single.union(whole).distinct().groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     id_type = source.schema["doc_id"].dataType.simpleString()

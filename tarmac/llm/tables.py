@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from types import ModuleType
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import ensure_checkpoint_dir
+from tarmac.session import ensure_checkpoint_dir, shared_scratch
 
 DOCUMENTS = "documents"
 
@@ -32,6 +33,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as a Parquet table in the shared scratch folder, smaller than a checkpoint, and go on from there."""
+    path = shared_scratch(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """``wish``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
@@ -60,6 +68,20 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     return (joined.dropDuplicates([key]) if repeated else joined).select(*[column(joined, c) for c in docs.columns])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that never part a group; the rows come sorted by ``key``, a column of numbers."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*kept, batch])
+        value = table[key].to_numpy()
+        last = int(np.flatnonzero(np.r_[True, value[1:] != value[:-1]])[-1]) if len(value) else 0
+        if last:
+            yield table.slice(0, last)
+        kept = table.slice(last).to_batches()
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
 def binary_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a two-dimensional array as one binary value."""
     rows, width = len(matrix), matrix.itemsize * (matrix.shape[1] if matrix.ndim > 1 else 1)
