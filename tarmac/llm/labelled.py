@@ -43,7 +43,7 @@ def feature_table(texts: DataFrame, features: Callable[[pa.Array], np.ndarray])
     id_type = texts.schema["doc_id"].dataType.simpleString()
     rows = texts.mapInArrow(measure, f"doc_id {id_type}, label int, features array<double>").toArrow().sort_by("doc_id")
     labels = rows["label"].to_numpy().astype(float)
-    return np.array(rows["features"].to_pylist(), float).reshape(len(labels), -1), labels
+    return np.array(rows["features"].to_pylist(), float), labels
 
 
 def add_score(docs: DataFrame, text_col: str, score_col: str, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:
