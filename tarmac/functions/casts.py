@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
-_TIME_12H = r"^\s*(\d{1,2}):(\d{2})(:(\d{2}))?\s*([AaPp][Mm])\s*$"
+_TIME_12H = r"^(0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm]$"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,14 +52,7 @@ def decimal_or_null(col: Column | str, precision: int = 2, scale: int = 1) -> Co
 def timestamp_or_null(col: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz; null for other text or impossible dates."""
     c = _col(col)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TIMESTAMP, i).try_cast("int")
-
-    return F.when(
-        c.rlike(_TIMESTAMP),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(c.rlike(_TIMESTAMP), c.try_cast("timestamp_ntz"))
 
 
 def date_or_null(col: Column | str) -> Column:
@@ -69,16 +62,11 @@ def date_or_null(col: Column | str) -> Column:
 
 
 def time_of_day_or_null(col: Column | str) -> Column:
-    """12-hour clock text such as ``2:10 PM`` as 24-hour ``HH:mm:ss`` text."""
+    """12-hour clock text such as ``2:10 PM`` as 24-hour ``HH:mm:ss`` text; null for any other form."""
     c = _col(col)
-    hour = F.regexp_extract(c, _TIME_12H, 1).try_cast("int")
-    minute = F.regexp_extract(c, _TIME_12H, 2).try_cast("int")
-    sec_text = F.regexp_extract(c, _TIME_12H, 4)
-    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.try_cast("int"))
-    pm = F.upper(F.regexp_extract(c, _TIME_12H, 5)) == "PM"
-    valid = c.rlike(_TIME_12H) & hour.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
-    hour24 = (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hour24, minute, second))
+    hour = F.substring_index(c, ":", 1).try_cast("int") % 12 + F.when(F.upper(F.right(c, F.lit(2))) == "PM", 12).otherwise(0)
+    minute = F.substring(F.substring_index(c, ":", -1), 1, 2)
+    return F.when(c.rlike(_TIME_12H), F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), minute, F.lit(":00")))
 
 
 def strict(raw: Column | str, parsed: Column, what: str, label: str) -> Column:

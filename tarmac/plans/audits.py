@@ -242,7 +242,7 @@ def _cast_failure_sql(kind: str, c: str) -> str | None:
     v = f'"{c}"'
     number = "'\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*'"
     integer = "'\\s*[+-]?\\d+\\s*'"
-    clock = "'\\s*(\\d{1,2}):(\\d{2})(:(\\d{2}))?\\s*([AaPp][Mm])\\s*'"
+    clock = "'(0?[1-9]|1[0-2]):[0-5]\\d [AaPp][Mm]'"
     if kind in ("smallint", "smallint!"):
         bad = f"(NOT regexp_full_match({v}, {integer}) OR try_cast(trim({v}) AS SMALLINT) IS NULL)"
         return f"({v} IS NULL OR {bad})" if kind == "smallint!" else f"({v} IS NOT NULL AND {bad})"
@@ -255,14 +255,7 @@ def _cast_failure_sql(kind: str, c: str) -> str | None:
         return (f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}} "
                 f"\\d{{2}}:\\d{{2}}:\\d{{2}}') OR try_strptime({v}, '%Y-%m-%d %H:%M:%S') IS NULL))")
     if kind == "time12":
-
-        def part(i: int) -> str:
-            return f"try_cast(regexp_extract({v}, {clock}, {i}) AS INTEGER)"
-
-        sec = f"coalesce(try_cast(nullif(regexp_extract({v}, {clock}, 4), '') AS INTEGER), 0)"
-        ok = (f"regexp_full_match({v}, {clock}) AND {part(1)} BETWEEN 1 AND 12 AND {part(2)} BETWEEN 0 AND 59 "
-              f"AND {sec} BETWEEN 0 AND 59")
-        return f"({v} IS NOT NULL AND NOT coalesce({ok}, false))"
+        return f"({v} IS NOT NULL AND NOT regexp_full_match({v}, {clock}))"
     return None
 
 

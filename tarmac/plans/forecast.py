@@ -147,7 +147,7 @@ def train(examples: DataFrame, weather: DataFrame, max_iter: int = 20, max_depth
     data = with_features(examples, weather, encodings, out_of_fold=True)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                         minInstancesPerNode=min_per_leaf, stepSize=0.1, subsamplingRate=0.8, seed=seed)
+                         minInstancesPerNode=min_per_leaf, stepSize=0.1, subsamplingRate=1.0, seed=seed)
     return OccupancyModel(encodings, weather, Pipeline(stages=[assembler, trees]).fit(data))
 
 

@@ -135,6 +135,18 @@ def _airport_codes(airport_dim: DataFrame) -> DataFrame:
     )
 
 
+def with_movements(flights: DataFrame, *movements: DataFrame) -> DataFrame:
+    """Left-join flights to each table of movements on ``vluchtid``.
+
+    Flights without an id match nothing. They are added afterwards, so that they stay spread
+    over the tasks instead of meeting in the one that holds the null key.
+    """
+    joined = flights.filter(F.col("vluchtid").isNotNull())
+    for rows in movements:
+        joined = joined.join(rows, on="vluchtid", how="left")
+    return joined.unionByName(flights.filter(F.col("vluchtid").isNull()), allowMissingColumns=True)
+
+
 def joined_movements(vlucht: DataFrame, aankomst: DataFrame, vertrek: DataFrame, maatschappijen: DataFrame) -> DataFrame:
     """Accepted flights left-joined to their cleansed arrivals and departures on the stripped id.
 
@@ -153,7 +165,7 @@ def joined_movements(vlucht: DataFrame, aankomst: DataFrame, vertrek: DataFrame,
         F.col("vertrektijd").alias("_dep_time"),
         F.lit(True).alias("has_departure"),
     )
-    return flights.join(arrivals, on="vluchtid", how="left").join(departures, on="vluchtid", how="left")
+    return with_movements(flights, arrivals, departures)
 
 
 def fill_times(joined: DataFrame) -> DataFrame:
@@ -221,7 +233,7 @@ def fact_cargo_from(
         F.to_date("aankomsttijd").alias("aankomsttijd"),
     )
     departures = vertrek.select(strip("vluchtid").alias("vluchtid"), "vertrektijd")
-    joined = flights.join(arrivals, on="vluchtid", how="left").join(departures, on="vluchtid", how="left")
+    joined = with_movements(flights, arrivals, departures)
     with_day = joined.withColumn("_day", F.date_format("aankomsttijd", "yyyy-MM-dd"))
     days = _weather_days(weather_dim)
     with_weather = with_day.join(days, with_day["_day"] == days["weer_id"], "left").drop("_day")

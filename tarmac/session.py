@@ -3,11 +3,12 @@
 Library code never creates machine-local scratch space: intermediate tables and
 stream checkpoints go to the shared folder named by ``spark.checkpoint.dir``. When a
 session names none, they go under the catalog's warehouse folder
-(``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
+(``spark.sql.warehouse.dir``); on a cluster that must not be a local path.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,9 @@ def shared_root(spark: SparkSession, fallback: str | None = None) -> str:
     if fallback:
         return fallback
     warehouse = spark.conf.get(WAREHOUSE_CONF, None)
-    if not warehouse:
-        raise RuntimeError(f"neither {CHECKPOINT_CONF} nor {WAREHOUSE_CONF} names a shared folder")
+    one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if not warehouse or not one_machine and re.match("(file:)?/", warehouse):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/_checkpoints"
 
 

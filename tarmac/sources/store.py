@@ -7,6 +7,7 @@ crash leaves exactly the rows of the rerun, never leftovers of the stopped one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -100,6 +101,11 @@ def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root
     return paths
 
 
+def _plain_path(path: str) -> str:
+    """A path without the scheme of local files and without a closing slash."""
+    return re.sub("^file:/*", "/", path).rstrip("/")
+
+
 def register_lake(
     spark: SparkSession,
     lake_root: str,
@@ -107,8 +113,19 @@ def register_lake(
     database: str | None = None,
     exclude: Sequence[str] = ("query-results", "staging"),
 ) -> list[str]:
-    """Expose lake folders as catalog tables named after the folders; staging folders are skipped."""
+    """Expose lake folders as catalog tables named after the folders; staging folders are skipped.
+
+    An earlier registration is replaced. Any other table of the same name, whose data may be
+    its own, is left alone and fails the call before anything is registered.
+    """
     registered = []
+    root = _plain_path(lake_root)
+    for folder in folders:
+        name = f"`{database}`.`{folder}`" if database else f"`{folder}`"
+        if folder not in exclude and spark.catalog.tableExists(name):
+            detail = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            if detail.get("Type") != "EXTERNAL" or not _plain_path(detail.get("Location") or "").startswith(f"{root}/"):
+                raise ValueError(f"table {name} exists and is not a registration of {lake_root}")
     for folder in folders:
         if folder in exclude:
             continue
@@ -126,6 +143,9 @@ def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:
         .option("header", True)
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -133,5 +153,5 @@ def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """A CSV snapshot read back as text; empty fields come back as empty strings."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.schema(schema).option("header", True).csv(path)
+    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

@@ -39,15 +39,15 @@ def test_score_rounds_half_up_and_overflows_above_9_9(spark):
 
 
 def test_twelve_hour_clock(spark):
-    values = ["2:10 PM", "12:05 AM", "12:00 PM", "11:59 pm", "1:00 AM", "25:99 PM", "tbd", "0:30 AM", None]
+    values = ["2:10 PM", "12:05 AM", "12:00 PM", "11:59 pm", "1:00 AM", "25:99 PM", "tbd", "0:30 AM", "2:10:30 PM", "2:10PM", None]
     got = [r[0] for r in one_column(spark, values).select(casts.time_of_day_or_null("v")).collect()]
-    assert got == ["14:10:00", "00:05:00", "12:00:00", "23:59:00", "01:00:00", None, None, None, None]
+    assert got == ["14:10:00", "00:05:00", "12:00:00", "23:59:00", "01:00:00", None, None, None, None, None, None]
 
 
 def test_timestamp_rejects_impossible_dates_and_other_formats(spark):
-    values = ["2015-02-28 10:11:12", "2015-02-30 10:00:00", "soon", "2015-02-28", "2015-02-28T10:11:12"]
+    values = ["2015-02-28 10:11:12", "2015-02-30 10:00:00", "soon", "2015-02-28", "2015-02-28T10:11:12", "2015-01-01 10:00:60"]
     got = [r[0] for r in one_column(spark, values).select(casts.timestamp_or_null("v")).collect()]
-    assert got == [dt.datetime(2015, 2, 28, 10, 11, 12), None, None, None, None]
+    assert got == [dt.datetime(2015, 2, 28, 10, 11, 12), None, None, None, None, None]
 
 
 def test_plain_number_rejects_suffixes(spark):

@@ -8,7 +8,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from tarmac.sources import exports
 from tarmac.sources.exports import decode_cp1252, header_names, scan_delimited, with_line_numbers, write_delimited
+from tarmac.sources.store import export_csv, read_csv_text, register_lake
 
 
 def test_header_renames_apply_before_lower_casing():
@@ -98,3 +100,45 @@ def test_cp1252_writer_refuses_characters_it_cannot_hold(spark, fresh_dir):
     df = spark.createDataFrame([("Łódź",)], "naam string").coalesce(1)
     with pytest.raises(Exception, match="outside Windows-1252"):
         write_delimited(df, os.path.join(fresh_dir, "export"), ";", encoding="cp1252")
+
+
+def test_all_empty_records_keep_their_place(spark, fresh_dir):
+    path = os.path.join(fresh_dir, "gaps.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a\tb\tc\n1\t2\t3\n\t\t\n\n \t\t\n4\t5\t6\n")
+    rows = [tuple(r) for r in scan_delimited(spark, path, "\t").orderBy("line_no").collect()]
+    assert rows == [(0, "1", "2", "3"), (1, None, None, None), (2, " ", None, None), (3, "4", "5", "6")]
+
+
+@pytest.mark.parametrize("split_bytes", ["64", "1m"])
+def test_line_breaks_in_quoted_cells(spark, fresh_dir, monkeypatch, split_bytes):
+    monkeypatch.setattr(exports, "STRETCH_LINES", 7)
+    cells = [(str(i), f'gate "{i}"\n\n\tend' if i % 3 else "", f"c{i} ") for i in range(40)]
+    path = os.path.join(fresh_dir, "broken.txt")
+    quoted = lambda c: '"' + c.replace('"', '""') + '"' if "\n" in c else c
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join("\t".join(map(quoted, r)) for r in [("a", "b", "c"), *cells]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = [tuple(r) for r in scan_delimited(spark, path, "\t", line_breaks_in_cells=True).orderBy("line_no").collect()]
+        with pytest.raises(Exception, match="not closed on its line"):
+            scan_delimited(spark, path, "\t").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(i, a, b or None, c) for i, (a, b, c) in enumerate(cells)]
+
+
+def test_snapshots_keep_blanks_quotes_and_backslashes(spark, fresh_dir):
+    values = ["  lead", "trail  ", 'say "hi"', "back\\slash", "a,b"]
+    export_csv(spark.createDataFrame([(v,) for v in values], "v string").coalesce(1), f"{fresh_dir}/csv")
+    assert sorted(r.v for r in read_csv_text(spark, f"{fresh_dir}/csv", ["v"]).collect()) == sorted(values)
+
+
+def test_registering_leaves_other_tables_alone(spark, fresh_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake_foreign_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("lake_foreign_test.klant")
+    spark.range(5).write.parquet(f"{fresh_dir}/klant")
+    with pytest.raises(ValueError, match="not a registration"):
+        register_lake(spark, fresh_dir, ["klant"], "lake_foreign_test")
+    assert spark.table("lake_foreign_test.klant").count() == 3
