@@ -222,7 +222,9 @@ def read_archive(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame
                         ("record_type", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary())])
     keyed = urls.select("url").distinct().withColumn("order", F.reverse(F.split(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")), r"\.")))
     places = keyed.repartitionByRange("order", "url").sortWithinPartitions("order", "url").select("url").mapInArrow(look_up, "file string, start long, length long")
-    return places.distinct().repartitionByRange("file", "start").sortWithinPartitions("file", "start").mapInArrow(
+    # A fixed number: the places are few bytes, the records that they lead to are not.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return places.distinct().repartitionByRange(partitions, "file", "start").sortWithinPartitions("file", "start").mapInArrow(
         fetch, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary")
 
 
