@@ -167,9 +167,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(column(docs, id_col).alias("doc_id"), column(docs, text_col).alias("text"))
     keyed = source.withColumn("doc", F.xxhash64("doc_id", "text"))
     stretches = stored(keyed.select("doc", "text").mapInArrow(_stretches, "doc long, first int, last int, gram long, stretch long"), "stretches")
-    grams = stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(stretches.join(grams.select("gram"), "gram"), "shared-stretches")
-    classes = shared.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last")).alias("example"))
+    # Counts that are joined back are written first: Spark can split a hot key of a join only where it reads both sides anew.
+    grams = stored(stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-grams")
+    shared = stored(stretches.join(grams, "gram"), "shared-stretches")
+    classes = stored(shared.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last")).alias("example")),
+                     "stretch-classes")
     edges = (classes.groupBy("gram").agg(F.min("times").alias("least"), F.count(F.lit(1)).alias("n")).where("least = 1")
              .select("gram", F.ceil(F.col("n") / GROUP_STRETCHES).alias("parts")))
     opened = (classes.join(edges, "gram").groupBy("example.doc")
