@@ -69,22 +69,28 @@ def time_of_day_or_null(col: Column | str) -> Column:
     return F.when(c.rlike(_TIME_12H), F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), minute, F.lit(":00")))
 
 
-def strict(raw: Column | str, parsed: Column, what: str, label: str) -> Column:
+def _refused(parsed: Column, live: Column | None) -> Column:
+    return parsed.isNull() if live is None else live & parsed.isNull()
+
+
+def strict(raw: Column | str, parsed: Column, what: str, label: str, live: Column | None = None) -> Column:
     """Fail the job when non-null ``raw`` text does not parse; null text stays null.
 
-    ``parsed`` is a lenient parse of ``raw`` (one of the ``*_or_null`` functions).
+    ``parsed`` is a lenient parse of ``raw`` (one of the ``*_or_null`` functions). Where
+    ``live`` is given, only its rows can fail: Spark may test a value for null before it
+    applies an earlier filter, and must not fail there on rows that the filter removes.
     """
     r = _col(raw)
     message = F.concat(
         F.lit(f"{label}: value '"), F.coalesce(r, F.lit("")), F.lit(f"' is not a valid {what}")
     )
-    return F.when(r.isNull(), parsed).when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.when(r.isNull(), parsed).when(_refused(parsed, live), F.raise_error(message)).otherwise(parsed)
 
 
-def required(raw: Column | str, parsed: Column, what: str, label: str) -> Column:
+def required(raw: Column | str, parsed: Column, what: str, label: str, live: Column | None = None) -> Column:
     """Like ``strict`` but a null value fails the job too."""
     r = _col(raw)
     message = F.concat(
         F.lit(f"{label}: value '"), F.coalesce(r, F.lit("<null>")), F.lit(f"' is not a valid {what}")
     )
-    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.when(_refused(parsed, live), F.raise_error(message)).otherwise(parsed)

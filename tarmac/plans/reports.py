@@ -451,14 +451,14 @@ AIRLINE_FLEET_SQL = with_star(
     "SELECT airlinecode, count(*) AS aircraft, SUM(capaciteit) AS seats, count(*) - count(capaciteit) AS unknown_capacity "
     "FROM dim_aircraft GROUP BY airlinecode"
 )
-ARRIVAL_DELAY_VS_SCHEDULE_SQL = with_layers(
-    ["aankomst", "vlucht", "planning"],
+ARRIVAL_DELAY_VS_SCHEDULE_BODY = (
     "SELECT a.line_no, " + sql_strip("a.vluchtid") + " AS vluchtid, f.vluchtnr, p.plantijd, a.aankomsttijd, "
     "CAST(((CAST(floor((epoch(CAST(a.aankomsttijd AS TIME)) - epoch(CAST(p.plantijd AS TIME))) / 60) AS INTEGER) "
     "+ 720) % 1440 + 1440) % 1440 - 720 AS INTEGER) AS delay_minutes "
     "FROM cleansed_aankomst a JOIN cleansed_vlucht f ON " + sql_strip("a.vluchtid") + " = " + sql_strip("f.vluchtid")
-    + " JOIN cleansed_planning p ON f.vluchtnr = p.vluchtnr",
+    + " JOIN cleansed_planning p ON f.vluchtnr = p.vluchtnr"
 )
+ARRIVAL_DELAY_VS_SCHEDULE_SQL = with_layers(["aankomst", "vlucht", "planning"], ARRIVAL_DELAY_VS_SCHEDULE_BODY)
 OCCUPANCY_PER_WEATHER_DAY_SQL = with_star(
     "SELECT w.datum, w.tg, v.flights, v.avg_occupancy FROM (SELECT weer_id, count(*) AS flights, "
     "CAST(AVG(bezetting) AS DOUBLE) AS avg_occupancy FROM vlucht_fct WHERE weer_id IS NOT NULL GROUP BY 1) v "

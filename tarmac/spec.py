@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import casts
 from tarmac.functions.text import null_tokens, rtrim_spaces
-from tarmac.operators.quarantine import Recipe
+from tarmac.operators.quarantine import REASON, Recipe
 
 ORDER_COLUMN = "line_no"
 
@@ -65,15 +65,15 @@ def cast_fails(kind: str, c: Column) -> Column:
     return c.isNotNull() & parsed.isNull()
 
 
-def typed(kind: str, c: Column, label: str) -> Column:
-    """The strict cast: like ``lenient`` but failing the job on text that does not parse."""
+def typed(kind: str, c: Column, label: str, live: Column | None = None) -> Column:
+    """The strict cast: like ``lenient`` but failing the job on text that does not parse (in ``live`` rows, if given)."""
     parsed = lenient(kind, c)
     if kind in (TEXT, RTRIM):
         return parsed
     what = _TYPE_NAMES[kind] if kind != TIME_12H else "12-hour time"
     if kind == SMALLINT_REQUIRED:
-        return casts.required(c, parsed, what, label)
-    return casts.strict(c, parsed, what, label)
+        return casts.required(c, parsed, what, label, live)
+    return casts.strict(c, parsed, what, label, live)
 
 
 @dataclass(frozen=True)
@@ -107,9 +107,10 @@ class TableSpec:
 
     def typed_select(self, kept: DataFrame) -> DataFrame:
         """Kept rows cast to their cleansed types; a value that does not cast fails the job."""
+        live = F.col(REASON).isNull() if REASON in kept.columns else None
         return kept.select(
             ORDER_COLUMN,
-            *[typed(kind, F.col(c), f"{self.name}.{c}").alias(c) for c, kind in self.columns],
+            *[typed(kind, F.col(c), f"{self.name}.{c}", live).alias(c) for c, kind in self.columns],
         )
 
     def text_select(self, rows: DataFrame, reason: str = "reason") -> DataFrame:

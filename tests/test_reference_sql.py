@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import differences
 
-from tarmac.plans import audits, cleanse, reports, warehouse
+from tarmac.plans import audits, cleanse, flat, operations, reports, restore, warehouse
 
 CASES = {
     "cleansed_aankomst": (cleanse.cleansed_aankomst, cleanse.CLEANSED_AANKOMST_SQL),
@@ -53,6 +53,10 @@ CASES = {
     "arrival_delay_vs_schedule": (reports.arrival_delay_vs_schedule, reports.ARRIVAL_DELAY_VS_SCHEDULE_SQL),
     "occupancy_per_weather_day": (reports.occupancy_per_weather_day, reports.OCCUPANCY_PER_WEATHER_DAY_SQL),
     "load_factor_per_airline": (reports.load_factor_per_airline, reports.LOAD_FACTOR_PER_AIRLINE_SQL),
+    "peak_aircraft_per_gate": (operations.peak_aircraft_per_gate, operations.PEAK_AIRCRAFT_PER_GATE_SQL),
+    "weather_delay_correlation": (operations.weather_delay_correlation, operations.WEATHER_DELAY_CORRELATION_SQL),
+    "job_flat_flights": (flat.job_flat_flights, flat.FLAT_FLIGHTS_SQL),
+    "job_restore_archived": (restore.job_restore_archived, restore.RESTORE_ARCHIVED_SQL),
     "raw_null_cells": (audits.raw_null_cells, audits.RAW_NULL_CELLS_SQL),
     "duplicate_keys": (audits.duplicate_keys, audits.DUPLICATE_KEYS_SQL),
     "cast_violations": (audits.cast_violations, audits.CAST_VIOLATIONS_SQL),
@@ -85,7 +89,7 @@ ODD_SAFE = [
     "archived_planning", "archived_luchthavens", "cleansed_maatschappijen", "archived_maatschappijen",
     "cleansed_vliegtuig", "archived_vliegtuig", "cleansed_weer", "archived_weer", "cleansed_vliegtuigtype",
     "cleansed_vlucht", "cleansed_banen", "dim_airline", "dim_aircraft", "dim_weather", "check_unique_keys",
-    "landings_per_runway", "arrivals_per_hour", "arrival_delay_vs_schedule", "airline_fleet", "raw_null_cells",
+    "landings_per_runway", "arrivals_per_hour", "weather_delay_correlation", "arrival_delay_vs_schedule", "airline_fleet", "raw_null_cells",
     "duplicate_keys", "cast_violations", "reject_reasons", "reject_rate_per_day", "orphan_movements", "flights_not_loaded",
 ]
 ODD_FAILING = {
