@@ -22,6 +22,7 @@ from tarmac.plans.tables import SPECS, TABLE_NAMES, WAREHOUSE_WIDTHS, WEATHER_CO
 from tarmac.plans.warehouse import (
     airline_codes,
     star_from_exports,
+    stored_star_from_exports,
     warehouse_width_violations,
 )
 
@@ -181,13 +182,13 @@ def raw_width_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_widths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text longer than its declared width, in the raw layer and in the built warehouse tables."""
     return raw_width_violations(spark, source_dir).unionByName(
-        warehouse_width_violations(star_from_exports(spark, source_dir))
+        warehouse_width_violations(stored_star_from_exports(spark, source_dir))
     )
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, and each column's type and non-null count, for the six warehouse tables."""
-    return profile(star_from_exports(spark, source_dir).tables())
+    return profile(stored_star_from_exports(spark, source_dir).tables())
 
 
 # Reference SQL (DuckDB, over the raw exports registered as views) ---------------------

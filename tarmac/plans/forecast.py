@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casts import date_or_null, integer_or_null
 from tarmac.plans.cleanse import cleansed_table
-from tarmac.plans.warehouse import accepted_flights, star_from_exports
+from tarmac.plans.warehouse import accepted_flights, stored_star_from_exports
 
 # Daily weather measures used as features (tenths of degrees, mm, m/s, hours, octants, %, hPa).
 WEATHER_FEATURES = ("tg", "tn", "tx", "rh", "dr", "fg", "fhx", "sq", "ng", "ug", "pg", "vvn")
@@ -201,7 +201,7 @@ def holdout_accuracy(star, test_share: float = 0.2, seed: int = 7) -> DataFrame:
 
 def forecast_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast arrival occupancy for every scheduled flight, trained on all arrived flights."""
-    star = star_from_exports(spark, source_dir)
+    star = stored_star_from_exports(spark, source_dir)
     return forecast_from(
         star, cleansed_table(spark, source_dir, "vlucht"), cleansed_table(spark, source_dir, "maatschappijen"),
         cleansed_table(spark, source_dir, "planning"),
@@ -210,5 +210,5 @@ def forecast_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out accuracy of the occupancy forecast against a mean-only baseline."""
-    return holdout_accuracy(star_from_exports(spark, source_dir))
+    return holdout_accuracy(stored_star_from_exports(spark, source_dir))
 

@@ -17,7 +17,7 @@ from tarmac.operators.relational import ranked
 from tarmac.plans.cleanse import cleansed_table
 from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.sqlparts import with_layers, with_star
-from tarmac.plans.warehouse import Star, star_from_exports
+from tarmac.plans.warehouse import Star, star_from_exports, stored_star_from_exports
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -324,7 +324,7 @@ def flights_per_aircraft_type(spark: SparkSession, source_dir: str) -> DataFrame
 
 def report_top5(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five rows of each of the three reports."""
-    return report_top5_from(star_from_exports(spark, source_dir))
+    return report_top5_from(stored_star_from_exports(spark, source_dir))
 
 
 def flights_per_day(spark: SparkSession, source_dir: str) -> DataFrame:

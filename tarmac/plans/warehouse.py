@@ -19,7 +19,7 @@ Scale notes:
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ from tarmac.plans.cleanse import cleansed_table
 from tarmac.plans.sqlparts import plain_number, with_star
 from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.tables import WAREHOUSE_WIDTHS, WEATHER_COLUMNS
+from tarmac.session import ensure_checkpoint_dir
 
 AIRPORT_COLUMNS = ["airport", "city", "country", "iata", "icao", "lat", "lon", "alt", "tz", "dst", "tzname"]
 AIRCRAFT_COLUMNS = ["airlinecode", "vliegtuigcode", "vliegtuigtype", "bouwjaar", "merk", "type", "wake", "cat",
@@ -295,6 +296,20 @@ def star_from_exports(spark: SparkSession, source_dir: str) -> Star:
     return build_star(cleansed_inputs(spark, source_dir))
 
 
+def with_stored_fact(star: Star, klant: DataFrame) -> Star:
+    """``star`` with its fact written once to the shared checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(klant.sparkSession)
+    cases = star.fact_cases.checkpoint()
+    fact = cases.select(*FACT_COLUMNS)
+    return replace(star, vlucht_fct=fact, klant_dim=dim_survey_from(klant, fact), fact_cases=cases)
+
+
+def stored_star_from_exports(spark: SparkSession, source_dir: str) -> Star:
+    """``star_from_exports`` with the fact computed once, now."""
+    cleansed = cleansed_inputs(spark, source_dir)
+    return with_stored_fact(build_star(cleansed), cleansed["klant"])
+
+
 def primary_key_violations(star: Star) -> DataFrame:
     """Null or repeated keys of the weather, fact and survey tables."""
     return (
@@ -384,7 +399,7 @@ def dim_survey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated primary keys in the built weather, fact and survey tables."""
-    return primary_key_violations(star_from_exports(spark, source_dir))
+    return primary_key_violations(stored_star_from_exports(spark, source_dir))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,7 +409,7 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse keys that point to no parent row."""
-    return foreign_key_violations(star_from_exports(spark, source_dir))
+    return foreign_key_violations(stored_star_from_exports(spark, source_dir))
 
 
 # Reference SQL (DuckDB, over the raw exports registered as views) ---------------------
