@@ -1,198 +1,102 @@
 """Cleanse arrivals as their export grows.
 
-A stateful stream keyed by ``vluchtid`` keeps, in Spark's checkpointed state store, the
-row with the highest ``line_no`` seen so far for each flight id: that state is the
-upserted cleansed table. Every batch appends events to a Parquet log (the file sink is
-exactly-once with its checkpoint):
-
-* ``winner``      - a row that became the current row of its flight id;
-* ``superseded``  - a row that lost to a later row of the same id, whenever either came;
-* ``delta``       - +1 / -1 arrivals on a day, as a flight's current row moves between days.
-
-The cleansed table is the last winner per id, then the remaining recipe steps (fill the
-occupancy, reject rows without a time) and the strict casts; the archive is every
-superseded row plus the current rows without a time. Batch boundaries and arrival order
-do not matter, because the state compares ``line_no``.
+Each micro-batch merges into the table of current arrivals, one row per ``vluchtid``: the one
+with the highest ``line_no`` so far. Rows that lose, whenever either came, go to the archive.
+The arrivals per day follow: a batch adds the days of the rows that became current and takes
+off the days of those they replaced.
+
+The cleansed table is the current rows after the remaining recipe steps (fill the occupancy,
+reject rows without a time) and the strict casts; the archive is every superseded row plus the
+current rows without a time. Batch boundaries and the order of arrival do not matter.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tarmac.operators.quarantine import REASON, Recipe, keep_one_per_group
+from tarmac.functions.casts import timestamp_or_null
+from tarmac.operators.quarantine import REASON, Recipe
 from tarmac.plans.tables import AANKOMST
+from tarmac.streaming.upserts import BATCH, SINCE, CurrentRows
+
+ROW_SCHEMA = "line_no bigint, " + ", ".join(f"{c} string" for c in AANKOMST.data_columns)
+
+
+def current_arrivals(tables_dir: str) -> CurrentRows:
+    """The latest arrival row of every flight id."""
+    return CurrentRows(f"{tables_dir}/current", ("vluchtid",), ROW_SCHEMA)
+
+
+def day_totals(tables_dir: str) -> CurrentRows:
+    """The latest number of arrivals of every day."""
+    return CurrentRows(f"{tables_dir}/days", ("day",), "day date, updated bigint, arrivals bigint", order="updated")
+
+
+def _day_changes(rows: DataFrame, change: int) -> DataFrame:
+    return rows.select(F.to_date(timestamp_or_null("aankomsttijd")).alias("day"), F.lit(change).alias("change"))
+
+
+def merge_arrivals(batch: DataFrame, batch_id: int, tables_dir: str) -> None:
+    """Merge one batch of raw arrivals into the current rows, the superseded rows and the day totals."""
+    spark = batch.sparkSession
+    changed = current_arrivals(tables_dir).merge(batch, batch_id)
+    held = current_arrivals(tables_dir).before(spark, batch_id).drop(SINCE)
+    replacing = changed.select(F.col("vluchtid").alias("new_id"))
+    replaced = held.join(replacing, F.col("vluchtid").eqNullSafe(F.col("new_id")), "left_semi")
+    lost = batch.join(changed.select("line_no"), on="line_no", how="left_anti")
+    lost.unionByName(replaced).write.mode("overwrite").parquet(f"{tables_dir}/superseded/{BATCH}={batch_id}")
+
+    days = day_totals(tables_dir)
+    changes = _day_changes(changed, 1).unionByName(_day_changes(replaced, -1)).filter(F.col("day").isNotNull())
+    touched = changes.groupBy("day").agg(F.sum("change").alias("change"))
+    totals = touched.join(days.before(spark, batch_id).select("day", "arrivals"), on="day", how="left").select(
+        "day",
+        F.lit(batch_id).cast("bigint").alias("updated"),
+        (F.coalesce("arrivals", F.lit(0)) + F.col("change")).alias("arrivals"),
+    )
+    days.merge(totals, batch_id)
+
 
-# The stateful functions below run in Python workers; shipping this module's code with
-# them (pickled by value) means executors need no copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DATA_COLUMNS = AANKOMST.data_columns
-EVENT_SCHEMA = (
-    "event string, line_no bigint, "
-    + ", ".join(f"{c} string" for c in DATA_COLUMNS)
-    + ", day string, delta int"
-)
-STATE_SCHEMA = "line_no bigint, " + ", ".join(f"{c} string" for c in DATA_COLUMNS)
-
-
-EVENT_COLUMNS = [f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")]
-
-
-def _day(text) -> str | None:
-    if text is None or (isinstance(text, float) and pd.isna(text)):
-        return None
-    ts = pd.to_datetime(text, format="%Y-%m-%d %H:%M:%S", errors="coerce")
-    return None if pd.isna(ts) else ts.strftime("%Y-%m-%d")
-
-
-def _events(kind: str, rows: pd.DataFrame) -> pd.DataFrame:
-    """Event rows of one kind for a frame of arrival rows (no day delta)."""
-    out = rows[["line_no", *DATA_COLUMNS]].copy()
-    out.insert(0, "event", kind)
-    out["day"] = None
-    out["delta"] = None
-    return out[EVENT_COLUMNS]
-
-
-def _delta(row: dict, sign: int) -> pd.DataFrame | None:
-    day = _day(row.get("aankomsttijd"))
-    if day is None:
-        return None
-    event = _events("delta", pd.DataFrame([row]))
-    event["day"] = day
-    event["delta"] = sign
-    return event
-
-
-def supersede(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per flight id: keep the highest line_no row in state, emit the rows it beat.
-
-    The rows of a key arrive in chunks; only the current best row is held between
-    chunks, so a key with very many rows (the group of null ids) needs no more memory
-    than one chunk.
-    """
-    previous = None
-    if state.exists:
-        values = state.get
-        previous = {"line_no": values[0], **{c: values[i + 1] for i, c in enumerate(DATA_COLUMNS)}}
-    best = previous
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        chunk = chunk.astype(object).where(chunk.notna(), None)
-        top = chunk["line_no"].astype("int64").idxmax()
-        candidate = chunk.loc[top].to_dict()
-        losers = chunk.drop(index=top)
-        if best is None or int(candidate["line_no"]) > int(best["line_no"]):
-            if best is not None and best is not previous:
-                losers = pd.concat([losers, pd.DataFrame([best])], ignore_index=True)
-            best = candidate
-        else:
-            losers = chunk
-        if not losers.empty:
-            yield _events("superseded", losers)
-    if best is None or best is previous:
-        return
-    out = [_events("winner", pd.DataFrame([best]))]
-    added = _delta(best, 1)
-    if added is not None:
-        out.append(added)
-    if previous is not None:
-        out.append(_events("superseded", pd.DataFrame([previous])))
-        removed = _delta(previous, -1)
-        if removed is not None:
-            out.append(removed)
-    state.update(tuple([int(best["line_no"])] + [best.get(c) for c in DATA_COLUMNS]))
-    yield pd.concat(out, ignore_index=True)
-
-
-def start_arrival_events(
-    spark: SparkSession, export_dir: str, events_path: str, checkpoint: str, files_per_batch: int = 1
+def start_arrivals(
+    spark: SparkSession, export_dir: str, tables_dir: str, checkpoint: str, files_per_batch: int = 1000
 ):
-    """Start the stateful stream over the arrival export folder; runs until the folder is drained."""
+    """Start the stream over the arrival export folder; runs until the folder is drained."""
     source = (
         spark.readStream.schema(AANKOMST.raw_schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(export_dir)
     )
-    raw = AANKOMST.raw_layer(source)
-    events = raw.groupBy("vluchtid").applyInPandasWithState(
-        supersede, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     return (
-        events.writeStream.format("parquet")
+        AANKOMST.raw_layer(source)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_arrivals(batch, batch_id, tables_dir))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(events_path)
+        .start()
     )
 
 
-def cleansed_from_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleansed, archived) arrivals from the event log."""
-    winners = events.filter(F.col("event") == "winner").select("line_no", *DATA_COLUMNS)
-    current = keep_one_per_group(winners, ["vluchtid"], "line_no", keep="last")
-    rest = Recipe(AANKOMST.recipe.rules[1:]).tag(current)
+def cleansed_and_archived(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(cleansed, archived) arrivals as of the last batch."""
+    rest = Recipe(AANKOMST.recipe.rules[1:]).tag(current_arrivals(tables_dir).current(spark).drop(SINCE))
     cleansed = AANKOMST.typed_select(rest.filter(F.col(REASON).isNull()))
     null_time = rest.filter(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
-    superseded = (
-        events.filter(F.col("event") == "superseded")
-        .select("line_no", *DATA_COLUMNS)
-        .dropDuplicates(["line_no"])
-        .withColumn("reason", F.lit("duplicate_key"))
-    )
-    archived = AANKOMST.text_select(superseded).unionByName(AANKOMST.text_select(null_time))
-    return cleansed, archived
-
+    superseded = spark.read.schema(ROW_SCHEMA).parquet(f"{tables_dir}/superseded").withColumn("reason", F.lit("duplicate_key"))
+    return cleansed, AANKOMST.text_select(superseded).unionByName(AANKOMST.text_select(null_time))
 
-def start_day_counts(spark: SparkSession, events_path: str, counts_path: str, checkpoint: str):
-    """Second stream: running arrivals per day from the deltas, updating only the days a batch touches.
 
-    Each batch appends the new totals of the touched days, stamped with the batch id; the
-    current count of a day is its latest total.
-    """
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_path)
-    totals = events.filter(F.col("event") == "delta").groupBy("day").agg(F.sum("delta").cast("bigint").alias("arrivals"))
+def arrivals_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per day as of the last batch, days at zero left out."""
+    return day_totals(tables_dir).current(spark).filter(F.col("arrivals") > 0).select("day", "arrivals")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(counts_path)
 
-    return (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def current_day_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The latest total of every day from the running counts, days at zero left out."""
-    updates = spark.read.parquet(counts_path)
-    latest = updates.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    current = updates.join(latest, on=["day", "batch_id"]).dropDuplicates(["day"])
-    return current.filter(F.col("arrivals") > 0).select(F.to_date("day").alias("day"), "arrivals")
+def stream_cleanse_arrivals(spark: SparkSession, export_dir: str, work_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Run the arrival stream over ``export_dir`` to the end and return the cleansed rows."""
+    start_arrivals(spark, export_dir, f"{work_dir}/tables", f"{work_dir}/checkpoint", files_per_batch).awaitTermination()
+    return cleansed_and_archived(spark, f"{work_dir}/tables")[0]
 
 
-def stream_cleanse_arrivals(spark: SparkSession, export_dir: str, work_dir: str) -> DataFrame:
-    """Run the arrival stream over ``export_dir`` to the end and return the cleansed rows."""
-    query = start_arrival_events(spark, export_dir, f"{work_dir}/events", f"{work_dir}/checkpoints/events")
-    query.awaitTermination()
-    cleansed, _ = cleansed_from_events(spark.read.parquet(f"{work_dir}/events"))
-    return cleansed
-
-
-def stream_arrivals_per_day(spark: SparkSession, export_dir: str, work_dir: str) -> DataFrame:
-    """Run the arrival stream and the per-day count stream to the end; return the counts."""
-    query = start_arrival_events(spark, export_dir, f"{work_dir}/events", f"{work_dir}/checkpoints/events")
-    query.awaitTermination()
-    counts = start_day_counts(spark, f"{work_dir}/events", f"{work_dir}/counts", f"{work_dir}/checkpoints/counts")
-    counts.awaitTermination()
-    return current_day_counts(spark, f"{work_dir}/counts")
+def stream_arrivals_per_day(spark: SparkSession, export_dir: str, work_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Run the arrival stream over ``export_dir`` to the end and return the arrivals per day."""
+    start_arrivals(spark, export_dir, f"{work_dir}/tables", f"{work_dir}/checkpoint", files_per_batch).awaitTermination()
+    return arrivals_per_day(spark, f"{work_dir}/tables")

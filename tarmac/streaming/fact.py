@@ -2,12 +2,11 @@
 
 The three exports are read as one stream. Flights are filtered to accepted airlines
 (a stream-static semi join against the cleansed airline codes) and every row is keyed
-by its stripped flight id. A stateful operator keeps, per flight id, the flight rows
-and, per exact id text, the latest arrival and departure row: the same survivors that
-batch cleansing keeps, whatever the batch boundaries. Each batch emits, for every flight
-id it touches, the full current set of joined rows with a new version number, into its
-own ``batch_id`` partition of a Parquet log (rewritten, not duplicated, when a batch is
-retried).
+by its stripped flight id. Each batch merges into a table of current rows: every flight
+row and, per exact id text, the latest arrival and departure row, the same survivors that
+batch cleansing keeps, whatever the batch boundaries. Then the flights that the batch
+touches are joined again, and all their rows go into the batch's own ``batch_id`` partition
+of a Parquet log (rewritten, not duplicated, when a batch is retried).
 
 The fact is the latest version of every flight id (merge on read), typed, filled and
 looked up with the same code as the batch fact, so the two agree row for row. A
@@ -18,16 +17,9 @@ the stream's history.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac.functions.text import rtrim_spaces, strip
 from tarmac.plans.cleanse import cleansed_table
@@ -38,75 +30,22 @@ from tarmac.plans.warehouse import (
     dim_airport_from,
     dim_weather_from,
     fill_and_look_up,
+    with_movements,
 )
 from tarmac.spec import typed
-
-# The stateful functions below run in Python workers; shipping this module's code with
-# them (pickled by value) means executors need no copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tarmac.streaming.upserts import BATCH, CurrentRows
 
 MOVEMENT_SCHEMA = (
-    "source string, line_no bigint, key string, exact_id string, vluchtnr string, maatschappij_id string, "
-    "destcode string, vliegtuigcode string, bezetting string, moment string"
+    "source string, line_no bigint, key string, exact_id string, flight_line bigint, vluchtnr string, "
+    "maatschappij_id string, destcode string, vliegtuigcode string, bezetting string, moment string"
 )
 JOINED_SCHEMA = (
     "key string, version bigint, line_no bigint, vluchtnr string, maatschappij_id string, destcode string, "
     "vliegtuigcode string, arr_bezetting string, arr_time string, dep_time string"
 )
-STATE_SCHEMA = "payload string"
 _JOINED_COLUMNS = [f.split(" ")[0] for f in JOINED_SCHEMA.split(", ")]
 
 
-def _text(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def merge_flight(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one flight id's new rows into its state and emit its current joined rows.
-
-    State: version, flight rows by line_no, and per exact id text the arrival and the
-    departure row with the highest line_no. An arrival or departure survives only when
-    its latest row has a time, as cleansing rejects a latest row without one.
-    """
-    flight_id = key[0]
-    current = json.loads(state.get[0]) if state.exists else {"version": 0, "flights": {}, "arr": {}, "dep": {}}
-    if flight_id is None:
-        # Flights without an id can match no movement; they pass through unversioned.
-        for chunk in chunks:
-            rows = chunk[chunk["source"] == "f"]
-            if not rows.empty:
-                out = pd.DataFrame({c: [None] * len(rows) for c in _JOINED_COLUMNS})
-                for c in ("line_no", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode"):
-                    out[c] = rows[c].to_numpy()
-                out["version"] = 0
-                yield out[_JOINED_COLUMNS]
-        return
-    for chunk in chunks:
-        for row in chunk.itertuples(index=False):
-            line = int(row.line_no)
-            if row.source == "f":
-                current["flights"][str(line)] = [_text(row.vluchtnr), _text(row.maatschappij_id),
-                                                 _text(row.destcode), _text(row.vliegtuigcode)]
-                continue
-            side = current["arr"] if row.source == "a" else current["dep"]
-            exact = "" if row.exact_id is None else "=" + row.exact_id
-            held = side.get(exact)
-            if held is None or held[0] < line:
-                side[exact] = [line, _text(row.bezetting), _text(row.moment)]
-    current["version"] += 1
-    state.update((json.dumps(current),))
-    if not current["flights"]:
-        return
-    arrivals = [a for a in current["arr"].values() if a[2] is not None] or [[None, None, None]]
-    departures = [d for d in current["dep"].values() if d[2] is not None] or [[None, None, None]]
-    rows = []
-    for line, (vluchtnr, airline, dest, plane) in current["flights"].items():
-        for a in arrivals:
-            for d in departures:
-                rows.append((flight_id, current["version"], int(line), vluchtnr, airline, dest, plane, a[1], a[2], d[2]))
-    yield pd.DataFrame(rows, columns=_JOINED_COLUMNS)
-
-
 def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_batch: int) -> DataFrame:
     def stream(name: str) -> DataFrame:
         spec = SPECS[name]
@@ -125,6 +64,7 @@ def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_
         "line_no",
         strip(rtrim_spaces("vluchtid")).alias("key"),
         F.lit(None).cast("string").alias("exact_id"),
+        F.col("line_no").alias("flight_line"),
         rtrim_spaces("vluchtnr").alias("vluchtnr"),
         strip(rtrim_spaces("airlinecode")).alias("maatschappij_id"),
         strip(rtrim_spaces("destcode")).alias("destcode"),
@@ -140,6 +80,7 @@ def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_
             "line_no",
             strip("vluchtid").alias("key"),
             F.col("vluchtid").alias("exact_id"),
+            F.lit(None).cast("bigint").alias("flight_line"),
             *[F.lit(None).cast("string").alias(c) for c in ("vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode")],
             occupancy.alias("bezetting"),
             F.col(moment).alias("moment"),
@@ -152,40 +93,48 @@ def _movements(spark: SparkSession, export_dir: str, lookup_dir: str, files_per_
     )
 
 
-BATCH = "batch_id"
 SNAPSHOT = "upto_batch"
 
 
-def _write_batch(log_path: str):
-    """Sink of one micro-batch: its rows replace the log partition of that batch id, so a
-    batch retried after a failure writes the same partition again instead of a copy."""
+def merge_movements(batch: DataFrame, batch_id: int, log_path: str) -> None:
+    """Merge one batch of flights, arrivals and departures, and log the flights that it touches.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(log_path)
-        )
-
-    return write
+    An arrival or departure counts only when its latest row has a time, as cleansing rejects a
+    latest row without one. Flights without an id match no movement and are logged once.
+    """
+    spark = batch.sparkSession
+    keys = ("source", "key", "exact_id", "flight_line")
+    movements = CurrentRows(f"{log_path.rstrip('/')}-movements", keys, MOVEMENT_SCHEMA)
+    changed = movements.merge(batch, batch_id)
+    touched = changed.select("key").filter(F.col("key").isNotNull()).distinct()
+    held = movements.before(spark, batch_id + 1).join(touched, on="key", how="left_semi")
+    flights = held.unionByName(changed.filter(F.col("key").isNull())).filter(F.col("source") == "f").select(
+        F.col("key").alias("vluchtid"), "line_no", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode"
+    )
+    timed = held.filter(F.col("moment").isNotNull())
+    arrivals = timed.filter(F.col("source") == "a").select(
+        F.col("key").alias("vluchtid"), F.col("bezetting").alias("arr_bezetting"), F.col("moment").alias("arr_time")
+    )
+    departures = timed.filter(F.col("source") == "d").select(
+        F.col("key").alias("vluchtid"), F.col("moment").alias("dep_time")
+    )
+    joined = with_movements(flights, arrivals, departures).withColumnRenamed("vluchtid", "key")
+    versioned = joined.withColumn("version", F.lit(batch_id).cast("bigint")).select(*_JOINED_COLUMNS)
+    versioned.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def start_fact_stream(
-    spark: SparkSession, export_dir: str, lookup_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, export_dir: str, lookup_dir: str, log_path: str, checkpoint: str, files_per_batch: int = 1000
 ):
     """Start the merging stream over ``<export_dir>/{vlucht,aankomst,vertrek}``; runs until drained.
 
-    Each micro-batch lands in its own ``batch_id`` partition of the log at ``log_path``.
+    Each micro-batch lands in its own ``batch_id`` partition of the log at ``log_path``; the
+    current rows that it merges with are kept beside it, in ``<log_path>-movements``.
     """
-    merged = _movements(spark, export_dir, lookup_dir, files_per_batch).groupBy("key").applyInPandasWithState(
-        merge_flight, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     return (
-        merged.writeStream.foreachBatch(_write_batch(log_path))
+        _movements(spark, export_dir, lookup_dir, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_movements(batch, batch_id, log_path))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -259,9 +208,13 @@ def current_fact(log: DataFrame, weather_dim: DataFrame, airport_dim: DataFrame)
     return fill_and_look_up(joined, weather_dim, airport_dim).select(*FACT_COLUMNS)
 
 
-def stream_fact_upsert(spark: SparkSession, export_dir: str, lookup_dir: str, work_dir: str) -> DataFrame:
+def stream_fact_upsert(
+    spark: SparkSession, export_dir: str, lookup_dir: str, work_dir: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Run the merging stream to the end and return the current fact."""
-    query = start_fact_stream(spark, export_dir, lookup_dir, f"{work_dir}/fact-log", f"{work_dir}/checkpoints/fact")
+    query = start_fact_stream(
+        spark, export_dir, lookup_dir, f"{work_dir}/fact-log", f"{work_dir}/checkpoints/fact", files_per_batch
+    )
     query.awaitTermination()
     weather = dim_weather_from(cleansed_table(spark, lookup_dir, "weer"))
     airports = dim_airport_from(cleansed_table(spark, lookup_dir, "luchthavens"))

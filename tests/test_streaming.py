@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.plans.cleanse import cleansed, cleansed_table
 from tarmac.plans.tables import SPECS
 from tarmac.plans.warehouse import build_star, dim_airport_from, dim_weather_from
-from tarmac.streaming import arrivals, fact
+from tarmac.streaming import arrivals, fact, upserts
 
 
 def rows_of(spark, name, rows):
@@ -46,9 +46,8 @@ def all_rows(chunks):
 def test_arrival_stream_equals_batch_cleansing(spark, fresh_dir):
     export = os.path.join(fresh_dir, "export")
     append_chunks(spark, "aankomst", ARRIVAL_CHUNKS, export)
-    query = arrivals.start_arrival_events(spark, export, f"{fresh_dir}/events", f"{fresh_dir}/ckpt")
-    query.awaitTermination()
-    kept, archived = arrivals.cleansed_from_events(spark.read.parquet(f"{fresh_dir}/events"))
+    arrivals.start_arrivals(spark, export, f"{fresh_dir}/tables", f"{fresh_dir}/ckpt", files_per_batch=1).awaitTermination()
+    kept, archived = arrivals.cleansed_and_archived(spark, f"{fresh_dir}/tables")
     raw = rows_of(spark, "aankomst", all_rows(ARRIVAL_CHUNKS))
     batch_kept = cleansed(SPECS["aankomst"].raw_layer(raw), "aankomst")
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, batch_kept.collect()))
@@ -61,13 +60,34 @@ def test_arrival_stream_equals_batch_cleansing(spark, fresh_dir):
 def test_day_counts_follow_the_current_rows(spark, fresh_dir):
     export = os.path.join(fresh_dir, "export")
     append_chunks(spark, "aankomst", ARRIVAL_CHUNKS, export)
-    arrivals.start_arrival_events(spark, export, f"{fresh_dir}/events", f"{fresh_dir}/ckpt").awaitTermination()
-    arrivals.start_day_counts(spark, f"{fresh_dir}/events", f"{fresh_dir}/counts", f"{fresh_dir}/ckpt2").awaitTermination()
-    got = {str(r["day"]): r["arrivals"] for r in arrivals.current_day_counts(spark, f"{fresh_dir}/counts").collect()}
+    arrivals.start_arrivals(spark, export, f"{fresh_dir}/tables", f"{fresh_dir}/ckpt", files_per_batch=1).awaitTermination()
+    got = {str(r["day"]): r["arrivals"] for r in arrivals.arrivals_per_day(spark, f"{fresh_dir}/tables").collect()}
     # Kept rows: line 12 (day 5), lines 2 and 8 (day 2), line 7 (day 3), the null id's line 9 (day 4).
     assert got == {"2020-01-02": 2, "2020-01-03": 1, "2020-01-04": 1, "2020-01-05": 1}
 
 
+def test_current_rows_over_whole_tables_and_retries(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "FULL_EVERY", 2)
+    table = upserts.CurrentRows(f"{fresh_dir}/table", ("id",), "id string, line_no bigint, value string")
+    assert table.current(spark).count() == 0
+    batches = [
+        [("a", 1, "a1"), ("b", 2, "b2"), (None, 3, "n3")],
+        [("a", 5, "a5"), (None, 4, "n4")],
+        [("b", 1, "late")],
+        [("c", 6, "c6"), ("a", 2, "late")],
+        [("a", 9, None)],
+    ]
+    became_current = []
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, table.schema)
+        table.merge(frame, number)
+        # The same batch again, as after a failure.
+        became_current.append({r["line_no"] for r in table.merge(frame, number).collect()})
+    assert became_current == [{1, 2, 3}, {4, 5}, set(), {6}, {9}]
+    got = {(r["id"], r["line_no"], r["value"]) for r in table.current(spark).collect()}
+    assert got == {("a", 9, None), ("b", 2, "b2"), (None, 4, "n4"), ("c", 6, "c6")}
+
+
 def test_fact_stream_equals_batch_fact(spark, fresh_dir, small):
     export = os.path.join(fresh_dir, "export")
     # Made-up flights of the small tables' airlines, with a repeated id and a blank-padded one.
@@ -91,13 +111,13 @@ def test_fact_stream_equals_batch_fact(spark, fresh_dir, small):
     append_chunks(spark, "vlucht", flights[:1], f"{export}/vlucht")
     append_chunks(spark, "aankomst", ARRIVAL_CHUNKS[:1], f"{export}/aankomst")
     append_chunks(spark, "vertrek", departures[:1], f"{export}/vertrek")
-    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt").awaitTermination()
+    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt", files_per_batch=1).awaitTermination()
     upto = fact.compact_fact_log(spark, log, snapshots)
     assert upto >= 0
     append_chunks(spark, "vlucht", flights[1:], f"{export}/vlucht")
     append_chunks(spark, "aankomst", ARRIVAL_CHUNKS[1:], f"{export}/aankomst")
     append_chunks(spark, "vertrek", [c for c in departures[1:] if c], f"{export}/vertrek")
-    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt").awaitTermination()
+    fact.start_fact_stream(spark, export, small, log, f"{fresh_dir}/ckpt", files_per_batch=1).awaitTermination()
     weather = dim_weather_from(cleansed_table(spark, small, "weer"))
     airports = dim_airport_from(cleansed_table(spark, small, "luchthavens"))
     streamed = fact.current_fact(fact.read_fact_log(spark, log, snapshots), weather, airports)
