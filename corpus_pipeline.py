@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the texts by their token ids."""
-    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)).drop("text")
+    """Replace the texts by their token ids; ``mix_file``, then ``mix_row`` sort the rows in mixed order."""
+    return byte_bpe.encode_documents(mixing.with_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)).drop("text")
 
 
 STAGES = [

@@ -24,6 +24,10 @@ SIZE_EXPONENT = 0.5
 #: Rows of a source that one task numbers, on average.
 STRETCH_ROWS = 500
 
+#: Spark names the files of a table part-<task>-<id>-c<file of the task>, with fewer than FILES_OF_A_TASK files each.
+FILE_NUMBERS = r"^part-(\d+)-.*-c(\d+)\."
+FILES_OF_A_TASK = 1_000_000
+
 #: Earliest deadline first over the slots of a cycle; ``shares`` is an array of (slots, source).
 #: The fold's state holds the blocks that each source has had and the source of each slot so far.
 SCHEDULE = """
@@ -106,3 +110,15 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
     """``docs`` sorted by their place in the mix."""
     slot, place = free_name(docs, "mix_slot"), free_name(docs, "mix_place")
     return mix_sources(docs, weights, id_col, source_col, slot, place).orderBy(slot, place).drop(slot, place)
+
+
+def with_written_order(docs: DataFrame, file_col: str = "mix_file", row_col: str = "mix_row") -> DataFrame:
+    """``docs``, as read from a Parquet table that Spark wrote, with the order in which it was written.
+
+    Sort by ``file_col``, then ``row_col``. Spark reads files in an order of its own, so a table
+    written in mixed order needs these columns to get it back. Existing columns of these names are replaced.
+    """
+    at = docs.metadataColumn("_metadata")
+    task, file = (F.regexp_extract(at["file_name"], FILE_NUMBERS, k).cast("long") for k in (1, 2))
+    kept = [column(docs, c) for c in docs.columns if c.lower() not in (file_col.lower(), row_col.lower())]
+    return docs.select(*kept, (task * FILES_OF_A_TASK + file).alias(file_col), at["row_index"].alias(row_col))

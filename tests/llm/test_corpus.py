@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import byte_bpe, mixing, nearest, quality, toxicity, web_archive
 from tarmac.llm.main_text import extract_main_text
 
@@ -56,6 +57,26 @@ def test_every_prefix_of_the_mix_is_within_one_block(spark, weights):
             assert abs(had - (s + 1) * slots[name] / mixing.CYCLE_SLOTS) < 1
 
 
+def test_token_table_keeps_the_mixed_order(spark, fresh_dir):
+    rows = [(i, "abac"[i % 4] if i < 8000 else "a", "word " * (i % 50)) for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        corpus_pipeline.mix(spark, docs, "").write.option("maxRecordsPerFile", 700).parquet(f"{fresh_dir}/mixed")
+        corpus_pipeline.tokenize(spark, spark.read.parquet(f"{fresh_dir}/mixed"), "").write.parquet(f"{fresh_dir}/tokens")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tokens = spark.read.parquet(f"{fresh_dir}/tokens")
+    assert tokens.select("mix_file").distinct().count() > 8
+    order = [r.source for r in tokens.orderBy("mix_file", "mix_row").select("source").collect()]
+    assert len(order) == len(rows)
+    weight = {s: n ** 0.5 for s, n in Counter(order).items()}
+    for start in range(0, 6400, 800):
+        had = Counter(order[start:start + 800])
+        for source in "abc":
+            assert abs(had[source] - 800 * weight[source] / sum(weight.values())) <= 2 * mixing.BLOCK_ROWS
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", 100)
     rng = np.random.RandomState(1)
