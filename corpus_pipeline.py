@@ -14,6 +14,9 @@ from tarmac.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, qual
 from tarmac.llm.tables import read_table
 from tarmac.session import shared_scratch
 
+#: Documents whose shingle sets are so similar, or more, are near duplicates.
+SIMILARITY_PERCENT = 80
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality model on the labelled documents and drop what it rejects."""
@@ -27,7 +30,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, percent=SIMILARITY_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,12 +29,19 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 INDEX_BITS, MANTISSA_BITS = 6, 10
 REGISTERS = 1 << INDEX_BITS
-BAND_REGISTERS = 4
-#: The estimate from 64 registers has a standard error of 0.045 at 0.85; pairs five errors below are dropped.
-ESTIMATE_SLACK = 0.23
+#: At most this share of the pairs that are just similar enough may agree in no band.
+MISSED_PAIRS = 1e-5
+#: Pairs whose estimate is so many standard errors below the similarity are dropped.
+ESTIMATE_ERRORS = 5.2
 BUCKET_BLOCK, SET_BLOCK = 2048, 512
 
 
+def band_registers(percent: int) -> int:
+    """The most registers a band can have without missing more than ``MISSED_PAIRS``: 4 at 85 percent, 3 at 80."""
+    fits = [n for n in range(1, REGISTERS + 1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED_PAIRS]
+    return max(fits, default=1)
+
+
 def registers(doc: np.ndarray, value: np.ndarray, docs: int) -> np.ndarray:
     """One row of 64 registers for each document from its sorted (document, hash) shingles.
 
@@ -76,23 +83,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  keys, binary_rows(registers(doc, value, n))], ["doc_id", "key", "n_shingles", "set_key", "registers"])
 
 
-def estimated_links(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
-    """Which pairs of register rows may reach the similarity.
+def estimated_links(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of register rows may reach a similarity of ``percent``.
 
     The estimate is the share of equal registers less the equalities expected by chance. Small
     sets pass as well while no more registers differ than shingles may.
     """
-    share = SIMILARITY_PERCENT / 100
+    share = percent / 100
+    slack = ESTIMATE_ERRORS * (share * (1 - share) / REGISTERS) ** 0.5
     used = ((left | right) != 0).sum(1)
     equal = ((left == right) & (left != 0)).sum(1)
     less, more = np.minimum(n_left, n_right), np.maximum(n_left, n_right)
     ratio = more / less
     by_chance = 0.169919487159739 * 2.0 ** (INDEX_BITS - MANTISSA_BITS) * 4 * ratio / (1 + ratio) ** 2
-    close = (equal - by_chance >= (share - ESTIMATE_SLACK) * used) | (used - equal <= (1 - share) / share * less)
+    close = (equal - by_chance >= (share - slack) * used) | (used - equal <= (1 - share) / share * less)
     return close & (less >= share * more - 1e-9)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Spanning forests of the candidates in each bucket; rows come sorted by bucket."""
     schema = pa.schema([("node", pa.binary()), ("other", pa.binary())])
 
@@ -105,7 +113,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = trees.roots()
             near = near[root[near] != root[near + step]]
             for part in np.array_split(near, len(near) // 8192 + 1):
-                good = part[estimated_links(rows[part], rows[part + step], size[part], size[part + step])]
+                good = part[estimated_links(rows[part], rows[part + step], size[part], size[part + step], percent)]
                 trees.link(good, good + step)
             step += 1
         root = trees.roots()
@@ -133,7 +141,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["set_key", "component", "blocks", "hashes"]).filter(right)
 
 
-def _verified(table: pa.Table) -> pa.Table:
+def _verified(table: pa.Table, percent: int) -> pa.Table:
     """A spanning forest of the links between the shingle sets of one block pair."""
     keys = table["set_key"].combine_chunks()
     sets = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
@@ -151,7 +159,7 @@ def _verified(table: pa.Table) -> pa.Table:
         has[doc[a:b], code[a:b] - low] = 1
         both += has @ has.T
     either = size[:, None] + size[None, :] - both
-    left, right = np.nonzero(np.triu(100 * both >= SIMILARITY_PERCENT * either, 1))
+    left, right = np.nonzero(np.triu(100 * both >= percent * either, 1))
     trees = Forest(len(sets))
     trees.link(left, right)
     root = trees.roots()
@@ -167,12 +175,12 @@ def _dealt(df: DataFrame, size: str, block: int) -> DataFrame:
         F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, own) * blocks.cast("long") + F.greatest(i, own))))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, kept, and ``key`` (see ``content_key``).
 
     Words are runs of bytes other than space and tab to carriage return, lower-cased from A to
     Z. Documents are linked when their sets of distinct 5-word shingles have a Jaccard
-    similarity of 0.85 or more. ``component_id`` is the smallest id reachable over links, and
+    similarity of ``percent`` or more. ``component_id`` is the smallest id reachable over links, and
     ``kept`` is true for the document that has it. A document of fewer than five words has its
     whole sequence as only shingle. Null and empty texts and texts of separators have no
     shingle and stay alone. Rows with a null id are linked only to equal sets and are kept when
@@ -184,8 +192,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            .mapInArrow(_sketch, f"doc_id {id_type}, key string, n_shingles long, set_key binary, registers binary"))
     nodes = (sketches.where("set_key is not null").groupBy("set_key")
              .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")))
-    width = 2 * BAND_REGISTERS
-    bands = F.array(*[F.substring("registers", 1 + width * k, width) for k in range(REGISTERS // BAND_REGISTERS)])
+    size = band_registers(percent)
+    width = 2 * size
+    bands = F.array(*[F.substring("registers", 1 + width * k, width) for k in range(REGISTERS // size)])
     members = (nodes.select("set_key", F.posexplode(bands).alias("band", "value")).where(F.col("value") != F.lit(bytes(width)))
                .select("set_key", F.xxhash64("band", "value").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -193,14 +202,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("set_key", F.xxhash64("bucket", "pair").alias("bucket"))
                .join(nodes.select("set_key", "n_shingles", "registers"), "set_key"))
     loose = connected_components(buckets.repartition("bucket").sortWithinPartitions("bucket")
-                                 .mapInArrow(_candidates, "node binary, other binary"))
+                                 .mapInArrow(lambda batches: _candidates(batches, percent), "node binary, other binary"))
     sizes = loose.groupBy("component").agg(F.count(F.lit(1)).alias("blocks"))
     wanted = (loose.join(sizes, "component").join(nodes.select(F.col("set_key").alias("node"), "first_id"), "node")
               .select(F.col("node").alias("set_key"), "component", "blocks", F.col("first_id").alias("doc_id")))
     sets = (source.join(wanted, "doc_id").select("set_key", "component", "blocks", "text")
             .mapInArrow(_shingle_sets, "set_key binary, component binary, blocks long, hashes binary"))
     links = (_dealt(sets, "blocks", SET_BLOCK).groupBy("component", "pair")
-             .applyInArrow(_verified, "node binary, other binary"))
+             .applyInArrow(lambda table: _verified(table, percent), "node binary, other binary"))
     groups = connected_components(links)
     named = nodes.select("set_key", "first_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
@@ -216,9 +225,9 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, source_dir, "documents")).drop("key")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept")
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept")
     return keep_rows(docs, cut_lineage(kept.select("key", F.lit(1).alias("rows"))), id_col, text_col)
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import repeats
 from tarmac.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -62,7 +63,8 @@ def test_one_row_of_each_text_stays_with_all_columns(spark):
     assert len(texts) == len(set(texts)) == len({lower(r[1] or "") for r in invented()})
 
 
-def test_near_duplicate_components_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicate_components_match_brute_force(spark, percent):
     rows = [r for r in invented() if r[0] is not None]
     sets = [shingle_set(r[1]) for r in rows]
     parent = list(range(len(rows)))
@@ -74,17 +76,25 @@ def test_near_duplicate_components_match_brute_force(spark):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 parent[root(i)] = root(j)
     least = defaultdict(lambda: 10 ** 9)
     for i, row in enumerate(rows):
         least[root(i)] = min(least[root(i)], row[0])
-    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=percent).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == Counter(
         (row[0], len(sets[i]), least[root(i)]) for i, row in enumerate(rows))
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_corpus_drops_documents_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    other = [*words[:94], *(f"x{i}" for i in range(10))]  # 90 of 110 shingles in common: 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert drop_near_duplicates(docs).count() == 2
+
+
 def test_near_duplicates_leave_one_document_of_a_group(spark):
     docs = spark.createDataFrame(invented(), SCHEMA)
     left = [r.doc_id for r in drop_near_duplicates(docs).collect()]
