@@ -26,9 +26,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE_TAGS = frozenset("nav footer aside form dialog menu".split())
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer"
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer"
     r"|sidebar|side|aside|related|recommended|share|sharing|social|comments?|replies|respond|disqus|cookies?|consent|notice|alert|popup|modal"
-    r"|newsletter|subscribe|signup|login|search|form|widget|pagination|pager|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"|newsletter|subscribe|signup|login|search|form|widget|pagination|pager|complementary|contentinfo)", re.I)
+#: Names with such a part tell how an element is laid out, as in has-sidebar, not what it is.
+LAYOUT_NAMES = frozenset("has have no not with without hide show layout content".split())
+#: What an article is called when it is a reader's comment.
+COMMENT_NAMES = re.compile(r"(?:comment|reply)(?:[_-](?:body|item|\d+))?", re.I)
 #: (end mark, name, attributes) of a tag; comments, declarations and silent elements match without a name.
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|$)|<({SILENT.replace(' ', '|')})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
@@ -61,9 +65,61 @@ def train_blocks() -> tuple[list[np.ndarray], Tree]:
     return cuts, fit_tree(binned(rows[:, :-1], cuts), 0.5 - rows[:, -1], np.ones(len(rows)), depth=6, min_rows=1, ridge=1e-6)
 
 
+def named_furniture(tag: str, names: str) -> bool:
+    """Whether an element's class, id and role name it as page furniture.
+
+    A name counts as a whole. Its first part (``cookie-notice``) and its last (``site-footer``)
+    count unless a part speaks of the layout or the element is also called content or main.
+    Articles are only furniture when they are comments.
+    """
+    words = names.lower().split()
+    if tag in ARTICLE_TAGS:
+        return any(map(COMMENT_NAMES.fullmatch, words))
+    if any(map(FURNITURE_NAMES.fullmatch, words)):
+        return True
+    parts = [re.split("[_-]+", word.strip("_-")) for word in words if word not in ("content", "main")]
+    return len(parts) == len(words) and any(
+        (FURNITURE_NAMES.fullmatch(p[0]) or FURNITURE_NAMES.fullmatch(p[-1])) and LAYOUT_NAMES.isdisjoint(p) for p in parts)
+
+
+def page_article(elements: list[tuple[str, int, bool]], words: list[tuple[int, float]]) -> int:
+    """The place of the article or main element with the most words of its own; 0 if more stand outside of all.
+
+    Comments and what is in furniture by its tag do not count, nor does named furniture outside of articles.
+    """
+    article, aside, named = [0], [False], [False]
+    for i, (tag, around, name) in enumerate(elements[1:], 1):
+        article.append(i if tag in ARTICLE_TAGS else article[around])
+        aside.append(aside[around] or tag in FURNITURE_TAGS or name and tag in ARTICLE_TAGS)
+        named.append(named[around] or name or tag == "header")
+    own = [0.0] * len(elements)
+    for place, n in words:
+        if not aside[place] and (article[place] or not named[place]):
+            own[article[place]] += n
+    return max(range(len(own)), key=own.__getitem__)
+
+
+def element_flags(elements: list[tuple[str, int, bool]], article_at: int) -> list[tuple[bool, bool]]:
+    """(inside an article, inside furniture) of each element; what holds the page's article is no furniture by name."""
+    holders = set()
+    while article_at:
+        holders.add(article_at)
+        article_at = elements[article_at][1]
+    flags = [(False, False)]
+    for i, (tag, around, named) in enumerate(elements[1:], 1):
+        article, furniture = flags[around]
+        if tag in FURNITURE_TAGS or tag == "header" and not article or named and i not in holders:
+            furniture = True
+        elif tag in ARTICLE_TAGS and not furniture:
+            article = True
+        flags.append((article, furniture))
+    return flags
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """(text, words, link density, inside an article, inside furniture) of each block in page order."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, article, furniture: as of this element
+    elements: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, place of the element around it, named as furniture
+    open_tags: list[int] = []  # places in elements
     blocks, parts, linked, links = [], [], 0, 0
 
     def end_block() -> None:
@@ -71,8 +127,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         text = " ".join("".join(parts).split())
         if text:
             words = text.count(" ") + 1
-            _, article, furniture = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append((text, words, min(1.0, linked / words), article, furniture))
+            blocks.append((text, words, min(1.0, linked / words), open_tags[-1] if open_tags else 0))
         parts.clear()
         linked = 0
 
@@ -97,24 +152,21 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             continue
         if mark[2]:
             for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
+                if elements[open_tags[i]][0] == name:
                     del open_tags[i:]
                     break
             continue
         links = 0
-        if name == "p" and open_tags and open_tags[-1][0] == "p":
+        if name == "p" and open_tags and elements[open_tags[-1]][0] == "p":
             open_tags.pop()
-        _, article, furniture = open_tags[-1] if open_tags else ("", False, False)
         names = " ".join("".join(x) for x in NAMES.findall(mark[4])) if "=" in mark[4] else ""
-        if name in FURNITURE_TAGS or name == "header" and not article or names and name not in ("html", "body") and FURNITURE_NAMES.search(names):
-            furniture = True
-        elif name in ARTICLE_TAGS and not furniture:
-            article = True
-        open_tags.append((name, article, furniture))
+        elements.append((name, open_tags[-1] if open_tags else 0, name not in ("html", "body") and named_furniture(name, names)))
+        open_tags.append(len(elements) - 1)
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     end_block()
-    return blocks
+    inside = element_flags(elements, page_article(elements, [(place, words * (1 - density)) for _, words, density, place in blocks]))
+    return [(text, words, density, *inside[place]) for text, words, density, place in blocks]
 
 
 def main_text(page: str | None, model: tuple[list[np.ndarray], Tree]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import byte_bpe, mixing, nearest, quality, toxicity, web_archive
-from tarmac.llm.main_text import extract_main_text
+from tarmac.llm.main_text import extract_main_text, main_text, train_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -121,6 +121,22 @@ def test_main_text_leaves_furniture_out(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+STORY = "<h1>A day at the gate</h1><p>The first flight left on time and the second one waited for its crew until noon.</p><p>Nobody minded.</p>"
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content has-sidebar">', "</div>"), ('<article class="post no-sidebar">', "</article>"), ('<main id="with-header">', "</main>"),
+    ('<div class="sidebar-right"><article>', "</article></div>"), ('<main class="sidebar"><div class="side-nav"><article class="share">', "</article></div></main>"),
+    ('<div class="layout-sidebar"><div class="content-sidebar">', "</div></div>"), ('<div id="content" class="sidebar-right">', "</div>")])
+def test_names_of_the_layout_do_not_hide_an_article(before, after):
+    """The comment and the page are made up for this test."""
+    around = ('<div class="site-header"><p>The daily paper of the airport and its many friends</p></div>',
+              '<div id="comments" class="post-comments"><article class="comment-body"><p>What a nice story, thank you for it!</p></article></div>'
+              '<div class="cookie-notice"><p>We would like to store a few cookies on your device.</p></div>')
+    text = main_text(around[0] + before + STORY + after + around[1], train_blocks())
+    assert text == "A day at the gate\n\nThe first flight left on time and the second one waited for its crew until noon.\n\nNobody minded."
+
+
 def test_classifiers_on_held_out_texts(spark):
     """The insults and the junk are made up for this test."""
     rng = random.Random(2)
