@@ -125,7 +125,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted shingle hashes of each representative, as bytes."""
+    """The sorted shingle hashes of each representative, as bytes; rows that repeat one in the same task are left out."""
+    seen: set[bytes] = set()
     for batch in batches:
         for first, data, offsets in words.text_slices(batch.column("text")):
             n = len(offsets) - 1
@@ -135,10 +136,14 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             sets = [value[e - c:e].tobytes() for e, c in zip(ends.tolist(), counts.tolist(), strict=True)]
             own = binary_rows(set_keys(doc, value, counts))
             part = batch.slice(first, n)
-            right = pa.compute.equal(own, part.column("set_key"))
+            right = pa.compute.equal(own, part.column("set_key")).to_pylist()
+            for i, key in enumerate(part.column("set_key").to_pylist()):
+                right[i] = bool(right[i]) and key not in seen
+                if right[i]:
+                    seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [part.column("set_key"), part.column("component"), part.column("blocks"), pa.array(sets, pa.binary())],
-                ["set_key", "component", "blocks", "hashes"]).filter(right)
+                ["set_key", "component", "blocks", "hashes"]).filter(pa.array(right, pa.bool_()))
 
 
 def _verified(table: pa.Table, percent: int) -> pa.Table:
@@ -183,15 +188,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     similarity of ``percent`` or more. ``component_id`` is the smallest id reachable over links, and
     ``kept`` is true for the document that has it. A document of fewer than five words has its
     whole sequence as only shingle. Null and empty texts and texts of separators have no
-    shingle and stay alone. Rows with a null id are linked only to equal sets and are kept when
-    no id is reachable. Rows that repeat an id are judged by their own text.
+    shingle and stay alone. Rows with a null id take part; when no id is reachable, the one with
+    the smallest ``key`` is kept, as among rows that repeat the smallest id with other texts.
     """
     source = docs.select(column(docs, id_col).alias("doc_id"), column(docs, text_col).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
-    sketches = cut_lineage(source.select("doc_id", "text", content_key(F.col("doc_id"), F.col("text")).alias("key"))
-                           .mapInArrow(_sketch, f"doc_id {id_type}, key string, n_shingles long, set_key binary, registers binary"))
+    keyed = source.select("doc_id", "text", content_key(F.col("doc_id"), F.col("text")).alias("key"))
+    sketches = cut_lineage(keyed.mapInArrow(_sketch, f"doc_id {id_type}, key string, n_shingles long, set_key binary, registers binary"))
     nodes = (sketches.where("set_key is not null").groupBy("set_key")
-             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")))
     size = band_registers(percent)
     width = 2 * size
     bands = F.array(*[F.substring("registers", 1 + width * k, width) for k in range(REGISTERS // size)])
@@ -204,20 +209,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     loose = connected_components(buckets.repartition("bucket").sortWithinPartitions("bucket")
                                  .mapInArrow(lambda batches: _candidates(batches, percent), "node binary, other binary"))
     sizes = loose.groupBy("component").agg(F.count(F.lit(1)).alias("blocks"))
-    wanted = (loose.join(sizes, "component").join(nodes.select(F.col("set_key").alias("node"), "first_id"), "node")
-              .select(F.col("node").alias("set_key"), "component", "blocks", F.col("first_id").alias("doc_id")))
-    sets = (source.join(wanted, "doc_id").select("set_key", "component", "blocks", "text")
+    wanted = (loose.join(sizes, "component").join(nodes.select(F.col("set_key").alias("node"), "least.key"), "node")
+              .select(F.col("node").alias("set_key"), "component", "blocks", "key"))
+    sets = (keyed.join(wanted, "key").select("set_key", "component", "blocks", "text")
             .mapInArrow(_shingle_sets, "set_key binary, component binary, blocks long, hashes binary"))
     links = (_dealt(sets, "blocks", SET_BLOCK).groupBy("component", "pair")
              .applyInArrow(lambda table: _verified(table, percent), "node binary, other binary"))
     groups = connected_components(links)
-    named = nodes.select("set_key", "first_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    named = nodes.select("set_key", "least").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(least, "component").select("set_key", "component_id")
+    kept = named.groupBy("component").agg(F.min("least").alias("kept"))
+    named = named.join(kept, "component").select("set_key", F.col("kept.doc_id").alias("component_id"), F.col("kept.key").alias("kept_key"))
     return (sketches.drop("registers").join(named, "set_key", "left")
             .withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "key"))
+            .select("doc_id", "n_shingles", "component_id",
+                    (F.col("set_key").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("kept_key"))).alias("kept"), "key"))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

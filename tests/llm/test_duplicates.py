@@ -95,6 +95,15 @@ def test_corpus_drops_documents_from_80_percent_on(spark):
     assert drop_near_duplicates(docs).count() == 2
 
 
+def test_documents_without_an_id_leave_one_of_a_group(spark):
+    words = [f"w{i}" for i in range(120)]
+    near = [" ".join([*words[:120 - n], *["end"] * n]) for n in range(4)]
+    far = [" ".join(f"{x}{i}" for i in range(40)) for x in "yz"]
+    docs = spark.createDataFrame([(None, t) for t in [*near, near[0], near[1], *far, far[0] + " more"]] + [(3, far[1] + " more")], "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert len(left) == 3 and sum(t in near for _, t in left) == 1 and (3, far[1] + " more") in left
+
+
 def test_near_duplicates_leave_one_document_of_a_group(spark):
     docs = spark.createDataFrame(invented(), SCHEMA)
     left = [r.doc_id for r in drop_near_duplicates(docs).collect()]
