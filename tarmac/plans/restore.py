@@ -55,17 +55,19 @@ def restorable(archived: DataFrame, name: str) -> DataFrame:
 def restore_archived(spark: SparkSession, root: str) -> DataFrame:
     """Move the restorable rows of the store at ``root`` from its archived to its cleansed tables.
 
-    Returns table_name, line_no, key_value and required_value of the rows restored now. The
+    Returns table_name, line_no, key_value and required_value of the rows restored now. A key
+    that has a cleansed row gets no other, however many complete rows the archive holds. The
     cleansed table gets its rows first, and only rows that it has leave the archive; so a run
     after a stop finishes the move, and a run after a finished one restores nothing.
     """
     store, folder = TableStore(spark, root), shared_scratch(spark, "restore")
 
     def move(name: str) -> None:
-        spec = SPECS[name]
+        spec, (key, _) = SPECS[name], RESTORED[name]
         archived = store.read("archived", name)
-        present = store.read("cleansed", name).select(ORDER_COLUMN)
-        rows = restorable(archived, name).join(present, on=ORDER_COLUMN, how="left_anti")
+        present = store.read("cleansed", name).select(F.col(key).alias("present_key"))
+        rows = restorable(archived, name)
+        rows = rows.join(present, rows[key].eqNullSafe(present["present_key"]), "left_anti")
         rows.write.parquet(f"{folder}/{name}/restored")
         restored = spark.read.schema(rows.schema).parquet(f"{folder}/{name}/restored")
         store.append("cleansed", name, spec.typed_select(restored))
