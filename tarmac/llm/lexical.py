@@ -29,8 +29,8 @@ from tarmac.llm.tables import column, read_table, ship, stored, whole_groups
 TOP = 50
 #: Documents of one segment at most, on average; bounds the memory of a task.
 SEGMENT_DOCS = 1024
-#: Queries that are answered in one pass over the index.
-QUERY_BLOCK = 1024
+#: Terms of the queries that one pass over the index answers; bounds what goes to every task.
+BLOCK_TERMS = 20_000
 #: Term bytes: digits, letters (lower-cased from A to Z) and everything beyond ASCII. The rest parts terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _PLACES = pa.list_(pa.int32())
@@ -41,25 +41,12 @@ def terms_of(text: str | bytes) -> Counter:
     return Counter((text.encode() if isinstance(text, str) else text).translate(TERM_BYTES).split())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of terms of each text (column 0)."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, text) that have terms, with their number ``n``."""
     for batch in batches:
-        sizes = [len(t.as_buffer().to_pybytes().translate(TERM_BYTES).split()) if t.is_valid else 0 for t in batch.column(0)]
-        yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n"])
-
-
-def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n, terms, times) for each (doc_id, text)."""
-    for batch in batches:
-        for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-            counts = [terms_of(t.as_buffer().to_pybytes()) if t.is_valid else {} for t in part.column(1)]
-            ends = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
-            times = np.fromiter(chain.from_iterable(c.values() for c in counts), np.int32)
-            totals = [sum(c.values()) for c in counts]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(totals, pa.int64()),
-                 pa.ListArray.from_arrays(ends, pa.array(list(chain.from_iterable(counts)), pa.binary())),
-                 pa.ListArray.from_arrays(ends, pa.array(times))], ["doc_id", "n", "terms", "times"])
+        sizes = [len(t.as_buffer().to_pybytes().translate(TERM_BYTES).split()) if t.is_valid else 0 for t in batch.column(1)]
+        rows = pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], ["doc_id", "text", "n"])
+        yield rows.filter(pa.array(np.array(sizes) > 0, pa.bool_()))
 
 
 def runs(*keys: np.ndarray) -> np.ndarray:
@@ -76,9 +63,10 @@ def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in zip(heads := runs(segments), [*heads[1:], len(segments)], strict=True):
             docs = table.slice(start, end - start).combine_chunks()
             segment, m, ids = (docs[c].chunk(0) for c in ("segment", "m", "doc_id"))
-            terms = docs["terms"].chunk(0).flatten().dictionary_encode()
-            place = np.repeat(np.arange(len(ids), dtype=np.int32), pa.compute.list_value_length(docs["terms"]).to_numpy())
-            code, times = terms.indices.to_numpy(), docs["times"].chunk(0).flatten().to_numpy()
+            counts = [terms_of(t.as_buffer().to_pybytes()) for t in docs["text"]]
+            terms = pa.array(chain.from_iterable(counts), pa.binary()).dictionary_encode()
+            place = np.repeat(np.arange(len(ids), dtype=np.int32), [len(c) for c in counts])
+            code, times = terms.indices.to_numpy(), np.fromiter(chain.from_iterable(c.values() for c in counts), np.int32)
             order = np.lexsort((place, -times, code))
             code, times, place = code[order], times[order], place[order]
             groups = runs(code, times)  # documents with equal counts of a term
@@ -114,15 +102,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Index every row with at least one term. Rows may repeat ids; null ids sort last."""
     source = docs.select(column(docs, id_col).alias("doc_id"), column(docs, text_col).cast("binary").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
-    lengths = stored(source.select("text").mapInArrow(_count_terms, "n long").where("n > 0").groupBy("n").agg(F.count(F.lit(1)).alias("docs")), "lengths")
+    counted = source.mapInArrow(_counted, f"doc_id {id_type}, text binary, n long")
+    lengths = stored(counted.groupBy("n").agg(F.count(F.lit(1)).alias("docs")), "lengths")
     total = lengths.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("docs")), F.lit(0))).first()
     documents, terms = int(total[0]), int(total[1])
     m = F.expr(f"50 + 50 * n * {documents}L div {max(terms, 1)}L")
     strata = lengths.groupBy(m.alias("m")).agg(F.ceil(F.sum("docs") / SEGMENT_DOCS).alias("parts"))
-    listed = (source.mapInArrow(_list_terms, f"doc_id {id_type}, n long, terms array<binary>, times array<int>").where("n > 0")
-              .withColumn("m", m).join(strata, "m")
-              .withColumn("segment", F.shiftleft("m", 24) + F.pmod(F.xxhash64("doc_id", "n", F.slice("terms", 1, 4)), "parts")))
-    table = (listed.repartition("segment").sortWithinPartitions("segment", F.asc_nulls_last("doc_id")).select("segment", "m", "doc_id", "terms", "times")
+    segment = F.shiftleft("m", 24) + F.pmod(F.xxhash64("doc_id", "text"), "parts")
+    dealt = counted.withColumn("m", m).join(strata, "m").select(segment.alias("segment"), "m", "doc_id", "text")
+    table = (dealt.repartition("segment").sortWithinPartitions("segment", F.asc_nulls_last("doc_id"))
              .mapInArrow(_post, "segment long, m long, term binary, times array<int>, until array<int>, places array<int>, "
                                 f"doc_ids array<{id_type}>"))
     return LexicalIndex(stored(table, "lexical-index"), documents, terms)
@@ -181,7 +169,7 @@ def search_block(index: LexicalIndex, queries: list[Counter], k: int) -> DataFra
     spark = index.postings.sparkSession
     codes = {t: i for i, t in enumerate(sorted(set().union(*queries)))}
     wanted = spark.createDataFrame([(i, t) for t, i in codes.items()], "code int, term binary")
-    hits = index.postings.join(wanted, "term", "left").where("code is not null or term is null")
+    hits = index.postings.join(F.broadcast(wanted), "term", "left").where("code is not null or term is null")
     held = {r["code"]: r["docs"] for r in hits.where("code is not null").groupBy("code").agg(F.sum(F.size("places")).alias("docs")).collect()}
     weights = np.zeros(len(codes))
     for c, df in held.items():
@@ -213,7 +201,7 @@ def search(index: LexicalIndex, queries: DataFrame, id_col: str = "item_id", tex
     terms. m grows with the document's length, w = floor(1000 * ln((2N + 2) / (2 df + 1))) with
     a term's rarity. Ties go to the smaller id, null ids last. Queries that repeat both id and text
     count once, those that repeat only the id are answered one by one; a null text finds nothing.
-    Queries come to the Spark driver in blocks of ``QUERY_BLOCK``, each answered by one pass over the index.
+    Queries come to the Spark driver in blocks of about ``BLOCK_TERMS`` terms, each answered by one pass over the index.
     """
     asked = queries.select(column(queries, id_col).alias("item_id"), column(queries, text_col).alias("text")).distinct()
     id_type = asked.schema["item_id"].dataType.simpleString()
@@ -226,12 +214,16 @@ def search(index: LexicalIndex, queries: DataFrame, id_col: str = "item_id", tex
         ranked = search_block(index, [terms for _, terms in block], k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         found.append(stored(ranked.join(names, "query").select("item_id", "rank", "doc_id", "score"), "search-results"))
 
+    size = 0
     for row in asked.toLocalIterator():
-        block.append((row["item_id"], terms_of(row["text"] or "")))
-        if len(block) == QUERY_BLOCK:
+        terms = terms_of(row["text"] or "")
+        if terms:
+            block.append((row["item_id"], terms))
+            size += len(terms)
+        if size >= BLOCK_TERMS:
             answer()
-            block = []
-    if any(terms for _, terms in block):
+            block, size = [], 0
+    if block:
         answer()
     if not found:
         return spark.createDataFrame([], f"item_id {id_type}, rank int, doc_id {doc_type}, score long")

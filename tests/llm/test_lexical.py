@@ -46,10 +46,10 @@ def rows():
     return docs, queries
 
 
-@pytest.mark.parametrize(("segment", "block"), [(1024, 1024), (7, 6)])
+@pytest.mark.parametrize(("segment", "block"), [(1024, 20_000), (7, 30)])
 def test_best_documents_match_brute_force(spark, rows, monkeypatch, segment, block):
     monkeypatch.setattr(lexical, "SEGMENT_DOCS", segment)
-    monkeypatch.setattr(lexical, "QUERY_BLOCK", block)
+    monkeypatch.setattr(lexical, "BLOCK_TERMS", block)
     docs, queries = rows
     index = lexical.build_index(spark.createDataFrame(docs, "doc_id long, text string, m string, segment string"))
     got = lexical.search(index, spark.createDataFrame(queries, "item_id long, text string"), k=10)
