@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^\s*[+-]?\d+\s*$"
-_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-_PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_TIME_12H = r"^(0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm]$"
+_INTEGER = r"^\s*[+-]?\d+\s*\z"
+_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_TIME_12H = r"^(0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm]\z"
 
 
 def _col(c: Column | str) -> Column:

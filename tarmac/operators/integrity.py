@@ -9,8 +9,9 @@ repeated a billion times costs one row per task in the shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH_COLUMNS = ["layer", "table_name", "column_name", "width", "violations", "max_length"]
@@ -86,16 +87,41 @@ def check_unique(df: DataFrame, key: str, table_name: str) -> DataFrame:
     return bad.select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "rows")
 
 
-def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: str) -> DataFrame:
-    """Non-null child values without a parent: one row per value, with its row count.
+@dataclass(frozen=True)
+class Reference:
+    """A column of a table whose values must occur in a column of another."""
+
+    label: str
+    child: DataFrame
+    child_column: str
+    parent: DataFrame
+    parent_column: str
+
+
+def missing_parents(references: Sequence[Reference]) -> DataFrame:
+    """Non-null child values without a parent: one row per reference and value, with its row count.
 
-    The child is aggregated to distinct values before the anti join, so only one row
-    per value (per task) crosses the shuffle.
+    All references are checked together by one grouping over (reference, value), in which child
+    and parent values meet. Each table is read once, whatever the number of its columns that
+    take part, and partial aggregation leaves one row per value and task for the shuffle.
     """
-    values = _key_counts(child.filter(F.col(child_col).isNotNull()).select(F.col(child_col).alias("_k")), "_k")
-    parents = parent.select(F.col(parent_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    missing = values.join(parents, on="_k", how="left_anti")
-    return missing.select(F.lit(label).alias("child"), F.col("_k").cast("string").alias("key_value"), "rows")
+    sides: dict[int, tuple[DataFrame, list[Column]]] = {}
+    for r in references:
+        for table, name, is_child in ((r.child, r.child_column, True), (r.parent, r.parent_column, False)):
+            value = F.col(name).cast("string").alias("key_value")
+            entry = F.struct(F.lit(r.label).alias("child"), value, F.lit(int(is_child)).cast("bigint").alias("rows"), F.lit(not is_child).alias("held"))
+            sides.setdefault(id(table), (table, []))[1].append(entry)
+    frames = [table.select(F.inline(F.array(*entries))) for table, entries in sides.values()]
+    values = frames[0]
+    for f in frames[1:]:
+        values = values.unionByName(f)
+    found = values.filter(F.col("key_value").isNotNull()).groupBy("child", "key_value").agg(F.sum("rows").alias("rows"), F.max("held").alias("held"))
+    return found.filter(~F.col("held") & (F.col("rows") > 0)).select(*FK_COLUMNS)
+
+
+def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: str) -> DataFrame:
+    """``missing_parents`` for a single reference."""
+    return missing_parents([Reference(label, child, child_col, parent, parent_col)])
 
 
 def raise_if_any(violations: DataFrame, what: str, sample: int = 20) -> None:

@@ -1,4 +1,4 @@
-"""Operational analyses: how full the gates get, and which weather goes with delays."""
+"""Operational analyses: how full gates and runways get, aircraft in two places, and which weather goes with delays."""
 
 from __future__ import annotations
 
@@ -53,6 +53,48 @@ def peak_aircraft_per_gate_from(arrivals: DataFrame, departures: DataFrame) -> D
     return days.select("gate", "day", "stays", (F.col("most") + overnight).alias("peak")).filter(F.col("stays") > 0)
 
 
+HOUR = 3600
+
+
+def runway_peak_hour_from(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Per runway and day: its movements, the most of them within 60 minutes, and when that hour begins.
+
+    Movements are first counted per second. A moment's count goes to its own clock hour and to
+    the one before, so that each window lies within one hour's rows, and no runway's history
+    meets in one task.
+    """
+    moved = arrivals.select("baan", F.col("aankomsttijd").alias("moment")).unionByName(departures.select("baan", F.col("vertrektijd").alias("moment")))
+    moments = moved.filter(F.col("baan").isNotNull()).groupBy("baan", "moment").agg(F.count(F.lit(1)).alias("n"))
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "moment")
+    hours = moments.withColumn("second", second).withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "hour", F.floor(F.col("second") / HOUR) - F.when(F.col("own"), 0).otherwise(1))
+    next_hour = Window.partitionBy("baan", "hour").orderBy("second").rangeBetween(0, HOUR - 1)
+    counted = hours.withColumn("within", F.sum("n").over(next_hour)).filter("own")
+    best = F.max(F.struct(F.col("within"), (-F.col("second")).alias("early"), F.col("moment")))
+    return counted.groupBy("baan", F.to_date("moment").alias("day")).agg(F.sum("n").alias("movements"), best.alias("best")).select(
+        "baan", "day", "movements", F.col("best.within").alias("peak"), F.col("best.moment").alias("peak_start"))
+
+
+def aircraft_in_two_places_from(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Pairs of stays of one aircraft that share some time although they belong to different flights.
+
+    A stay meets later ones on the days that it covers, and each stay has one day on which it
+    begins, so every pair is found once and only stays of the same days are compared.
+    """
+    came = arrivals.select(strip("vluchtid").alias("vluchtid"), strip("vliegtuigcode").alias("vliegtuigcode"), F.col("aankomsttijd").alias("arrived"))
+    went = departures.select(strip("vluchtid").alias("vluchtid"), F.col("vertrektijd").alias("left"))
+    stays = came.filter(F.col("vliegtuigcode") != "").join(went, on="vluchtid").filter(F.col("left") > F.col("arrived"))
+    days = F.sequence(F.to_date("arrived"), F.to_date("left"))
+    first = stays.select("vliegtuigcode", F.col("vluchtid").alias("first_vluchtid"), F.col("arrived").alias("_from"), F.col("left").alias("_until"),
+                         F.explode(days).alias("_day"))
+    second = stays.select("vliegtuigcode", F.col("vluchtid").alias("second_vluchtid"), "arrived", "left", F.to_date("arrived").alias("_day"))
+    later = (F.col("arrived") > F.col("_from")) | ((F.col("arrived") == F.col("_from")) & (F.col("second_vluchtid") > F.col("first_vluchtid")))
+    met = first.join(second, on=["vliegtuigcode", "_day"]).filter(
+        later & (F.col("arrived") < F.col("_until")) & (F.col("first_vluchtid") != F.col("second_vluchtid")))
+    return met.select("vliegtuigcode", "first_vluchtid", "second_vluchtid", F.col("arrived").alias("overlap_start"),
+                      F.least("_until", "left").alias("overlap_end"))
+
+
 def weather_delay_correlation_from(delays: DataFrame, weather_dim: DataFrame) -> DataFrame:
     """Per weather measure: the days on which it is a whole number, and its correlation with the mean arrival delay.
 
@@ -76,6 +118,16 @@ def weather_delay_correlation_from(delays: DataFrame, weather_dim: DataFrame) ->
     )
 
 
+def runway_peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most landings and take-offs within any 60 minutes, per runway and day."""
+    return runway_peak_hour_from(cleansed_table(spark, source_dir, "aankomst"), cleansed_table(spark, source_dir, "vertrek"))
+
+
+def aircraft_in_two_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft that two flights place at the airport at the same time, to find wrong codes or times."""
+    return aircraft_in_two_places_from(cleansed_table(spark, source_dir, "aankomst"), cleansed_table(spark, source_dir, "vertrek"))
+
+
 def peak_aircraft_per_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most aircraft that stood at each gate at the same time, per day."""
     return peak_aircraft_per_gate_from(
@@ -117,3 +169,18 @@ WEATHER_DELAY_CORRELATION_SQL = with_star(
     "THEN corr(value, delay) END AS correlation FROM names n LEFT JOIN pairs p ON n.measure = p.measure GROUP BY n.measure",
     extra_layers=["planning"],
 )
+
+RUNWAY_PEAK_HOUR_SQL = with_layers(["aankomst", "vertrek"], """
+SELECT m.baan, CAST(m.t AS DATE) AS day, count(*) AS movements, max(m.n) AS peak, arg_min(m.t, (-m.n, m.t)) AS peak_start
+FROM (SELECT a.baan, a.t, (SELECT count(*) FROM moved b WHERE b.baan = a.baan AND b.t >= a.t AND b.t < a.t + INTERVAL 60 MINUTE) AS n
+      FROM moved a) m
+GROUP BY m.baan, CAST(m.t AS DATE)""".replace("moved", """(
+    SELECT baan, aankomsttijd AS t FROM cleansed_aankomst WHERE baan IS NOT NULL
+    UNION ALL SELECT baan, vertrektijd FROM cleansed_vertrek WHERE baan IS NOT NULL)"""))
+AIRCRAFT_IN_TWO_PLACES_SQL = with_layers(["aankomst", "vertrek"], f"""
+SELECT a.code AS vliegtuigcode, a.id AS first_vluchtid, b.id AS second_vluchtid, b.came AS overlap_start, least(a.went, b.went) AS overlap_end
+FROM stays a JOIN stays b ON a.code = b.code AND a.id <> b.id AND (a.came, a.id) < (b.came, b.id) AND b.came < a.went
+""".replace("stays", f"""(
+    SELECT {sql_strip('a.vluchtid')} AS id, {sql_strip('a.vliegtuigcode')} AS code, aankomsttijd AS came, vertrektijd AS went
+    FROM cleansed_aankomst a JOIN cleansed_vertrek v ON {sql_strip('a.vluchtid')} = {sql_strip('v.vluchtid')}
+    WHERE vertrektijd > aankomsttijd AND {sql_strip('a.vliegtuigcode')} <> '')"""))

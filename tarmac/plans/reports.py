@@ -120,33 +120,30 @@ def dashboard_reports_from(fact: DataFrame, airport_dim, airline_dim, aircraft_d
     )
 
 
-# The three reports as SQL text over the published lake tables (luchthaven, maatschappij,
-# vliegtuig, vlucht), as an analyst runs them against the registered folders.
-LAKE_REPORT_SQL = {
-    "flights_per_country": (
-        "SELECT l.country, COUNT(v.dest_luchthaven_id) AS flight_count "
-        "FROM {db}vlucht v JOIN {db}luchthaven l ON v.dest_luchthaven_id = l.iata "
-        "GROUP BY l.country ORDER BY flight_count DESC, country ASC NULLS LAST"
-    ),
-    "occupancy_per_airline": (
-        "SELECT m.name, AVG(v.bezetting) AS avg_occupancy "
-        "FROM {db}vlucht v JOIN {db}maatschappij m ON v.maatschappij_id = m.iata "
-        "GROUP BY m.name ORDER BY avg_occupancy DESC NULLS LAST, name ASC NULLS LAST"
-    ),
-    "flights_per_aircraft_type": (
-        "SELECT CONCAT(TRIM(a.merk), ' - ', TRIM(a.vliegtuigtype)) AS merk_vliegtuigtype, "
-        "COUNT(v.vluchtid) AS flight_count "
-        "FROM {db}vlucht v JOIN {db}vliegtuig a ON TRIM(v.vliegtuigcode) = TRIM(a.vliegtuigcode) "
-        "GROUP BY CONCAT(TRIM(a.merk), ' - ', TRIM(a.vliegtuigtype)) "
-        "ORDER BY flight_count DESC, merk_vliegtuigtype ASC NULLS LAST"
-    ),
-}
-
-
-def query_lake(spark: SparkSession, report: str, database: str | None = None) -> DataFrame:
-    """Run one report's SQL text over the registered lake tables."""
-    prefix = f"`{database}`." if database else ""
-    return spark.sql(LAKE_REPORT_SQL[report].format(db=prefix))
+# The three reports over the published lake tables. Flights are counted per key before they
+# meet a dimension, so that each join has one row a key.
+DASHBOARD_SQL = """
+WITH to_airport AS (
+    SELECT dest_luchthaven_id AS iata, count(*) AS flights FROM {lake}vlucht GROUP BY dest_luchthaven_id
+), by_airline AS (
+    SELECT maatschappij_id AS iata, sum(bezetting) AS seats, count(bezetting) AS known FROM {lake}vlucht GROUP BY maatschappij_id
+), by_aircraft AS (
+    SELECT trim(vliegtuigcode) AS code, count(vluchtid) AS flights FROM {lake}vlucht GROUP BY trim(vliegtuigcode)
+)
+SELECT 'flights_per_country' AS report, country AS label, CAST(sum(flights) AS DOUBLE) AS value
+FROM to_airport JOIN {lake}luchthaven USING (iata) GROUP BY country
+UNION ALL
+SELECT 'occupancy_per_airline', name, CAST(sum(seats) AS DOUBLE) / nullif(sum(known), 0)
+FROM by_airline JOIN {lake}maatschappij USING (iata) GROUP BY name
+UNION ALL
+SELECT 'flights_per_aircraft_type', concat(trim(merk), ' - ', trim(vliegtuigtype)) AS label, CAST(sum(flights) AS DOUBLE)
+FROM by_aircraft JOIN {lake}vliegtuig ON code = trim({lake}vliegtuig.vliegtuigcode) GROUP BY label
+"""
+
+
+def query_lake(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:
+    """Run SQL over the registered lake tables; ``{lake}`` before a table's name stands for their database."""
+    return spark.sql(sql.replace("{lake}", f"`{database}`." if database else ""))
 
 
 # Analytics -----------------------------------------------------------------------------

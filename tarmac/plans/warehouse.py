@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import date_or_null, plain_number_or_null
 from tarmac.functions.text import date_key, strip
 from tarmac.operators.integrity import (
-    check_foreign_key,
+    Reference,
     check_primary_key,
     check_unique,
     check_widths,
     dense_number,
+    missing_parents,
     require_columns,
 )
 from tarmac.operators.quarantine import keep_one_per_group
@@ -101,19 +102,24 @@ def dim_weather_from(weer: DataFrame) -> DataFrame:
     return weer.withColumn("datum", F.date_format(date_or_null("datum"), "yyyy-MM-dd")).select(*WEATHER_COLUMNS)
 
 
-def accepted_flights(vlucht: DataFrame, maatschappijen: DataFrame) -> DataFrame:
-    """Flights with stripped ids and codes whose two-character airline code is a cleansed airline's.
-
-    Carries ``line_no`` and the stripped ``airlinecode`` as ``maatschappij_id``.
-    """
-    flights = vlucht.select(
+def stripped_flights(vlucht: DataFrame) -> DataFrame:
+    """Cleansed flights with stripped ids and codes; the airline code is ``maatschappij_id``."""
+    return vlucht.select(
         "line_no",
         strip("vluchtid").alias("vluchtid"),
         "vluchtnr",
         strip("airlinecode").alias("maatschappij_id"),
         strip("destcode").alias("destcode"),
         "vliegtuigcode",
-    ).filter(F.length("maatschappij_id") == 2)
+    )
+
+
+def accepted_flights(vlucht: DataFrame, maatschappijen: DataFrame) -> DataFrame:
+    """Flights with stripped ids and codes whose two-character airline code is a cleansed airline's.
+
+    Carries ``line_no`` and the stripped ``airlinecode`` as ``maatschappij_id``.
+    """
+    flights = stripped_flights(vlucht).filter(F.length("maatschappij_id") == 2)
     codes = airline_codes(maatschappijen).withColumnRenamed("iata", "maatschappij_id")
     return flights.join(codes, on="maatschappij_id", how="left_semi")
 
@@ -148,13 +154,12 @@ def with_movements(flights: DataFrame, *movements: DataFrame) -> DataFrame:
     return joined.unionByName(flights.filter(F.col("vluchtid").isNull()), allowMissingColumns=True)
 
 
-def joined_movements(vlucht: DataFrame, aankomst: DataFrame, vertrek: DataFrame, maatschappijen: DataFrame) -> DataFrame:
-    """Accepted flights left-joined to their cleansed arrivals and departures on the stripped id.
+def joined_movements(flights: DataFrame, aankomst: DataFrame, vertrek: DataFrame) -> DataFrame:
+    """Flights (see ``stripped_flights``) left-joined to their cleansed arrivals and departures on the stripped id.
 
     Columns: the flight's line_no, vluchtid, vluchtnr, maatschappij_id, destcode,
     vliegtuigcode, and _arr_bezetting, _arr_time, has_arrival, _dep_time, has_departure.
     """
-    flights = accepted_flights(vlucht, maatschappijen)
     arrivals = aankomst.select(
         strip("vluchtid").alias("vluchtid"),
         F.col("bezetting").alias("_arr_bezetting"),
@@ -214,7 +219,7 @@ def fact_with_cases(
     airport_dim: DataFrame,
 ) -> DataFrame:
     """The fact's columns plus ``has_arrival``, ``has_departure`` and the flight's ``line_no``."""
-    return fill_and_look_up(joined_movements(vlucht, aankomst, vertrek, maatschappijen), weather_dim, airport_dim)
+    return fill_and_look_up(joined_movements(accepted_flights(vlucht, maatschappijen), aankomst, vertrek), weather_dim, airport_dim)
 
 
 def fact_cargo_from(
@@ -330,18 +335,14 @@ def unique_key_violations(star: Star) -> DataFrame:
 
 def foreign_key_violations(star: Star) -> DataFrame:
     """Fact and survey keys that point to no parent row."""
-    fact = star.vlucht_fct
-    return (
-        check_foreign_key(fact, "maatschappij_id", star.maatschappij_dim, "iata", "vlucht_fct.maatschappij_id")
-        .unionByName(
-            check_foreign_key(fact, "vliegtuigcode", star.vliegtuig_dim, "vliegtuigcode", "vlucht_fct.vliegtuigcode")
-        )
-        .unionByName(check_foreign_key(fact, "weer_id", star.weer_dim, "datum", "vlucht_fct.weer_id"))
-        .unionByName(
-            check_foreign_key(fact, "dest_luchthaven_id", star.luchthaven_dim, "iata", "vlucht_fct.dest_luchthaven_id")
-        )
-        .unionByName(check_foreign_key(star.klant_dim, "vluchtid", fact, "vluchtid", "klant_dim.vluchtid"))
-    )
+    fact, survey = star.vlucht_fct, star.klant_dim
+    return missing_parents([
+        Reference("vlucht_fct.maatschappij_id", fact, "maatschappij_id", star.maatschappij_dim, "iata"),
+        Reference("vlucht_fct.vliegtuigcode", fact, "vliegtuigcode", star.vliegtuig_dim, "vliegtuigcode"),
+        Reference("vlucht_fct.weer_id", fact, "weer_id", star.weer_dim, "datum"),
+        Reference("vlucht_fct.dest_luchthaven_id", fact, "dest_luchthaven_id", star.luchthaven_dim, "iata"),
+        Reference("klant_dim.vluchtid", survey, "vluchtid", fact, "vluchtid"),
+    ])
 
 
 def warehouse_width_violations(star: Star) -> DataFrame:

@@ -7,7 +7,7 @@ crash leaves exactly the rows of the rerun, never leftovers of the stopped one.
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -92,18 +92,48 @@ class TableStore:
 
 
 def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root: str) -> dict[str, str]:
-    """Write each table as one Parquet folder ``<lake_root>/<folder>``, replacing the previous export.
+    """Replace the Parquet folders ``<lake_root>/<folder>`` by these tables, all of them or none.
 
+    Everything is first written aside, so a write that fails leaves the previous export as it
+    was. Then the folders change places by renaming; if that fails, those already moved go back.
+    The replaced folders stay under ``<lake_root>/_replaced-...`` until someone deletes them.
+    Readers that open folders during the renames may meet old and new ones side by side. On
+    stores without an atomic rename (most object stores) that moment lasts as long as a copy.
     Returns the folder paths by folder name.
     """
-    paths = {folder: f"{lake_root.rstrip('/')}/{folder}" for folder in tables}
-    run_concurrently([lambda f=f: tables[f].write.mode("overwrite").parquet(paths[f]) for f in tables])
-    return paths
+    root, turn = lake_root.rstrip("/"), uuid.uuid4().hex[:12]
+    aside, replaced = f"{root}/_new-{turn}", f"{root}/_replaced-{turn}"
+    run_concurrently([lambda f=f: tables[f].write.parquet(f"{aside}/{f}") for f in tables])
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    moved: list[tuple[str, str]] = []
 
+    def move(source: str, target: str) -> None:
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+        moved.append((source, target))
 
-def _plain_path(path: str) -> str:
-    """A path without the scheme of local files and without a closing slash."""
-    return re.sub("^file:/*", "/", path).rstrip("/")
+    try:
+        for folder in tables:
+            if files.exists(path(f"{root}/{folder}")):
+                files.mkdirs(path(replaced))
+                move(f"{root}/{folder}", f"{replaced}/{folder}")
+            move(f"{aside}/{folder}", f"{root}/{folder}")
+    except Exception:
+        for source, target in reversed(moved):
+            files.rename(path(target), path(source))
+        raise
+    files.delete(path(aside), True)
+    return {folder: f"{root}/{folder}" for folder in tables}
+
+
+#: Marks a catalog table as a registration that a later one may replace.
+OWNER = "tarmac.lake"
+
+
+def _registered_here(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog table is one that ``register_lake`` made."""
+    return any(r["key"] == OWNER for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
 def register_lake(
@@ -115,25 +145,18 @@ def register_lake(
 ) -> list[str]:
     """Expose lake folders as catalog tables named after the folders; staging folders are skipped.
 
-    An earlier registration is replaced. Any other table of the same name, whose data may be
-    its own, is left alone and fails the call before anything is registered.
+    Registrations that an earlier call made are replaced, wherever their data lies; the data
+    stays. Any other table of the same name is left alone and fails the call before anything is registered.
     """
-    registered = []
-    root = _plain_path(lake_root)
-    for folder in folders:
-        name = f"`{database}`.`{folder}`" if database else f"`{folder}`"
-        if folder not in exclude and spark.catalog.tableExists(name):
-            detail = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-            if detail.get("Type") != "EXTERNAL" or not _plain_path(detail.get("Location") or "").startswith(f"{root}/"):
-                raise ValueError(f"table {name} exists and is not a registration of {lake_root}")
-    for folder in folders:
-        if folder in exclude:
-            continue
-        name = f"`{database}`.`{folder}`" if database else f"`{folder}`"
+    root = lake_root.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
+    names = {f: f"`{database}`.`{f}`" if database else f"`{f}`" for f in folders if f not in exclude}
+    for name in names.values():
+        if spark.catalog.tableExists(name) and not _registered_here(spark, name):
+            raise ValueError(f"table {name} exists and was not made by an earlier registration")
+    for folder, name in names.items():
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{lake_root.rstrip('/')}/{folder}'")
-        registered.append(name)
-    return registered
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{root}/{folder}' TBLPROPERTIES ('{OWNER}' = '{root}')")
+    return list(names.values())
 
 
 def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:

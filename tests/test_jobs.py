@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.integrity import IntegrityError
 from tarmac.plans import jobs
-from tarmac.plans.reports import query_lake
+from tarmac.plans.reports import dashboard_reports_from
 from tarmac.plans.tables import TABLE_NAMES
 from tarmac.sources.store import TableStore
 
@@ -88,13 +88,9 @@ def test_publish_registers_lake_tables(spark, small, fresh_dir):
     reports = jobs.dashboard(spark, "lake_test")
     assert {r["report"] for r in reports.collect()} == {
         "flights_per_country", "occupancy_per_airline", "flights_per_aircraft_type"}
-    for name, (label, value) in {"flights_per_country": ("country", "flight_count"),
-                                 "occupancy_per_airline": ("name", "avg_occupancy"),
-                                 "flights_per_aircraft_type": ("merk_vliegtuigtype", "flight_count")}.items():
-        by_sql = [(r[0], float(r[1]) if r[1] is not None else None)
-                  for r in query_lake(spark, name, "lake_test").select(label, value).collect()]
-        by_frame = [(r["label"], r["value"]) for r in reports.filter(F.col("report") == name).collect()]
-        assert sorted(by_sql, key=str) == sorted(by_frame, key=str)
+    fact, airports, airlines, aircraft = (spark.read.parquet(f"{lake}/{f}") for f in ("vlucht", "luchthaven", "maatschappij", "vliegtuig"))
+    rounded = lambda df: sorted((r["report"], r["label"] or "", round(r["value"] or -1.0, 6)) for r in df.collect())
+    assert rounded(reports) == rounded(dashboard_reports_from(fact, airports, airlines, aircraft))
 
 
 def test_append_binds_columns_by_name(spark, fresh_dir):
