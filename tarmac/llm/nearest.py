@@ -1,9 +1,11 @@
 """Exact top-k inner products with pivot tables.
 
 Every vector's distances to a few pivots are computed once. By the triangle inequality they
-bound the distance, and so the inner product, of any two vectors. Each query evaluates the
-candidates of a block in the order of that bound and stops as soon as no later one can enter
-its top k. Queries and candidates meet block by block, so no task holds more than two blocks.
+bound the distance, and so the inner product, of any two vectors. Candidates near the same
+pivot form blocks, so that such bounds hold for whole stretches of them. A query first meets
+the block of its own pivot; its k-th best score there goes along to all other blocks, where it
+meets stretches in the order of their bounds and skips those that cannot enter its top k. What
+is left is evaluated as matrix products. No task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ TOP, PIVOTS = 20, 24
 SCALE = 64
 QUERY_EVERY = 20
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
-CHUNK = 256
+#: Candidates that share a bound.
+STRETCH = 256
 
 
 def matrix(column_: pa.Array, width: int) -> np.ndarray:
@@ -34,31 +37,42 @@ def matrix(column_: pa.Array, width: int) -> np.ndarray:
 
 
 def best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The k best candidates of the block for each query; ties go to the smaller id."""
+    """The candidates of the block that may be among the k best of each query; ties go to the smaller id.
+
+    ``least`` of a query is a score that its k best reach.
+    """
     width = max([0, *(pa.compute.max(pa.compute.list_value_length(t["vector"])).as_py() or 0 for t in (queries, candidates))])
     q, c = (matrix(t["vector"].combine_chunks(), width) for t in (queries, candidates))
-    q_pivots, c_pivots = (np.array(t["pivots"].to_pylist(), float).reshape(t.num_rows, -1) for t in (queries, candidates))
-    ids, own = candidates["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
+    pivots = max([0, *(pa.compute.max(pa.compute.list_value_length(t["pivots"])).as_py() or 0 for t in (queries, candidates))])
+    q_pivots, c_pivots = (matrix(t["pivots"].combine_chunks(), pivots) for t in (queries, candidates))
+    ids, own, least = candidates["vec_id"].to_numpy(), queries["query_id"].to_numpy(), queries["least"].to_numpy().copy()
+    # Neighbours in this order lie at like distances from the pivot that is nearest to them.
+    near = c_pivots.argmin(1) if pivots else np.zeros(len(c), np.int64)
+    order = np.lexsort((c_pivots[np.arange(len(c)), near] if pivots else ids, near))
     ids, c, c_pivots = ids[order], c[order], c_pivots[order]
+    starts = np.arange(0, len(c), STRETCH)
     q_norms, norms = (q ** 2).sum(1), (c ** 2).sum(1)
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for i in range(len(q)):
-        apart = np.abs(c_pivots - q_pivots[i]).max(1) if c_pivots.size else np.zeros(len(c))
-        most = (q_norms[i] + norms - apart ** 2) / 2
-        most += 1e-9 * (q_norms[i] + norms) + 0.5  # products are whole numbers; rounding must not cut one off
-        by_bound = np.argsort(-most, kind="stable")
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, len(by_bound), CHUNK):
-            if len(best) == k and most[by_bound[start]] < score[-1]:
-                break
-            chunk = by_bound[start:start + CHUNK]
-            chunk = chunk[ids[chunk] != own[i]]
-            best, score = np.append(best, chunk), np.append(score, c[chunk] @ q[i])
-            top = np.lexsort((best, -score))[:k]
-            best, score = best[top], score[top]
-        found.append((np.full(len(best), i), ids[best], score))
-    row, vec, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
+    most = np.empty((len(starts), len(q)))
+    for i, start in enumerate(starts):
+        inside = c_pivots[start:start + STRETCH]
+        gap = np.maximum(q_pivots - inside.max(0), inside.min(0) - q_pivots).max(1, initial=0) if pivots else 0
+        size = q_norms + norms[start:start + STRETCH].max()
+        most[i] = (size - gap ** 2) / 2 + 1e-9 * size + 0.5  # products are whole numbers; rounding must not cut one off
+    row, vec, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for i in np.argsort(-most.max(1, initial=-np.inf), kind="stable"):
+        asked = np.flatnonzero(most[i] >= least)
+        if not len(asked):
+            continue
+        some = slice(starts[i], starts[i] + STRETCH)
+        found = q[asked] @ c[some].T
+        hit, place = np.nonzero((found >= least[asked, None]) & (ids[some] != own[asked, None]))
+        row, vec, score = np.append(row, asked[hit]), np.append(vec, ids[some][place]), np.append(score, found[hit, place])
+        order = np.lexsort((vec, -score, row))
+        row, vec, score = row[order], vec[order], score[order]
+        turn = np.arange(len(row)) - np.searchsorted(row, row)
+        full = turn == k - 1
+        least[row[full]] = np.maximum(least[row[full]], score[full])
+        row, vec, score = (x[turn < k] for x in (row, vec, score))
     return pa.table({"query_id": own[row], "query_hash": queries["query_hash"].to_numpy()[row], "vec_id": vec, "score": score.astype(np.int64)})
 
 
@@ -80,23 +94,40 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> Da
             rows = matrix(batch.column(1), width)
             apart = [np.sqrt(((rows - np.pad(np.array(p, float), (0, width - len(p)))) ** 2).sum(1)) for p in pivots]
             lists = pa.array(list(np.stack(apart, 1)) if apart else [[]] * len(rows), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["vec_id", "vector", "pivots"])
+            near = pa.array(np.stack(apart).argmin(0) if apart else np.zeros(len(rows), np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, near], ["vec_id", "vector", "pivots", "near"])
 
-    table = cut_lineage(usable.mapInArrow(distances, "vec_id long, vector array<long>, pivots array<double>"))
-    queries = table.where(is_query).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query_hash"), "vector", "pivots")
+    table = cut_lineage(usable.mapInArrow(distances, "vec_id long, vector array<long>, pivots array<double>, near long"))
+    queries = table.where(is_query).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query_hash"), "vector", "pivots", "near")
     queries = queries.dropDuplicates(["query_id", "query_hash"])
-    query_blocks, blocks = queries.count() // QUERY_BLOCK + 1, table.count() // CANDIDATE_BLOCK + 1
-
-    def block(id_column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    left = queries.withColumn("query_block", block("query_id", query_blocks)).withColumn("block", every(blocks))
-    right = table.withColumn("block", block("vec_id", blocks)).withColumn("query_block", every(query_blocks))
-    pairs = left.groupBy("query_block", "block").cogroup(right.groupBy("query_block", "block"))
-    best = pairs.applyInArrow(lambda q, c: best_of_block(q, c, k), "query_id long, query_hash long, vec_id long, score long")
+    # Blocks by nearest pivot; a pivot with many vectors near it has several.
+    sizes = {r["near"]: r["count"] for r in table.groupBy("near").count().collect()}
+    parts = [sizes.get(i, 0) // CANDIDATE_BLOCK + 1 for i in range(max(len(pivots), 1))]
+    blocks, query_blocks = sum(parts), queries.count() // QUERY_BLOCK + 1
+
+    def of_pivot(values: list[int]) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)), (F.col("near") + 1).cast("int"))
+
+    first_block = of_pivot([sum(parts[:i]) for i in range(len(parts))])
+    placed = table.withColumn("block", (first_block + F.pmod(F.xxhash64("vec_id", F.lit("block")), of_pivot(parts))).cast("int"))
+    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        left = left.select(*[F.col(c).alias(c) for c in left.columns])  # both sides come from one table; this tells their columns apart
+        pairs = left.groupBy("query_block", "block").cogroup(right.groupBy("query_block", "block"))
+        return pairs.applyInArrow(lambda q, c: best_of_block(q, c, k), "query_id long, query_hash long, vec_id long, score long")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    right = placed.withColumn("query_block", every(query_blocks))
+    nothing = F.lit(float("-inf"))
+    at_home = queries.withColumn("least", nothing).withColumn("block", first_block.cast("int"))
+    homes = at_home.select("query_block", "block").distinct()
+    known = meet(at_home, right.join(homes, ["query_block", "block"], "left_semi")).groupBy("query_id", "query_hash").agg(
+        F.when(F.count(F.lit(1)) == k, F.min("score").cast("double")).alias("least"))
+    left = cut_lineage(at_home.drop("least", "block").join(known, ["query_id", "query_hash"], "left").withColumn("least", F.coalesce("least", nothing)))
+    best = meet(left.withColumn("block", every(blocks)), right)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

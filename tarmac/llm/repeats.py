@@ -8,12 +8,14 @@ drops out, and what is still shared at the full length repeats.
    whose 16 bytes occur once have no repeated window.
 2. The next name covers the whole stretch of windows that own one position. If it is shared,
    all these windows repeat.
-3. The rest are the edges of repeated passages. Their bytes, and those of one example of each
-   shared stretch, meet by their 16 bytes, and only there does every single window get a name.
+3. The rest may be edges of repeated passages, and with them goes one example of each shared
+   stretch. Half of a stretch's windows hold the 92 bytes before the owned string, the others
+   those after it. These 108 bytes get the next name, and a half whose name is unique drops out.
+4. The halves that are left meet by that name, and only there does every single window get a name.
 
-Names are 64-bit hashes. The first two steps count by partial aggregation. In the third, 16
+Names are 64-bit hashes. The first three steps count by partial aggregation. In the fourth, 108
 bytes with very many different surroundings are dealt out to several groups, whose names are
-then counted across the groups as well.
+then counted across the groups as well, at most 93 for each half.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ from tarmac.llm import words
 from tarmac.llm.tables import column, read_table, ship, stored, whole_groups
 
 LENGTH, GRAM = 200, 16
-#: Stretches around the same 16 bytes that one group compares, on average.
+#: Each window holds so many bytes more before or after the string that it owns.
+REACH = (LENGTH - GRAM) // 2
+#: Stretches around the same bytes that one group compares, on average.
 GROUP_STRETCHES = 4096
 
 
@@ -52,10 +56,10 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def owned_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(document, first window, last window, name of the owned 16 bytes, name of the stretch) of each owned position."""
+    """(document, first window, last window, name of the owned 16 bytes, name of the stretch, place) of each owned position."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
     prefix = words.prefix_sums(data)
     at = np.arange(len(data) - GRAM + 1)
     bits = np.uint64(len(data).bit_length())
@@ -68,36 +72,46 @@ def owned_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     np.add.at(whole, offsets[1:][long] - LENGTH + 1, -1)
     windows = np.flatnonzero(np.cumsum(whole)[:-1] > 0)
     if not len(windows):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
     own = owned[windows].astype(np.int64)
     new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
     first, last = windows[new], windows[np.r_[new[1:] - 1, len(windows) - 1]]
-    return np.searchsorted(offsets, first, "right") - 1, first, last, gram[own[new]], hashes(prefix, first, last + LENGTH)
+    return np.searchsorted(offsets, first, "right") - 1, first, last, gram[own[new]], hashes(prefix, first, last + LENGTH), own[new]
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for row, data, offsets in words.text_slices(batch.column(1)):
-            doc, first, last, gram, stretch = owned_stretches(data, offsets)
+            doc, first, last, gram, stretch, own = owned_stretches(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[row + doc]), pa.array((first - offsets[doc]).astype(np.int32)), pa.array((last - offsets[doc]).astype(np.int32)),
-                 pa.array(gram.view(np.int64)), pa.array(stretch.view(np.int64))], ["doc", "first", "last", "gram", "stretch"])
+                 pa.array(gram.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array((own - first).astype(np.int16))],
+                ["doc", "first", "last", "gram", "stretch", "ahead"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each listed stretch (column ``open``: first, last, times, gram, parts)."""
+    """The two halves of each listed stretch (column ``open``: first, last, ahead, times), those with windows.
+
+    ``data`` holds the bytes of the half's windows, from ``first``; ``core`` is where the bytes begin that all of them hold.
+    """
     for batch in batches:
         for i in range(0, batch.num_rows, 64):
             part = batch.slice(i, 64)
-            rows = part.column(2).flatten()
-            doc = np.repeat(part.column(0).to_numpy(), pa.compute.list_value_length(part.column(2)).to_numpy())
-            texts = [text.as_buffer() for text in part.column(1).cast(pa.binary())]
+            texts, rows = [text.as_buffer() for text in part.column(1).cast(pa.binary())], part.column(2).flatten()
             owner = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(part.column(2)).to_numpy())
-            data = [texts[k][first:last + LENGTH].to_pybytes() for k, first, last in
-                    zip(owner.tolist(), rows.field("first").to_pylist(), rows.field("last").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(doc), *(rows.field(k) for k in ("first", "times", "gram", "parts")), pa.array(data, pa.binary())],
-                                             ["doc", "first", "times", "gram", "parts", "data"])
+            first, last, ahead, times = (rows.field(k).to_numpy().astype(np.int64) for k in ("first", "last", "ahead", "times"))
+            own = first + ahead
+            turn = own - REACH  # the first window without all of the bytes before
+            halves = [(first, np.minimum(last, turn - 1), turn), (np.maximum(first, turn), last, own)]
+            row = np.tile(np.arange(len(owner)), 2)
+            start, end, core = (np.concatenate(x) for x in zip(*halves, strict=True))
+            has = start <= end
+            row, start, end, core = row[has], start[has], end[has], core[has]
+            data = [texts[k][a:b].to_pybytes() for k, a, b in zip(owner[row].tolist(), start.tolist(), (end + LENGTH).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(owner[row])), pa.array(start.astype(np.int32)), pa.array(times[row]), pa.array((core - start).astype(np.int32)),
+                 pa.array(data, pa.binary())], ["doc", "first", "times", "core", "data"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,24 +180,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(column(docs, id_col).alias("doc_id"), column(docs, text_col).alias("text"))
     keyed = source.withColumn("doc", F.xxhash64("doc_id", "text"))
-    stretches = stored(keyed.select("doc", "text").mapInArrow(_stretches, "doc long, first int, last int, gram long, stretch long"), "stretches")
+    stretches = stored(keyed.select("doc", "text").mapInArrow(_stretches, "doc long, first int, last int, gram long, stretch long, ahead short"), "stretches")
     # Counts that are joined back are written first: Spark can split a hot key of a join only where it reads both sides anew.
     grams = stored(stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-grams")
     shared = stored(stretches.join(grams, "gram"), "shared-stretches")
-    classes = stored(shared.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last")).alias("example")),
+    classes = stored(shared.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last", "ahead")).alias("example")),
                      "stretch-classes")
-    edges = (classes.groupBy("gram").agg(F.min("times").alias("least"), F.count(F.lit(1)).alias("n")).where("least = 1")
-             .select("gram", F.ceil(F.col("n") / GROUP_STRETCHES).alias("parts")))
+    edges = classes.groupBy("gram").agg(F.min("times").alias("least")).where("least = 1").select("gram")
     opened = (classes.join(edges, "gram").groupBy("example.doc")
-              .agg(F.collect_list(F.struct("example.first", "example.last", "times", "gram", "parts")).alias("open")))
+              .agg(F.collect_list(F.struct("example.first", "example.last", "example.ahead", "times")).alias("open")))
     # The id goes along unused, so that this join and the last one share one shuffle of the texts.
     around = (keyed.join(opened, "doc").select("doc", "text", "open", "doc_id")
-              .mapInArrow(_surroundings, "doc long, first int, times long, gram long, parts long, data binary"))
-    group = F.xxhash64("gram", F.pmod(F.xxhash64("doc", "first"), "parts"))
-    windows = (around.withColumn("group", group).repartition("group").sortWithinPartitions("group")
-               .mapInArrow(_windows, "name long, doc long, first long, last long, times long"))
+              .mapInArrow(_surroundings, "doc long, first int, times long, core int, data binary"))
+    halves = stored(around.select("doc", "first", "times", F.xxhash64(F.substring("data", F.col("core") + 1, F.lit(GRAM + REACH))).alias("core"), "data"), "half-stretches")
+    cores = stored(halves.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core", F.ceil(F.col("n") / GROUP_STRETCHES).alias("parts")),
+                   "shared-cores")
+    group = F.xxhash64("core", F.pmod(F.xxhash64("doc", "first"), "parts"))
+    windows = stored(halves.join(cores, "core").select("doc", "first", "times", "parts", "data", group.alias("group")).repartition("group")
+                     .sortWithinPartitions("group").mapInArrow(_windows, "name long, doc long, first long, last long, times long"), "repeated-windows")
     single = windows.where("name is null").select("doc", "first", "last")
-    if edges.where("parts > 1").limit(1).count():
+    if cores.where("parts > 1").limit(1).count():
         named = windows.where("name is not null")
         place = F.xxhash64("doc", "first")
         again = (named.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("times").alias("times"))

@@ -36,6 +36,19 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(spark, rank_file):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_embeddings_with_odd_components_take_no_part(spark, fresh_dir):
+    noise = np.random.default_rng(3)
+    rows = [(i, noise.standard_normal(6).tolist()) for i in range(300)]
+    rows += [(300, None), (320, [1.0, None]), (340, [float("nan")]), (360, [float("inf"), 1.0]), (380, [9.0] * 6)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{fresh_dir}/embeddings.parquet")
+    usable = {i: np.floor(64 * np.array(v, np.float32).astype(float)).astype(int) for i, v in rows if i < 300 or i == 380}
+    want = []
+    for i in (i for i in usable if i % 20 == 0):
+        scores = sorted((-int(v @ usable[i]), j) for j, v in usable.items() if j != i)[:20]
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores, 1)]
+    assert sorted(map(tuple, nearest.nearest_embeddings(spark, fresh_dir).collect())) == sorted(want)
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 5, "b": 3, "c": 2}])
 def test_every_prefix_of_the_mix_is_within_one_block(spark, weights):
     rows = [(i, "a" if i % 3 else "b" if i % 2 else "c", 1) for i in range(12_000)] + [(None, None, 1), (5, "a", 1)]

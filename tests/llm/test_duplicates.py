@@ -138,3 +138,15 @@ def test_copies_beyond_one_range_are_one_group(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "the same text").otherwise(F.col("id").cast("string")).alias("text"))
     got = exact_duplicates(docs).where("group_size > 1").agg(F.count(F.lit(1)), F.max("group_size"), F.sum(F.col("kept").cast("int"))).first()
     assert tuple(got) == (1000, 1000, 1)
+
+
+def test_one_string_in_many_surroundings_makes_no_work(spark, monkeypatch):
+    """A phrase shorter than a passage may occur everywhere: nothing around it is compared window by window."""
+    made, keep = {}, repeats.stored
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", 10)
+    monkeypatch.setattr(repeats, "stored", lambda df, purpose: made.setdefault(purpose, keep(df, purpose)))
+    rng = random.Random(6)
+    noise = lambda: "".join(rng.choice("abcdefghij ") for _ in range(260))
+    docs = spark.createDataFrame([(i, f"{noise()}the same forty bytes stand in every text{noise()}") for i in range(300)], "doc_id long, text string")
+    assert repeats.remove_repeats(docs).where("size(spans) > 0").count() == 0
+    assert made["half-stretches"].count() > 0 and made["repeated-windows"].count() == 0
