@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.llm.boosting import Tree, binned, cut_points, fit_tree
 from tarmac.llm.tables import column, read_table, ship
 
-#: Elements whose content is no text of the page.
-SILENT = "script style noscript template svg math iframe object canvas head select textarea button title"
+#: Elements whose content is no text of the page, up to their end tag. Without one, code runs to the end of the page, the rest is empty.
+CODE, SILENT = "script|style", "noscript|template|svg|math|iframe|object|canvas|textarea|title"
+#: Controls, whose text is none of the page's. They hold no blocks, so the next one ends them if their end tag is missing.
+CONTROLS, OPTIONS = frozenset(["button", "select"]), frozenset(["option", "optgroup"])
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("nav footer aside form dialog menu".split())
@@ -33,10 +35,11 @@ FURNITURE_NAMES = re.compile(
 LAYOUT_NAMES = frozenset("has have no not with without hide show layout content".split())
 #: What an article is called when it is a reader's comment.
 COMMENT_NAMES = re.compile(r"(?:comment|reply)(?:[_-](?:body|item|\d+))?", re.I)
-#: (end mark, name, attributes) of a tag; comments, declarations and silent elements match without a name.
+_REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: ``end``, ``name`` and ``rest`` (attributes) of a tag; comments, declarations and silent elements match without a name.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|$)|<({SILENT.replace(' ', '|')})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/>]){_REST}(?<=/)>|<({CODE})(?=[\s/>]){_REST}>.*?(?:</\1\s*>|$)"
+    rf"|<({SILENT})(?=[\s/>]){_REST}>(?:.*?</\2\s*>)?|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>{_REST})>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Labelled blocks: words, link density, the same of the block before and after, inside an article, inside furniture; is it main text?
@@ -55,6 +58,12 @@ LABELLED_BLOCKS = [
     (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 40, .00, 0, 0, 0), (12, .90, 3, 1.0, 4, 1.0, 0, 0, 0),
     (4, .00, 2, 1.0, 3, 1.0, 0, 0, 0), (6, .50, 5, .80, 0, .00, 0, 0, 0), (3, 1.0, 60, .00, 2, 1.0, 0, 0, 0),
     (20, .70, 8, .90, 10, .60, 0, 0, 0), (5, .00, 3, .00, 4, 1.0, 0, 0, 0), (30, .00, 0, .00, 0, .00, 0, 0, 1),
+    (80, .00, 70, .00, 4, 1.0, 0, 0, 1), (60, .00, 0, .00, 5, 1.0, 0, 0, 1), (45, .05, 3, 1.0, 2, 1.0, 0, 0, 1),
+    (25, .00, 40, .00, 1, 1.0, 0, 0, 1), (30, .00, 1, 1.0, 1, 1.0, 0, 0, 1), (18, .00, 30, .00, 3, 1.0, 0, 0, 1),
+    (150, .02, 2, 1.0, 6, 1.0, 0, 0, 1), (20, .10, 60, .00, 5, 1.0, 0, 0, 1), (3, .00, 2, 1.0, 1, 1.0, 0, 0, 0),
+    (5, 1.0, 60, .00, 1, 1.0, 0, 0, 0), (6, 1.0, 80, .00, 0, .00, 0, 0, 0), (4, 1.0, 99, .00, 70, .00, 0, 0, 0),
+    (60, .00, 50, .00, 5, 1.0, 1, 0, 1), (5, 1.0, 60, .00, 0, .00, 1, 0, 1), (40, .00, 4, 1.0, 3, 1.0, 1, 0, 1),
+    (7, .00, 50, .00, 4, 1.0, 1, 0, 1), (90, .00, 60, .00, 3, 1.0, 0, 1, 0), (50, .00, 2, 1.0, 2, 1.0, 1, 1, 0),
 ]
 
 
@@ -99,6 +108,17 @@ def page_article(elements: list[tuple[str, int, bool]], words: list[tuple[int, f
     return max(range(len(own)), key=own.__getitem__)
 
 
+def without_page_forms(elements: list[tuple[str, int, bool]], words: list[tuple[int, float]]) -> list[tuple[str, int, bool]]:
+    """The elements, where a form around most of the page's words is a plain one."""
+    inside = [0.0] * len(elements)
+    for place, n in words:
+        inside[place] += n
+    for i in range(len(elements) - 1, 0, -1):
+        inside[elements[i][1]] += inside[i]
+    return [("div", around, False) if tag == "form" and 2 * n > inside[0] else (tag, around, named)
+            for (tag, around, named), n in zip(elements, inside, strict=True)]
+
+
 def element_flags(elements: list[tuple[str, int, bool]], article_at: int) -> list[tuple[bool, bool]]:
     """(inside an article, inside furniture) of each element; what holds the page's article is no furniture by name."""
     holders = set()
@@ -120,7 +140,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """(text, words, link density, inside an article, inside furniture) of each block in page order."""
     elements: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, place of the element around it, named as furniture
     open_tags: list[int] = []  # places in elements
-    blocks, parts, linked, links = [], [], 0, 0
+    blocks, parts, linked, links, control = [], [], 0, 0, False
 
     def end_block() -> None:
         nonlocal linked
@@ -133,24 +153,28 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
 
     at = 0
     for mark in MARKUP.finditer(page):
-        if mark.start() > at:
+        if mark.start() > at and not control:
             text = html.unescape(page[at:mark.start()])
             parts.append(text)
             linked += len(text.split()) if links else 0
         at = mark.end()
-        if mark[3] is None:
+        if mark["name"] is None:
             continue
-        name = mark[3].lower()
+        name = mark["name"].lower()
         if name == "br":
             parts.append(" ")
         elif name == "a":
-            links = max(0, links + (-1 if mark[2] else 1))
-        if name in INLINE:
+            links = max(0, links + (-1 if mark["end"] else 1))
+        if name in CONTROLS:
+            parts.append(" ")
+            control = not mark["end"]
+        if name in INLINE or name in CONTROLS or control and name in OPTIONS:
             continue
+        control = False
         end_block()
         if name in VOID:
             continue
-        if mark[2]:
+        if mark["end"]:
             for i in range(len(open_tags) - 1, -1, -1):
                 if elements[open_tags[i]][0] == name:
                     del open_tags[i:]
@@ -159,14 +183,16 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         links = 0
         if name == "p" and open_tags and elements[open_tags[-1]][0] == "p":
             open_tags.pop()
-        names = " ".join("".join(x) for x in NAMES.findall(mark[4])) if "=" in mark[4] else ""
+        names = " ".join("".join(x) for x in NAMES.findall(mark["rest"])) if "=" in mark["rest"] else ""
         elements.append((name, open_tags[-1] if open_tags else 0, name not in ("html", "body") and named_furniture(name, names)))
         open_tags.append(len(elements) - 1)
-    if at < len(page):
+    if at < len(page) and not control:
         parts.append(html.unescape(page[at:]))
     end_block()
-    inside = element_flags(elements, page_article(elements, [(place, words * (1 - density)) for _, words, density, place in blocks]))
-    return [(text, words, density, *inside[place]) for text, words, density, place in blocks]
+    words = [(place, n * (1 - density)) for _, n, density, place in blocks]
+    elements = without_page_forms(elements, words)
+    inside = element_flags(elements, page_article(elements, words))
+    return [(text, n, density, *inside[place]) for text, n, density, place in blocks]
 
 
 def main_text(page: str | None, model: tuple[list[np.ndarray], Tree]) -> str:

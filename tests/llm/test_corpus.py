@@ -150,6 +150,22 @@ def test_names_of_the_layout_do_not_hide_an_article(before, after):
     assert text == "A day at the gate\n\nThe first flight left on time and the second one waited for its crew until noon.\n\nNobody minded."
 
 
+PARAGRAPH = " ".join(["Plain words of a long paragraph that tells a story in many sentences."] * 4)
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><p>{PARAGRAPH}</p><p><a href=x>See the full report</a></p></body>",
+    f"<body><div><p>{PARAGRAPH}</p></div><nav><a href=x>Home</a></nav></body>",
+    f"<html><head><title>Name</title><meta charset=utf-8><body><article><p>{PARAGRAPH}</p></article></body>",
+    f"<body><svg class=mark /><article><p>{PARAGRAPH}</p></article>",
+    f"<body><button>Menu<div><p>{PARAGRAPH}</p></div>",
+    f"<body><form id=page><div><p>{PARAGRAPH}</p></div><select><option>One<option>Two</select></form>",
+    f"<body><form class=search><input> Find</form><article><p>{PARAGRAPH}</p></article><object data=x>",
+])
+def test_loose_markup_loses_no_article(page):
+    assert main_text(page, train_blocks()) == PARAGRAPH
+
+
 def test_classifiers_on_held_out_texts(spark):
     """The insults and the junk are made up for this test."""
     rng = random.Random(2)
