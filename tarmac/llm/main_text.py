@@ -64,6 +64,8 @@ LABELLED_BLOCKS = [
     (5, 1.0, 60, .00, 1, 1.0, 0, 0, 0), (6, 1.0, 80, .00, 0, .00, 0, 0, 0), (4, 1.0, 99, .00, 70, .00, 0, 0, 0),
     (60, .00, 50, .00, 5, 1.0, 1, 0, 1), (5, 1.0, 60, .00, 0, .00, 1, 0, 1), (40, .00, 4, 1.0, 3, 1.0, 1, 0, 1),
     (7, .00, 50, .00, 4, 1.0, 1, 0, 1), (90, .00, 60, .00, 3, 1.0, 0, 1, 0), (50, .00, 2, 1.0, 2, 1.0, 1, 1, 0),
+    (3, .00, 1, 1.0, 8, .15, 1, 0, 1), (4, .00, 2, 1.0, 60, .00, 1, 0, 1), (3, .00, 3, 1.0, 4, 1.0, 1, 0, 1),
+    (1, .00, 2, 1.0, 2, 1.0, 1, 0, 1), (2, 1.0, 1, 1.0, 3, 1.0, 1, 0, 1), (8, .60, 5, 1.0, 0, .00, 1, 0, 1),
 ]
 
 
