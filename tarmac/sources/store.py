@@ -152,7 +152,7 @@ def register_lake(
     names = {f: f"`{database}`.`{f}`" if database else f"`{f}`" for f in folders if f not in exclude}
     for name in names.values():
         if spark.catalog.tableExists(name) and not _registered_here(spark, name):
-            raise ValueError(f"table {name} exists and was not made by an earlier registration")
+            raise ValueError(f"table {name} exists and is not a registration of a lake")
     for folder, name in names.items():
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{root}/{folder}' TBLPROPERTIES ('{OWNER}' = '{root}')")
