@@ -8,7 +8,7 @@ import os
 import pytest
 from oracle import differences
 
-from tarmac.plans import audits, cleanse, flat, operations, reports, restore, warehouse
+from tarmac.plans import audits, cleanse, fixed_width, flat, operations, recover, reports, restore, warehouse
 
 CASES = {
     "cleansed_aankomst": (cleanse.cleansed_aankomst, cleanse.CLEANSED_AANKOMST_SQL),
@@ -55,6 +55,10 @@ CASES = {
     "load_factor_per_airline": (reports.load_factor_per_airline, reports.LOAD_FACTOR_PER_AIRLINE_SQL),
     "peak_aircraft_per_gate": (operations.peak_aircraft_per_gate, operations.PEAK_AIRCRAFT_PER_GATE_SQL),
     "weather_delay_correlation": (operations.weather_delay_correlation, operations.WEATHER_DELAY_CORRELATION_SQL),
+    "runway_peak_hour": (operations.runway_peak_hour, operations.RUNWAY_PEAK_HOUR_SQL),
+    "aircraft_in_two_places": (operations.aircraft_in_two_places, operations.AIRCRAFT_IN_TWO_PLACES_SQL),
+    "job_recover_icao_flights": (recover.job_recover_icao_flights, recover.RECOVER_ICAO_FLIGHTS_SQL),
+    "job_export_fixed_width": (fixed_width.job_export_fixed_width, fixed_width.EXPORT_FIXED_WIDTH_SQL),
     "job_flat_flights": (flat.job_flat_flights, flat.FLAT_FLIGHTS_SQL),
     "job_restore_archived": (restore.job_restore_archived, restore.RESTORE_ARCHIVED_SQL),
     "raw_null_cells": (audits.raw_null_cells, audits.RAW_NULL_CELLS_SQL),
