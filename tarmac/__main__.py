@@ -1,6 +1,7 @@
 """Command line: run the pipeline, one stage of it, or the dashboard.
 
     python -m tarmac full-run --exports DIR --root DIR --lake DIR [--database NAME]
+    python -m tarmac resume --root DIR --lake DIR [--exports DIR] [--database NAME]
     python -m tarmac ingest --exports DIR --root DIR
     python -m tarmac cleanse --root DIR
     python -m tarmac warehouse --root DIR
@@ -23,7 +24,7 @@ from tarmac.plans import jobs
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen stage, printing its summary."""
     parser = argparse.ArgumentParser(prog="tarmac", description=__doc__.split("\n\n")[0])
-    parser.add_argument("stage", choices=["full-run", "ingest", "cleanse", "warehouse", "publish", "dashboard"])
+    parser.add_argument("stage", choices=["full-run", "resume", "ingest", "cleanse", "warehouse", "publish", "dashboard"])
     parser.add_argument("--exports", help="folder of the eleven export files")
     parser.add_argument("--root", help="folder of the raw, cleansed, archived and warehouse layers")
     parser.add_argument("--lake", help="folder of the published lake")
@@ -40,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.stage == "full-run":
         need("exports", "root", "lake")
         result = jobs.full_run(spark, args.exports, args.root, args.lake, args.format, args.database)
+    elif args.stage == "resume":
+        need("root", "lake")
+        result = jobs.resume_run(spark, args.root, args.lake, args.exports, args.format, args.database)
     elif args.stage == "ingest":
         need("exports", "root")
         result = jobs.ingest(spark, args.exports, args.root, args.format)
