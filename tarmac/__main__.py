@@ -2,6 +2,7 @@
 
     python -m tarmac full-run --exports DIR --root DIR --lake DIR [--database NAME]
     python -m tarmac resume --root DIR --lake DIR [--exports DIR] [--database NAME]
+    python -m tarmac add-delivery --exports DIR --root DIR --lake DIR [--database NAME]
     python -m tarmac ingest --exports DIR --root DIR
     python -m tarmac cleanse --root DIR
     python -m tarmac warehouse --root DIR
@@ -18,14 +19,14 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans import jobs
+from tarmac.plans import deliveries, jobs
 
 
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen stage, printing its summary."""
     parser = argparse.ArgumentParser(prog="tarmac", description=__doc__.split("\n\n")[0])
-    parser.add_argument("stage", choices=["full-run", "resume", "ingest", "cleanse", "warehouse", "publish", "dashboard"])
-    parser.add_argument("--exports", help="folder of the eleven export files")
+    parser.add_argument("stage", choices=["full-run", "resume", "add-delivery", "ingest", "cleanse", "warehouse", "publish", "dashboard"])
+    parser.add_argument("--exports", help="folder of the export files")
     parser.add_argument("--root", help="folder of the raw, cleansed, archived and warehouse layers")
     parser.add_argument("--lake", help="folder of the published lake")
     parser.add_argument("--database", help="catalog database for the lake tables")
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.stage == "resume":
         need("root", "lake")
         result = jobs.resume_run(spark, args.root, args.lake, args.exports, args.format, args.database)
+    elif args.stage == "add-delivery":
+        need("exports", "root", "lake")
+        delivery = deliveries.read_delivery(spark, args.exports, args.root, args.format)
+        result = deliveries.add_delivery(spark, delivery, args.root, args.lake, args.database)
     elif args.stage == "ingest":
         need("exports", "root")
         result = jobs.ingest(spark, args.exports, args.root, args.format)

@@ -91,39 +91,56 @@ class TableStore:
         return run_concurrently([lambda t=t: self.rows(*t) for t in tables])
 
 
-def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root: str) -> dict[str, str]:
-    """Replace the Parquet folders ``<lake_root>/<folder>`` by these tables, all of them or none.
-
-    Everything is first written aside, so a write that fails leaves the previous export as it
-    was. Then the folders change places by renaming; if that fails, those already moved go back.
-    The replaced folders stay under ``<lake_root>/_replaced-...`` until someone deletes them.
-    Readers that open folders during the renames may meet old and new ones side by side. On
-    stores without an atomic rename (most object stores) that moment lasts as long as a copy.
-    Returns the folder paths by folder name.
-    """
-    root, turn = lake_root.rstrip("/"), uuid.uuid4().hex[:12]
-    aside, replaced = f"{root}/_new-{turn}", f"{root}/_replaced-{turn}"
-    run_concurrently([lambda f=f: tables[f].write.parquet(f"{aside}/{f}") for f in tables])
+def _files_of(spark: SparkSession, root: str) -> tuple:
+    """Hadoop's path type and the file system of ``root``."""
     path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    moved: list[tuple[str, str]] = []
+    return path, path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
 
-    def move(source: str, target: str) -> None:
-        if not files.rename(path(source), path(target)):
-            raise OSError(f"could not rename {source} to {target}")
-        moved.append((source, target))
+def exchange(spark: SparkSession, root: str, aside: str, folders: Iterable[str], added: Iterable[str] = ()) -> None:
+    """Put the Parquet folders written under ``aside`` in their places under ``root``, all of them or none.
 
+    Each of ``folders`` takes the place of the folder of its name; the files of each of ``added``
+    join those already there. Everything goes by renaming; if that fails, what has moved goes
+    back. The replaced folders stay under ``<root>/_replaced-...`` until someone deletes them.
+    """
+    path, files = _files_of(spark, root)
+    replaced = f"{root}/_replaced-{uuid.uuid4().hex[:12]}"
+    moves = []
+    for folder in folders:
+        if files.exists(path(f"{root}/{folder}")):
+            moves.append((f"{root}/{folder}", f"{replaced}/{folder}"))
+        moves.append((f"{aside}/{folder}", f"{root}/{folder}"))
+    for folder in added:
+        names = [f.getPath().getName() for f in files.listStatus(path(f"{aside}/{folder}"))]
+        moves += [(f"{aside}/{folder}/{n}", f"{root}/{folder}/{n}") for n in names if n.startswith("part-")]
+    moved: list[tuple[str, str]] = []
     try:
-        for folder in tables:
-            if files.exists(path(f"{root}/{folder}")):
-                files.mkdirs(path(replaced))
-                move(f"{root}/{folder}", f"{replaced}/{folder}")
-            move(f"{aside}/{folder}", f"{root}/{folder}")
+        for source, target in moves:
+            files.mkdirs(path(target).getParent())
+            if not files.rename(path(source), path(target)):
+                raise OSError(f"could not rename {source} to {target}")
+            moved.append((source, target))
     except Exception:
         for source, target in reversed(moved):
             files.rename(path(target), path(source))
         raise
     files.delete(path(aside), True)
+
+
+def publish_lake(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root: str) -> dict[str, str]:
+    """Replace the Parquet folders ``<lake_root>/<folder>`` by these tables, all of them or none.
+
+    Everything is first written aside, so a write that fails leaves the previous export as it
+    was. Then the folders change places, see ``exchange``.
+    Readers that open folders during the renames may meet old and new ones side by side. On
+    stores without an atomic rename (most object stores) that moment lasts as long as a copy.
+    Returns the folder paths by folder name.
+    """
+    root = lake_root.rstrip("/")
+    aside = f"{root}/_new-{uuid.uuid4().hex[:12]}"
+    run_concurrently([lambda f=f: tables[f].write.parquet(f"{aside}/{f}") for f in tables])
+    exchange(spark, root, aside, tables)
     return {folder: f"{root}/{folder}" for folder in tables}
 
 
