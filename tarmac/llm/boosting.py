@@ -183,21 +183,20 @@ class BoostedTrees:
         return np.interp(raw, *self.steps)
 
 
-def fit_boosted(features: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 3, rate: float = 0.2,
-                bins: int = 64) -> BoostedTrees:
-    """Boosted trees on four fifths of the rows, calibrated on the last fifth."""
-    held = np.arange(len(labels)) % 5 == 4
-    cuts = cut_points(features[~held], bins)
-    rows, y = binned(features[~held], cuts), labels[~held]
-    mean = min(max(y.mean(), 1e-3), 1 - 1e-3)
+def fit_boosted(features: np.ndarray, labels: np.ndarray, calibration: tuple[np.ndarray, np.ndarray], trees: int = 80,
+                depth: int = 3, rate: float = 0.2, bins: int = 64) -> BoostedTrees:
+    """Boosted trees, calibrated on the features and labels of rows that nothing else was learned from."""
+    cuts = cut_points(features, bins)
+    rows = binned(features, cuts)
+    mean = min(max(labels.mean(), 1e-3), 1 - 1e-3)
     model = BoostedTrees(cuts, float(np.log(mean / (1 - mean))), [], rate)
-    total = np.full(len(y), model.base)
+    total = np.full(len(labels), model.base)
     for _ in range(trees):
         p = sigmoid(total)
-        model.trees.append(fit_tree(rows, p - y, p * (1 - p), depth))
+        model.trees.append(fit_tree(rows, p - labels, p * (1 - p), depth))
         total += rate * model.trees[-1].predict(rows)
-    if len(np.unique(labels[held])) == 2:
-        model.steps = isotonic(model.log_odds(features[held]), labels[held])
+    if len(np.unique(calibration[1])) == 2:
+        model.steps = isotonic(model.log_odds(calibration[0]), calibration[1])
     return model
 
 

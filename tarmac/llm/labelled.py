@@ -23,12 +23,16 @@ def held_out(id_column: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(text, label) of at most ``rows`` labelled documents outside the held-out fifth, chosen by a hash of the id."""
+    """(doc_id, text, label) of at most ``rows`` labelled documents outside the held-out fifth, chosen by a hash of the id.
+
+    Of documents that share an id, the one with the first text in sort order is taken.
+    """
     chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min(F.struct("text")).alias("first")).select("doc_id", "first.text", "label")
 
 
 def feature_table(texts: DataFrame, features: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

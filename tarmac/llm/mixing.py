@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import column, free_name, read_table
@@ -68,6 +69,23 @@ def cycle_schedule(shares: DataFrame) -> DataFrame:
                          F.expr("shares[pick].slots").alias("slots"), "cycle")
 
 
+def file_position(docs: DataFrame) -> Column:
+    """A hash of a row's place in the Parquet files that ``docs`` reads; null for rows that come from elsewhere."""
+    try:
+        at = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(None).cast("long")
+    if "row_index" not in docs.select(at).schema[0].dataType.names:
+        return F.lit(None).cast("long")
+    return F.xxhash64(at["file_path"], at["row_index"])
+
+
+def dealt_part(docs: DataFrame, id_col: str, parts: int) -> Column:
+    """Which of ``parts`` a row belongs to: by its id, or by its place in the files if it has none."""
+    own_id = column(docs, id_col)
+    return F.pmod(F.xxhash64(own_id, F.lit(17), F.when(own_id.isNull(), file_position(docs))), F.lit(parts))
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source",
                 slot_col: str = "slot", place_col: str = "place") -> DataFrame:
     """``docs`` with its place in the mix: sort by ``slot_col``, then ``place_col`` (the row in its block).
@@ -76,27 +94,28 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     share. Without it a source weighs the square root of its size. Every row has a place, once;
     when a source has run out its slots are skipped, and the others keep their weights among
     each other. Rows without a source are a source of their own. Rows go by id within a source,
-    dealt out by a hash first. Existing columns named as the new ones are replaced.
+    dealt out by a hash first; rows without an id are dealt out by their position in the files
+    that they come from. Existing columns named as the new ones are replaced.
     """
     kept = [column(docs, c) for c in docs.columns if c.lower() not in (slot_col.lower(), place_col.lower())]
-    docs = docs.select(*kept)
-    own, part, at = (free_name(docs, n) for n in ("mix_source", "mix_part", "mix_at"))
+    own, part, at, start, slots, cycle, block, turn, slot = (free_name(docs, f"mix_{n}") for n in (
+        "source", "part", "at", "start", "slots", "cycle", "block", "turn", "slot"))
     parts = docs.count() // STRETCH_ROWS + 1
-    keyed = (docs.withColumn(own, F.coalesce(F.concat(F.lit("="), column(docs, source_col).cast("string")), F.lit("")))
-             .withColumn(part, F.pmod(F.xxhash64(column(docs, id_col), F.lit(17)), F.lit(parts))))
+    keyed = docs.select(*kept, F.coalesce(F.concat(F.lit("="), column(docs, source_col).cast("string")), F.lit("")).alias(own),
+                        dealt_part(docs, id_col, parts).alias(part))
     stretches = keyed.groupBy(F.col(own).alias("source"), F.col(part).alias("part")).agg(F.count(F.lit(1)).alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = stretches.select(F.col("source").alias(own), F.col("part").alias(part), F.coalesce(before, F.lit(0)).alias("mix_start_"))
+    starts = stretches.select(F.col("source").alias(own), F.col("part").alias(part), F.coalesce(before, F.lit(0)).alias(start))
     schedule = cycle_schedule(source_shares(stretches.groupBy("source").agg(F.sum("rows").alias("rows")), weights))
-    shares = schedule.groupBy(F.col("source").alias(own)).agg(F.first("slots").alias("mix_slots_"), F.first("cycle").alias("mix_cycle_"))
+    shares = schedule.groupBy(F.col("source").alias(own)).agg(F.first("slots").alias(slots), F.first("cycle").alias(cycle))
     order = F.row_number().over(Window.partitionBy(own, part).orderBy(column(keyed, id_col))) - 1
     numbered = (keyed.withColumn(at, order).join(starts.join(shares, own), [own, part])
-                .withColumn(at, F.col(at) + F.col("mix_start_"))
-                .withColumn("mix_block_", F.floor(F.col(at) / BLOCK_ROWS)))
-    turns = schedule.select(F.col("source").alias(own), F.col("turn").alias("mix_turn_"), F.col("slot").alias("mix_slot_"))
-    placed = numbered.withColumn("mix_turn_", F.col("mix_block_") % F.col("mix_slots_")).join(turns, [own, "mix_turn_"])
-    return placed.select(*[column(placed, c) for c in docs.columns],
-                         (F.floor(F.col("mix_block_") / F.col("mix_slots_")) * F.col("mix_cycle_") + F.col("mix_slot_")).alias(slot_col),
+                .withColumn(at, F.col(at) + F.col(start))
+                .withColumn(block, F.floor(F.col(at) / BLOCK_ROWS)))
+    turns = schedule.select(F.col("source").alias(own), F.col("turn").alias(turn), F.col("slot").alias(slot))
+    placed = numbered.withColumn(turn, F.col(block) % F.col(slots)).join(turns, [own, turn])
+    return placed.select(*[column(placed, c) for c in docs.columns if c.lower() not in (slot_col.lower(), place_col.lower())],
+                         (F.floor(F.col(block) / F.col(slots)) * F.col(cycle) + F.col(slot)).alias(slot_col),
                          (F.col(at) % BLOCK_ROWS).cast("int").alias(place_col))
 
 

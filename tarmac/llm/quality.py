@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import words
 from tarmac.llm.boosting import AdditiveModel, fit_additive
 from tarmac.llm.labelled import TRAINING_ROWS, add_score, feature_table, held_out, training_texts
-from tarmac.llm.tables import column, read_table, ship
+from tarmac.llm.tables import column, free_name, read_table, ship
 
 THRESHOLD = 0.3
 
@@ -82,7 +82,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
     """The documents that score at least the threshold."""
-    scored = add_quality(docs, model, text_col, score_col := "quality_score_of_row")
+    scored = add_quality(docs, model, text_col, score_col := free_name(docs, "quality_score"))
     return scored.where(column(scored, score_col) >= THRESHOLD).drop(score_col)
 
 

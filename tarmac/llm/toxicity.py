@@ -29,6 +29,7 @@ LEXICON_ROWS = 20_000
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine euch ihr tu te toi ton ta vous votre tú ti tus usted ustedes vosotros".split()
 NEAR_WORDS = 5
+CALIBRATION_FOLDS = 5
 
 
 def stems(found: words.Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -105,11 +106,16 @@ def toxicity_features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, BoostedTrees]:
-    """The lexicon and the trees, learned from ``labels.toxic``. Without any label every text scores 0.5."""
+    """The lexicon and the trees, learned from ``labels.toxic``. Without any label every text scores 0.5.
+
+    A fifth of the training documents, by a hash of the id, only calibrates the scores.
+    """
     texts = cut_lineage(training_texts(docs, labels, "toxic", rows))
-    lexicon = learn_lexicon(texts)
-    features, marks = feature_table(texts, lambda column: toxicity_features(column, lexicon))
-    return lexicon, fit_boosted(features, marks) if len(marks) else BoostedTrees([np.zeros(0)] * 9, 0.0, [], 0.0)
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_FOLDS)) == 0
+    lexicon = learn_lexicon(texts.where(~calibrates))
+    (features, marks), calibration = (
+        feature_table(texts.where(part), lambda column: toxicity_features(column, lexicon)) for part in (~calibrates, calibrates))
+    return lexicon, fit_boosted(features, marks, calibration) if len(marks) else BoostedTrees([np.zeros(0)] * 9, 0.0, [], 0.0)
 
 
 def add_toxicity(docs: DataFrame, lexicon: np.ndarray, model: BoostedTrees, text_col: str = "text",

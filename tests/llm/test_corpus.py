@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import byte_bpe, mixing, nearest, quality, toxicity, web_archive
+from tarmac.llm.labelled import training_texts
 from tarmac.llm.main_text import extract_main_text, main_text, train_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,6 +71,22 @@ def test_every_prefix_of_the_mix_is_within_one_block(spark, weights):
             assert abs(had - (s + 1) * slots[name] / mixing.CYCLE_SLOTS) < 1
 
 
+def test_rows_without_an_id_are_spread_and_names_may_clash(spark, fresh_dir):
+    names = [f"mix_{n}" for n in ("source", "part", "at", "start", "slots", "cycle", "block", "turn", "slot")]
+    rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.lit("a").alias("source"),
+                                      *[F.col("id").alias(n) for n in names])
+    rows.repartition(4).write.parquet(f"{fresh_dir}/docs")
+    docs = spark.read.parquet(f"{fresh_dir}/docs")
+    sizes = [r["count"] for r in docs.groupBy(mixing.dealt_part(docs, "doc_id", 40)).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 700
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "slot", "place"]
+    assert mixed.select("slot", "place").distinct().count() == 20_000
+    assert mixed.where(" or ".join(f"{n} <> mix_at" for n in names)).count() == 0
+    assert mixed.select("mix_at").distinct().count() == 20_000
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
 def test_token_table_keeps_the_mixed_order(spark, fresh_dir):
     rows = [(i, "abac"[i % 4] if i < 8000 else "a", "word " * (i % 50)) for i in range(12_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -193,3 +210,17 @@ def test_classifiers_on_held_out_texts(spark):
     none = labels.limit(0)
     assert {r.quality_score for r in quality.add_quality(docs, quality.train_quality(docs, none)).collect()} == {0.5}
     assert toxicity.add_toxicity(docs.limit(0), *toxicity.train_toxicity(docs, none)).count() == 0
+
+
+def test_training_texts_stay_within_their_limit(spark):
+    docs = spark.createDataFrame([(1, f"copy {i}") for i in range(500)] + [(i, None) for i in range(2, 60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)] * 2, "doc_id long, toxic int")
+    assert training_texts(docs, labels, "toxic", 10).count() <= 10
+    every = {r.doc_id: r.text for r in training_texts(docs, labels, "toxic").collect()}
+    assert len(every) == training_texts(docs, labels, "toxic").count() > 30 and every.get(1, "copy 0") == "copy 0"
+
+
+def test_a_filter_by_quality_keeps_all_columns(spark):
+    docs = spark.createDataFrame([(1, "some text", 7.0)], "doc_id long, text string, quality_score double")
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.drop_low_quality(docs, quality.train_quality(docs, none)).collect() == docs.collect()
