@@ -2,8 +2,9 @@
 
 Each task writes its pages as compressed records of one archive file. The captures, sorted by
 URL key (host parts reversed, then port, path and query), go into compressed index blocks; a
-sparse directory holds each block's first key. A lookup searches the directory, then the
-block, and reads just the record's byte range.
+sparse directory holds each block's first and last key. A lookup searches the directory, then the
+block, and reads just the record's byte range. A task that looks many URLs up keeps only the
+directory entries of the blocks that may hold them, however large the archive is.
 
 Files lie under one folder of the shared storage. A retried task writes files of its own, and
 the index names only those of the attempt that counted.
@@ -17,7 +18,7 @@ import json
 import sys
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -115,7 +116,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
 
 def write_index(captures: DataFrame, folder: str) -> None:
-    """Sorted, compressed index blocks and the directory of their first keys."""
+    """Sorted, compressed index blocks and the directory of their first and last keys."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = file_system(folder)
@@ -125,7 +126,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
             nonlocal at
             data = zlib.compress("\n".join(map(json.dumps, lines)).encode())
             out.write(data)
-            entry = {"first_key": lines[0][0], "file": name, "start": at, "length": len(data)}
+            entry = {"first_key": lines[0][0], "last_key": lines[-1][0], "file": name, "start": at, "length": len(data)}
             at += len(data)
             lines.clear()
             return pa.RecordBatch.from_pylist([entry])
@@ -144,21 +145,33 @@ def write_index(captures: DataFrame, folder: str) -> None:
 
     ordered = (captures.select("url_key", F.col("page_id").cast("string").alias("page_id"), "file", "start", "length")
                .repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id"))
-    (ordered.mapInArrow(write, "first_key string, file string, start long, length long")
+    (ordered.mapInArrow(write, "first_key string, last_key string, file string, start long, length long")
      .write.mode("overwrite").parquet(f"{folder}/directory"))
 
 
 class CaptureIndex:
-    """Looks captures up by URL; keeps the directory and the last block in memory."""
+    """Looks captures up by URL; keeps the directory entries of the URLs named last and one block in memory."""
 
     def __init__(self, folder: str):
+        self.system, self.path = file_system(folder)
+        self.directory, self.wanted = None, []
+        self.blocks, self.first, self.last = [], [], []
+        self.at, self.lines, self.files = None, [], {}
+
+    def expect(self, keys: Iterable[str]) -> None:
+        """Read the directory entries of the blocks that may hold these URL keys, and no others."""
         import pyarrow.dataset
 
-        self.system, self.path = file_system(folder)
-        directory = pa.dataset.dataset(f"{self.path}/directory", filesystem=self.system, format="parquet").to_table()
-        rows = sorted(directory.to_pylist(), key=lambda r: (r["first_key"], r["file"], r["start"]))
-        self.blocks, self.keys = rows, [r["first_key"] for r in rows]
-        self.at, self.lines, self.files = -1, [], {}
+        if self.directory is None:
+            self.directory = pa.dataset.dataset(f"{self.path}/directory", filesystem=self.system, format="parquet")
+        self.wanted, self.blocks = sorted(set(keys)), []
+        if self.wanted:
+            near = (pa.dataset.field("first_key") <= self.wanted[-1]) & (pa.dataset.field("last_key") >= self.wanted[0])
+            for batch in self.directory.to_batches(filter=near):
+                self.blocks += [r for r in batch.to_pylist()
+                                if bisect_left(self.wanted, r["first_key"]) < bisect_right(self.wanted, r["last_key"])]
+        self.blocks.sort(key=lambda r: (r["first_key"], r["last_key"]))
+        self.first, self.last = [r["first_key"] for r in self.blocks], [r["last_key"] for r in self.blocks]
 
     def read(self, file: str, start: int, length: int) -> bytes:
         """A byte range of one file."""
@@ -168,18 +181,22 @@ class CaptureIndex:
             self.files[file] = self.system.open_input_file(f"{self.path}/{file}")
         return self.files[file].read_at(length, start)
 
-    def block(self, i: int) -> list[list]:
-        if i != self.at:
-            entry = self.blocks[i]
-            data = zlib.decompress(self.read(entry["file"], entry["start"], entry["length"]))
-            self.at, self.lines = i, [json.loads(line) for line in data.decode().split("\n")]
+    def block(self, entry: dict) -> list[list]:
+        """The captures of one index block."""
+        place = entry["file"], entry["start"]
+        if place != self.at:
+            data = zlib.decompress(self.read(*place, entry["length"]))
+            self.at, self.lines = place, [json.loads(line) for line in data.decode().split("\n")]
         return self.lines
 
     def find(self, url: str | None) -> Iterator[list]:
         """[url_key, page_id, file, start, length] of each capture of a URL."""
         key = url_key(url)
-        for i in range(max(0, bisect_left(self.keys, key) - 1), bisect_right(self.keys, key)):
-            lines = self.block(i)
+        at = bisect_left(self.wanted, key)
+        if self.wanted[at:at + 1] != [key]:
+            self.expect([key])
+        for entry in self.blocks[bisect_left(self.last, key):bisect_right(self.first, key)]:
+            lines = self.block(entry)
             for line in lines[bisect_left(lines, key, key=lambda x: x[0]):]:
                 if line[0] != key:
                     break
@@ -199,7 +216,9 @@ def read_archive(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder)
         for batch in batches:
-            found = [line[2:] for url in batch.column(0).to_pylist() for line in index.find(url)]
+            urls = sorted(batch.column(0).to_pylist(), key=url_key)
+            index.expect(map(url_key, urls))
+            found = [line[2:] for url in urls for line in index.find(url)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
                                              ["file", "start", "length"])
 

@@ -136,6 +136,22 @@ def test_archive_round_trip_and_lookup(spark, fresh_dir):
     assert list(index.find("http://a.example.org/other")) == []
 
 
+def test_archive_lookup_keeps_the_directory_of_wanted_urls_only(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 5)
+    often = "http://often.example.org/"
+    pages = [(i, f"http://h{i % 40}.example.org/{i}" if i % 3 else often, f"page {i}") for i in range(300)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    web_archive.write_archive(df, fresh_dir)
+    rows = web_archive.read_archive(spark, fresh_dir, df).collect()
+    assert Counter((int(r.page_id), r.url, r.payload.decode()) for r in rows) == Counter(pages)
+    index = web_archive.CaptureIndex(fresh_dir)
+    index.expect([web_archive.url_key(pages[1][1]), web_archive.url_key(pages[299][1])])
+    assert 1 <= len(index.blocks) <= 4
+    for url in (pages[1][1], often, pages[299][1], "http://zz.example.org/"):
+        assert sorted(int(line[1]) for line in index.find(url)) == [i for i, u, _ in pages if u == url]
+    assert web_archive.read_archive(spark, fresh_dir, df.limit(0)).count() == 0
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><header><a href=/>Home</a></header>
 <div class="cookie-notice">We use cookies.</div><nav><ul><li><a href="/a">A</a></li></ul></nav><article><h1>Title &amp; more</h1>
 <p>First <b>bold</b>
