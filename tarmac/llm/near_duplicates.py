@@ -8,22 +8,24 @@ of the registers drops the loose ones; whatever is left is compared on the full
 Documents with equal sets are one node from the start, so groups of copies cost nothing.
 Neither candidates nor links are ever listed as all pairs of a group: tasks compare the
 members of a block in memory and return a spanning forest of what they link. Blocks bound what
-one task holds; a group larger than a block is compared block against block.
+one task holds. In a group larger than a block, full sets are first merged block by block; only
+those that stay outside the group's largest merged part are compared with all its blocks.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
 from tarmac.llm.components import Forest, connected_components
-from tarmac.llm.tables import binary_rows, column, content_key, cut_lineage, keep_rows, read_table, ship, whole_groups
+from tarmac.llm.tables import binary_rows, column, content_key, cut_lineage, keep_rows, read_table, ship, stored, whole_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -142,12 +144,12 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if right[i]:
                     seen.add(key)
             yield pa.RecordBatch.from_arrays(
-                [part.column("set_key"), part.column("component"), part.column("blocks"), pa.array(sets, pa.binary())],
-                ["set_key", "component", "blocks", "hashes"]).filter(pa.array(right, pa.bool_()))
+                [part.column("set_key"), part.column("component"), pa.array(sets, pa.binary())],
+                ["set_key", "component", "hashes"]).filter(pa.array(right, pa.bool_()))
 
 
 def _verified(table: pa.Table, percent: int) -> pa.Table:
-    """A spanning forest of the links between the shingle sets of one block pair."""
+    """A spanning forest of the links between the shingle sets that one task compares."""
     keys = table["set_key"].combine_chunks()
     sets = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
     size = np.array([len(x) for x in sets])
@@ -157,7 +159,7 @@ def _verified(table: pa.Table, percent: int) -> pa.Table:
     _, code = np.unique(code, return_inverse=True)
     order = np.argsort(code, kind="stable")
     doc, code = doc[order], code[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
+    both = np.zeros((len(sets), len(sets)))
     for low in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
         a, b = np.searchsorted(code, [low, low + 4096])
         has = np.zeros((len(sets), min(4096, int(code[-1]) + 1 - low)), np.float32)
@@ -180,6 +182,57 @@ def _dealt(df: DataFrame, size: str, block: int) -> DataFrame:
         F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, own) * blocks.cast("long") + F.greatest(i, own))))
 
 
+def _compared(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (node, other) between the sets that share a ``component`` and a ``pair``."""
+    return (sets.groupBy("component", "pair").applyInArrow(lambda table: _verified(table, percent), "node binary, other binary")
+            .where("node <> other"))
+
+
+def _merged_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Links found by comparing each set within one block of its component only.
+
+    One set of every part merged so far goes on to the next round, where fewer blocks hold them, as
+    long as a component at least halves. Versions of one template so become one part, at a
+    cost that grows with their number.
+    """
+    heads, links = sets.select("set_key", "component").distinct(), []
+    while True:
+        sizes = heads.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+        block = F.pmod(F.xxhash64("set_key", F.lit(len(links))), F.ceil(F.col("size") / SET_BLOCK))
+        dealt = heads.join(sizes, "component").select("set_key", block.alias("pair"))
+        found = cut_lineage(_compared(sets.join(dealt, "set_key"), percent))
+        links.append(found)
+        gone = found.select(F.col("node").alias("set_key")).distinct()
+        merged = heads.join(gone, "set_key").groupBy("component").agg(F.count(F.lit(1)).alias("merged"))
+        halved = sizes.join(merged, "component").where((F.col("size") > SET_BLOCK) & (2 * F.col("merged") >= F.col("size")))
+        heads = cut_lineage(heads.join(halved.select("component"), "component", "left_semi").join(gone, "set_key", "left_anti"))
+        if heads.isEmpty():
+            return reduce(DataFrame.union, links)
+
+
+def _large_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of components that are larger than a block.
+
+    After ``_merged_blocks``, sets of a component's largest part need no comparison with each other.
+    All others meet every block, so no link between different parts is lost.
+    """
+    sets = stored(sets, "shingle-sets")
+    links = _merged_blocks(sets, percent)
+    parts = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("part"))
+    placed = (sets.select("set_key", "component").distinct().join(parts, "set_key", "left")
+              .withColumn("part", F.coalesce("part", "set_key")))
+    largest = (placed.groupBy("component", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("component")
+               .agg(F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("size")).where("size > main.size"))
+    apart, place = F.col("part") != F.col("main.part"), F.xxhash64("set_key")
+    few, many = F.ceil((F.col("size") - F.col("main.size")) / SET_BLOCK), F.ceil(F.col("main.size") / SET_BLOCK)
+    own = F.when(apart, F.pmod(place, few)).otherwise(few + F.pmod(place, many))
+    partners = F.when(apart, few + many).otherwise(few)
+    dealt = (placed.join(largest, "component").select("set_key", own.alias("own"), partners.alias("partners"), (few + many).alias("blocks"))
+             .select("set_key", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1), lambda i: (
+                 F.least(i, F.col("own")) * F.col("blocks") + F.greatest(i, F.col("own"))))).alias("pair")))
+    return links.union(_compared(sets.join(dealt, "set_key"), percent))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, kept, and ``key`` (see ``content_key``).
 
@@ -208,13 +261,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .join(nodes.select("set_key", "n_shingles", "registers"), "set_key"))
     loose = connected_components(buckets.repartition("bucket").sortWithinPartitions("bucket")
                                  .mapInArrow(lambda batches: _candidates(batches, percent), "node binary, other binary"))
-    sizes = loose.groupBy("component").agg(F.count(F.lit(1)).alias("blocks"))
+    sizes = loose.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     wanted = (loose.join(sizes, "component").join(nodes.select(F.col("set_key").alias("node"), "least.key"), "node")
-              .select(F.col("node").alias("set_key"), "component", "blocks", "key"))
-    sets = (keyed.join(wanted, "key").select("set_key", "component", "blocks", "text")
-            .mapInArrow(_shingle_sets, "set_key binary, component binary, blocks long, hashes binary"))
-    links = (_dealt(sets, "blocks", SET_BLOCK).groupBy("component", "pair")
-             .applyInArrow(lambda table: _verified(table, percent), "node binary, other binary"))
+              .select(F.col("node").alias("set_key"), "component", "size", "key"))
+
+    def sets(chosen: Column) -> DataFrame:
+        return (keyed.join(wanted.where(chosen), "key").select("set_key", "component", "text")
+                .mapInArrow(_shingle_sets, "set_key binary, component binary, hashes binary"))
+
+    large = F.col("size") > SET_BLOCK
+    links = _compared(sets(~large).withColumn("pair", F.lit(0)), percent)
+    if not sizes.where(large).isEmpty():
+        links = links.union(_large_links(sets(large), percent))
     groups = connected_components(links)
     named = nodes.select("set_key", "least").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("component", F.coalesce("component", "set_key"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tarmac.llm import near_duplicates as near
 from tarmac.llm import repeats
 from tarmac.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -63,9 +64,20 @@ def test_one_row_of_each_text_stays_with_all_columns(spark):
     assert len(texts) == len(set(texts)) == len({lower(r[1] or "") for r in invented()})
 
 
-@pytest.mark.parametrize("percent", [85, 80])
-def test_near_duplicate_components_match_brute_force(spark, percent):
+def template_versions() -> list[tuple]:
+    """Invented pages of one template with a few words changed, and a chain of texts that drift away from it."""
+    rng, words = random.Random(7), [f"t{i}" for i in range(150)]
+    rows = [(1000 + i, " ".join(f"v{i}" if k in (at, at + 1) else w for k, w in enumerate(words)), "x", None)
+            for i in range(60) for at in [rng.randrange(150)]]
+    return rows + [(2000 + i, " ".join([*words[4 * i:], *(f"n{k}" for k in range(4 * i))]), "x", None) for i in range(30)]
+
+
+@pytest.mark.parametrize("percent, block", [(85, None), (80, None), (85, 8), (80, 5)])
+def test_near_duplicate_components_match_brute_force(spark, monkeypatch, percent, block):
     rows = [r for r in invented() if r[0] is not None]
+    if block:  # groups far larger than what one task compares
+        monkeypatch.setattr(near, "SET_BLOCK", block)
+        rows += template_versions()
     sets = [shingle_set(r[1]) for r in rows]
     parent = list(range(len(rows)))
 
