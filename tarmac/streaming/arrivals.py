@@ -41,9 +41,7 @@ def merge_arrivals(batch: DataFrame, batch_id: int, tables_dir: str) -> None:
     """Merge one batch of raw arrivals into the current rows, the superseded rows and the day totals."""
     spark = batch.sparkSession
     changed = current_arrivals(tables_dir).merge(batch, batch_id)
-    held = current_arrivals(tables_dir).before(spark, batch_id).drop(SINCE)
-    replacing = changed.select(F.col("vluchtid").alias("new_id"))
-    replaced = held.join(replacing, F.col("vluchtid").eqNullSafe(F.col("new_id")), "left_semi")
+    replaced = current_arrivals(tables_dir).replaced(spark, batch_id).drop(SINCE)
     lost = batch.join(changed.select("line_no"), on="line_no", how="left_anti")
     lost.unionByName(replaced).write.mode("overwrite").parquet(f"{tables_dir}/superseded/{BATCH}={batch_id}")
 

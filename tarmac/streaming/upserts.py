@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 SINCE = "since_batch"
 FULL_EVERY = 20
+REPLACED = "replaced_row"
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -52,9 +53,24 @@ class CurrentRows:
         whole = max(batch_id - 1, 0) // FULL_EVERY * FULL_EVERY
         return self._stored(spark, [self._folder(n) for n in range(whole, batch_id)])
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The table as it was before a batch."""
-        return latest(self._before(spark, batch_id), self.keys, self.order)
+    def before(self, spark: SparkSession, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+        """The table as it was before a batch; only the rows that match ``among`` in its columns, if given.
+
+        These must be key columns. The rows are chosen before they fold to one per key, so that
+        one shuffle serves both.
+        """
+        rows = self._before(spark, batch_id)
+        if among is not None:
+            rows = rows.join(among, on=among.columns, how="left_semi")
+        return latest(rows, self.keys, self.order)
+
+    def replaced(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that those of a merged batch replaced."""
+        fields = spark.createDataFrame([], f"{self.schema}, {SINCE} bigint").schema
+        held = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in fields if f.name not in self.keys)
+        keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name in self.keys)
+        rows = spark.read.schema(f"{keys}, {REPLACED} struct<{held}>").parquet(self._folder(batch_id))
+        return rows.filter(F.col(REPLACED).isNotNull()).select(*self.keys, f"{REPLACED}.*")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table after the last batch; empty when no batch has run."""
@@ -67,11 +83,17 @@ class CurrentRows:
         return self.before(spark, 0 if last is None else int(last) + 1)
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge the rows of a batch; returns those that became current."""
+        """Merge the rows of a batch; returns those that became current.
+
+        Each is stored together with the row that it replaced, see ``replaced``.
+        """
         spark = rows.sparkSession
         new = rows.withColumn(SINCE, F.lit(batch_id).cast("bigint"))
-        merged = latest(self._before(spark, batch_id).unionByName(new), self.keys, self.order)
+        every = self._before(spark, batch_id).unionByName(new)
+        row = F.struct(self.order, *[c for c in every.columns if c != self.order and c not in self.keys])
         changed = F.col(SINCE) == batch_id
+        merged = every.groupBy(*self.keys).agg(F.max(row).alias("_row"), F.max(F.when(~changed, row)).alias(REPLACED)).select(
+            *self.keys, "_row.*", REPLACED).withColumn(REPLACED, F.when(changed, F.col(REPLACED)))
         written = merged if batch_id % FULL_EVERY == 0 else merged.filter(changed)
         written.write.mode("overwrite").parquet(self._folder(batch_id))
         return self._stored(spark, [self._folder(batch_id)]).filter(changed)

@@ -139,3 +139,15 @@ def test_fact_stream_equals_batch_fact(spark, fresh_dir, small):
     expected = sorted(map(tuple, star.vlucht_fct.collect()), key=str)
     assert sorted(map(tuple, streamed.collect()), key=str) == expected
     assert len(expected) == 5
+
+
+def test_a_batch_keeps_the_rows_that_it_replaced(spark, fresh_dir):
+    schema = "line_no bigint, id string, v string"
+    table = upserts.CurrentRows(f"{fresh_dir}/current", ("id",), schema)
+    table.merge(spark.createDataFrame([(1, "a", "x"), (2, None, "n"), (3, "c", "c")], schema), 0)
+    table.merge(spark.createDataFrame([(5, "a", "y"), (6, "b", "z"), (7, None, "m"), (0, "c", "late")], schema), 1)
+    rows = lambda df: sorted((r["line_no"], r["id"], r["v"]) for r in df.collect())
+    assert rows(table.replaced(spark, 0)) == []
+    assert rows(table.replaced(spark, 1)) == [(1, "a", "x"), (2, None, "n")]
+    among = spark.createDataFrame([("a",)], "id string")
+    assert rows(table.before(spark, 2, among)) == [(5, "a", "y")]
