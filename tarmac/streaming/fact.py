@@ -107,7 +107,7 @@ def merge_movements(batch: DataFrame, batch_id: int, log_path: str) -> None:
     movements = CurrentRows(f"{log_path.rstrip('/')}-movements", keys, MOVEMENT_SCHEMA)
     changed = movements.merge(batch, batch_id)
     touched = changed.select("key").filter(F.col("key").isNotNull()).distinct()
-    held = movements.before(spark, batch_id + 1).join(touched, on="key", how="left_semi")
+    held = movements.before(spark, batch_id + 1, touched)
     flights = held.unionByName(changed.filter(F.col("key").isNull())).filter(F.col("source") == "f").select(
         F.col("key").alias("vluchtid"), "line_no", "vluchtnr", "maatschappij_id", "destcode", "vliegtuigcode"
     )
@@ -161,9 +161,9 @@ def _latest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[Da
     return snapshots.filter(F.col(SNAPSHOT) == upto).drop(SNAPSHOT), int(upto)
 
 
-def read_fact_log(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
-    """The fact's current rows: the newest compacted snapshot plus the log partitions
-    written after it (the batch-id filter prunes the older partitions unread)."""
+def _logged(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """Every version since the newest compacted snapshot, and that snapshot's rows (the
+    batch-id filter prunes the older partitions unread)."""
     base, upto = _latest_snapshot(spark, snapshot_root)
     try:
         newer = spark.read.parquet(log_path).filter(F.col(BATCH) > upto)
@@ -171,11 +171,14 @@ def read_fact_log(spark: SparkSession, log_path: str, snapshot_root: str | None
         newer = None
     if base is None and newer is None:
         return spark.createDataFrame([], JOINED_SCHEMA + ", batch_id bigint")
-    if base is None:
-        return latest_versions(newer)
-    if newer is None:
-        return base
-    return latest_versions(base.unionByName(newer))
+    if base is None or newer is None:
+        return newer if base is None else base
+    return base.unionByName(newer)
+
+
+def read_fact_log(spark: SparkSession, log_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """The fact's current rows: those of the newest compacted snapshot and of the log partitions written after it."""
+    return latest_versions(_logged(spark, log_path, snapshot_root))
 
 
 def compact_fact_log(spark: SparkSession, log_path: str, snapshot_root: str) -> int:
@@ -218,4 +221,4 @@ def stream_fact_upsert(
     query.awaitTermination()
     weather = dim_weather_from(cleansed_table(spark, lookup_dir, "weer"))
     airports = dim_airport_from(cleansed_table(spark, lookup_dir, "luchthavens"))
-    return current_fact(read_fact_log(spark, f"{work_dir}/fact-log"), weather, airports)
+    return current_fact(_logged(spark, f"{work_dir}/fact-log"), weather, airports)
