@@ -54,6 +54,8 @@ def arrived_flights(fact_cases: DataFrame) -> DataFrame:
 
 
 FOLDS = 5
+#: The tree ensemble keeps its examples unpacked and reads them in every pass, so their number per task is bounded.
+EXAMPLES_PER_TASK = 1_000_000
 
 
 def _fold(seed: int = 11) -> F.Column:
@@ -72,19 +74,20 @@ class Encodings:
     folds: dict[str, DataFrame]
     overall: float
     smoothing: float
+    examples: int
 
     CODES = (("maatschappij_id", "airline"), ("destcode", "dest"))
 
     @staticmethod
     def learn(examples: DataFrame, smoothing: float = 50.0) -> Encodings:
-        overall = examples.agg(F.avg("label")).first()[0] or 0.0
+        overall, rows = examples.agg(F.avg("label"), F.count(F.lit(1))).first()
         stamped = examples.withColumn("_fold", _fold())
         totals, folds = {}, {}
         for column, prefix in Encodings.CODES:
             per_fold = stamped.groupBy(column, "_fold").agg(F.count(F.lit(1)).alias("_nf"), F.sum("label").alias("_sf"))
             folds[prefix] = per_fold
             totals[prefix] = per_fold.groupBy(column).agg(F.sum("_nf").alias("_n"), F.sum("_sf").alias("_s"))
-        return Encodings(totals, folds, float(overall), smoothing)
+        return Encodings(totals, folds, float(overall or 0.0), smoothing, rows)
 
     def _features(self, n: F.Column, s: F.Column, total: F.Column, prefix: str) -> list[F.Column]:
         """The smoothed mean of ``s / n`` and the code's total number of flights."""
@@ -140,11 +143,17 @@ class OccupancyModel:
         return scored.withColumnRenamed("prediction", "forecast_occupancy").drop("features")
 
 
+def spread_examples(data: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` examples with their features, dealt out to tasks of about ``EXAMPLES_PER_TASK``."""
+    tasks = -(-rows // EXAMPLES_PER_TASK)
+    return data.select("vluchtid", "label", *FEATURES).repartition(tasks, "vluchtid") if tasks > 1 else data
+
+
 def train(examples: DataFrame, weather: DataFrame, max_iter: int = 20, max_depth: int = 3, seed: int = 7,
           min_per_leaf: int = 200) -> OccupancyModel:
     """Fit encodings and a gradient-boosted tree ensemble on labelled examples."""
     encodings = Encodings.learn(examples)
-    data = with_features(examples, weather, encodings, out_of_fold=True)
+    data = spread_examples(with_features(examples, weather, encodings, out_of_fold=True), encodings.examples)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                          minInstancesPerNode=min_per_leaf, stepSize=0.1, subsamplingRate=1.0, seed=seed)

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tarmac.plans import forecast
 from tarmac.plans.forecast import WEATHER_FEATURES, daily_weather, train
 
 
@@ -67,3 +68,11 @@ def test_forecast_covers_every_scheduled_flight(spark, data_root):
     assert forecast.filter(F.col("forecast_occupancy").isNull()).count() == 0
     accuracy = forecast_accuracy(spark, sf).first()
     assert accuracy["rmse"] <= 1.02 * accuracy["baseline_rmse"]
+
+
+def test_many_examples_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "EXAMPLES_PER_TASK", 10)
+    features = ["cast(id as double) " + f for f in forecast.FEATURES]
+    data = spark.range(0, 95, 1, 1).selectExpr("cast(id as string) vluchtid", "1.0 label", *features)
+    dealt = forecast.spread_examples(data, 95)
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 95
