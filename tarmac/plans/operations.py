@@ -53,26 +53,32 @@ def peak_aircraft_per_gate_from(arrivals: DataFrame, departures: DataFrame) -> D
     return days.select("gate", "day", "stays", (F.col("most") + overnight).alias("peak")).filter(F.col("stays") > 0)
 
 
-HOUR = 3600
+HOUR, DAY = 3600, 86400
 
 
 def runway_peak_hour_from(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     """Per runway and day: its movements, the most of them within 60 minutes, and when that hour begins.
 
-    Movements are first counted per second. A moment's count goes to its own clock hour and to
-    the one before, so that each window lies within one hour's rows, and no runway's history
-    meets in one task.
+    Movements are first counted per second since 1970. A second's count goes to its own clock
+    hour and to the one before, so that each window lies within one hour's rows, and no runway's
+    history meets in one task. Of a day's windows the fullest wins, then the earliest; both stand
+    in one number, which a hash aggregate can hold, so that the days need no sort.
     """
     moved = arrivals.select("baan", F.col("aankomsttijd").alias("moment")).unionByName(departures.select("baan", F.col("vertrektijd").alias("moment")))
-    moments = moved.filter(F.col("baan").isNotNull()).groupBy("baan", "moment").agg(F.count(F.lit(1)).alias("n"))
     second = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "moment")
-    hours = moments.withColumn("second", second).withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "hour", F.floor(F.col("second") / HOUR) - F.when(F.col("own"), 0).otherwise(1))
+    known = moved.filter(F.col("baan").isNotNull() & F.col("moment").isNotNull())
+    seconds = known.groupBy("baan", second.alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    own_hour = F.floor(F.col("second") / HOUR)
+    hours = seconds.withColumn("hour", F.explode(F.array(own_hour, own_hour - 1)))
     next_hour = Window.partitionBy("baan", "hour").orderBy("second").rangeBetween(0, HOUR - 1)
-    counted = hours.withColumn("within", F.sum("n").over(next_hour)).filter("own")
-    best = F.max(F.struct(F.col("within"), (-F.col("second")).alias("early"), F.col("moment")))
-    return counted.groupBy("baan", F.to_date("moment").alias("day")).agg(F.sum("n").alias("movements"), best.alias("best")).select(
-        "baan", "day", "movements", F.col("best.within").alias("peak"), F.col("best.moment").alias("peak_start"))
+    counted = hours.withColumn("within", F.sum("n").over(next_hour)).filter(F.col("hour") == own_hour)
+    left_of_day = DAY - 1 - F.pmod("second", F.lit(DAY))
+    days = counted.groupBy("baan", F.floor(F.col("second") / DAY).alias("number")).agg(
+        F.sum("n").alias("movements"), F.max(F.col("within") * DAY + left_of_day).alias("best"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("number").cast("int"))
+    start = (DAY - 1 - F.col("best") % DAY).cast("int")
+    return days.select("baan", day.alias("day"), "movements", F.floor(F.col("best") / DAY).alias("peak"),
+                       F.timestamp_add("SECOND", start, day.cast("timestamp_ntz")).alias("peak_start"))
 
 
 def aircraft_in_two_places_from(arrivals: DataFrame, departures: DataFrame) -> DataFrame:

@@ -62,3 +62,12 @@ def test_stays_of_one_aircraft_that_share_time(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("1", "2", at("2020-01-02 11:00:00"), at("2020-01-02 12:00:00")), ("1", "5", at("2020-01-02 11:00:00"), at("2020-01-03 12:00:00")),
         ("2", "5", at("2020-01-02 11:00:00"), at("2020-01-02 12:00:00")), ("5", "3", at("2020-01-03 12:00:00"), at("2020-01-03 13:00:00"))]
+
+
+def test_runway_days_are_folded_without_a_sort(spark):
+    moved = spark.createDataFrame([("1", "1969-12-31 23:30:00"), ("1", "2100-02-28 10:00:00")], "baan string, t string")
+    arrivals = moved.selectExpr("baan", "cast(t as timestamp_ntz) aankomsttijd")
+    peaks = runway_peak_hour_from(arrivals, moved.selectExpr("baan", "cast(t as timestamp_ntz) vertrektijd"))
+    assert "SortAggregate" not in peaks._jdf.queryExecution().executedPlan().toString()
+    assert sorted((str(r["day"]), r["movements"], r["peak"], str(r["peak_start"])) for r in peaks.collect()) == [
+        ("1969-12-31", 2, 2, "1969-12-31 23:30:00"), ("2100-02-28", 2, 2, "2100-02-28 10:00:00")]
