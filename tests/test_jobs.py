@@ -137,3 +137,10 @@ def test_a_failing_concurrent_write_is_raised(spark, fresh_dir):
     with pytest.raises(Exception):
         store.write_many([("raw", "good", good), ("raw", "bad", bad)])
     assert store.rows("raw", "good") == 1
+
+
+def test_cleansing_copies_only_tables_whose_rows_are_compared(spark, small, fresh_dir, monkeypatch):
+    jobs.ingest(spark, small, f"{fresh_dir}/store", "parquet")
+    monkeypatch.setattr(jobs, "shared_scratch", lambda *_: f"{fresh_dir}/tagged")
+    jobs.cleanse(spark, f"{fresh_dir}/store")
+    assert sorted(os.listdir(f"{fresh_dir}/tagged")) == ["aankomst", "klant", "luchthavens", "planning", "vertrek", "weer"]

@@ -11,8 +11,10 @@ from tarmac.plans.tables import SPECS
 from tarmac.plans.warehouse import (
     build_star,
     dim_aircraft_from,
+    fact_flight,
     foreign_key_violations,
     primary_key_violations,
+    stored_star_from_exports,
     unique_key_violations,
 )
 
@@ -140,3 +142,8 @@ def test_aircraft_requires_key_columns(spark):
     types = spark.createDataFrame([], "line_no bigint, iata string")
     with pytest.raises(KeyError, match="vliegtuigtype"):
         dim_aircraft_from(planes, types)
+
+
+def test_the_stored_fact_is_read_by_column(spark, small):
+    star = stored_star_from_exports(spark, small)
+    assert star.fact_cases.inputFiles() and star.fact_cases.count() == fact_flight(spark, small).count()
