@@ -125,3 +125,20 @@ def test_rejected_side_names_the_reason(spark):
     df = spark.createDataFrame([(1, None)], "line_no bigint, airlinecode string")
     tagged = Recipe((RejectEqual("airlinecode", "-"),)).tag(df)
     assert rejected(tagged).count() == 0 and "reason" in rejected(tagged).columns
+
+
+def test_stored_survivors_tag_rows_as_the_join_does(spark, fresh_dir):
+    # Made-up arrivals: repeated and missing ids, line numbers with gaps over several blocks, at zero and without a number.
+    rows = [(i * 977 if i != 50 else None, None if i % 13 == 0 else str(i % 29), None, None if i % 7 == 0 else "t") for i in range(400)]
+    df = spark.createDataFrame(rows, ARRIVALS)
+    recipe = Recipe((KeepLastPerKey(("vluchtid",)), FillNull("bezetting", "0"), RequireNotNull("aankomsttijd")))
+
+    def store(bits):
+        bits.write.parquet(f"{fresh_dir}/bits")
+        return spark.read.parquet(f"{fresh_dir}/bits")
+
+    tagged = recipe.tag(df, store)
+    assert tagged.columns == recipe.tag(df).columns
+    assert reasons(tagged) == reasons(recipe.tag(df))
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan  # the rows stay where they are
