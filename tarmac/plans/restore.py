@@ -17,7 +17,7 @@ from tarmac.plans.jobs import cleanse, ingest
 from tarmac.plans.sqlparts import na, q, with_layers
 from tarmac.plans.tables import SPECS
 from tarmac.session import shared_scratch
-from tarmac.sources.store import TableStore, run_concurrently
+from tarmac.sources.store import TableStore, run_concurrently, stored_under
 from tarmac.spec import ORDER_COLUMN, cast_fails
 
 #: Per table, its key and the value that a kept row must have.
@@ -68,13 +68,12 @@ def restore_archived(spark: SparkSession, root: str) -> DataFrame:
         present = store.read("cleansed", name).select(F.col(key).alias("present_key"))
         rows = restorable(archived, name)
         rows = rows.join(present, rows[key].eqNullSafe(present["present_key"]), "left_anti")
-        rows.write.parquet(f"{folder}/{name}/restored")
-        restored = spark.read.schema(rows.schema).parquet(f"{folder}/{name}/restored")
+        restored = stored_under(spark, f"{folder}/{name}/restored")(rows)
         store.append("cleansed", name, spec.typed_select(restored))
         present = store.read("cleansed", name).select(ORDER_COLUMN)
         # A table cannot be replaced while it is read: the rest is written aside first.
-        archived.join(present, on=ORDER_COLUMN, how="left_anti").write.parquet(f"{folder}/{name}/archived")
-        store.write("archived", name, spark.read.schema(archived.schema).parquet(f"{folder}/{name}/archived"))
+        rest = archived.join(present, on=ORDER_COLUMN, how="left_anti")
+        store.write("archived", name, stored_under(spark, f"{folder}/{name}/archived")(rest))
 
     run_concurrently([lambda n=n: move(n) for n in RESTORED])
     moved = [

@@ -144,3 +144,11 @@ def test_cleansing_copies_only_tables_whose_rows_are_compared(spark, small, fres
     monkeypatch.setattr(jobs, "shared_scratch", lambda *_: f"{fresh_dir}/tagged")
     jobs.cleanse(spark, f"{fresh_dir}/store")
     assert sorted(os.listdir(f"{fresh_dir}/tagged")) == ["aankomst", "klant", "luchthavens", "planning", "vertrek", "weer"]
+
+
+def test_stored_tables_are_written_with_the_compact_codec(spark, fresh_dir):
+    store = TableStore(spark, fresh_dir)
+    store.write("raw", "days", spark.range(3))
+    store.append("raw", "days", spark.range(3))
+    files = [f for f in os.listdir(store.path("raw", "days")) if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
