@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.relational import sent_if_small
+
 REASON = "_reason"
 _WINNER = "_survivor"
 _BLOCK, _BITS = "_block", "_bits"
@@ -103,9 +105,7 @@ class KeepLastPerKey(Rule):
             tagged = df.join(winners.withColumn(_WINNER, F.lit(True)), on=self.order, how="left")
             return _reject_where(tagged, F.col(_WINNER).isNull(), self.reason).drop(_WINNER)
         bits = store(line_bits(winners, self.order))
-        if bits.count() <= MAX_SENT_BLOCKS:
-            bits = F.broadcast(bits)
-        return _reject_where(mark_lines(df, bits, self.order, _WINNER), ~F.col(_WINNER), self.reason).drop(_WINNER)
+        return _reject_where(mark_lines(df, sent_if_small(bits, MAX_SENT_BLOCKS), self.order, _WINNER), ~F.col(_WINNER), self.reason).drop(_WINNER)
 
 
 @dataclass(frozen=True)

@@ -36,9 +36,9 @@ def archived_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
     return SPECS[name].text_select(rows)
 
 
-def cleansed(raw: DataFrame, name: str) -> DataFrame:
-    """Typed survivors of table ``name``'s recipe."""
-    return cleansed_from_tagged(tag(raw, name), name)
+def cleansed(raw: DataFrame, name: str, store: Store | None = None) -> DataFrame:
+    """Typed survivors of table ``name``'s recipe; ``store`` as for ``Recipe.tag``."""
+    return cleansed_from_tagged(tag(raw, name, store), name)
 
 
 def archived(raw: DataFrame, name: str) -> DataFrame:
@@ -67,9 +67,9 @@ def violations_from_tagged(tagged: DataFrame, name: str) -> DataFrame:
     return bad.select(F.lit(name).alias("table_name"), ORDER_COLUMN, "e.column_name", "e.value")
 
 
-def cleansed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The cleansed table ``name`` computed from the Parquet exports in ``source_dir``."""
-    return cleansed(raw_table(spark, source_dir, name), name)
+def cleansed_table(spark: SparkSession, source_dir: str, name: str, store: Store | None = None) -> DataFrame:
+    """The cleansed table ``name`` computed from the Parquet exports in ``source_dir``; ``store`` as for ``Recipe.tag``."""
+    return cleansed(raw_table(spark, source_dir, name), name, store)
 
 
 def archived_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

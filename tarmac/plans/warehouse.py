@@ -9,11 +9,10 @@ Scale notes:
 * The fact's three large inputs (flights, arrivals, departures) are joined on the same
   stripped ``vluchtid``, so the second join reuses the first one's partitioning.
 * Lookups into the weather and airport dimensions use their distinct key sets, so a
-  repeated dimension key never multiplies fact rows. No join carries a broadcast hint:
-  adaptive execution broadcasts a side only when its measured size is under
-  ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it, so a
-  dimension that grows past the threshold changes the join strategy instead of
-  overloading the Spark driver and executors.
+  repeated dimension key never multiplies fact rows. These sets (two-character airline codes,
+  days, airport codes) stay small however many flights there are, so they are sent to every
+  task and the flights are not shuffled for them. No other join carries a broadcast hint:
+  Spark sends a side whole only when it is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -41,6 +40,7 @@ from tarmac.plans.sqlparts import plain_number, with_star
 from tarmac.plans.sqlparts import strip as sql_strip
 from tarmac.plans.tables import WAREHOUSE_WIDTHS, WEATHER_COLUMNS
 from tarmac.session import shared_scratch
+from tarmac.sources.store import run_concurrently, stored_under
 
 AIRPORT_COLUMNS = ["airport", "city", "country", "iata", "icao", "lat", "lon", "alt", "tz", "dst", "tzname"]
 AIRCRAFT_COLUMNS = ["airlinecode", "vliegtuigcode", "vliegtuigtype", "bouwjaar", "merk", "type", "wake", "cat",
@@ -58,6 +58,13 @@ def cleansed_inputs(spark: SparkSession, source_dir: str, names=STAR_SOURCES) ->
     return {n: cleansed_table(spark, source_dir, n) for n in names}
 
 
+def compared_inputs(spark: SparkSession, source_dir: str, names=STAR_SOURCES) -> dict[str, DataFrame]:
+    """``cleansed_inputs`` with the rows of each key compared now, so that whole rows are not shuffled to set them apart."""
+    folder = shared_scratch(spark, "cleanse")
+    return dict(zip(names, run_concurrently(
+        [lambda n=n: cleansed_table(spark, source_dir, n, stored_under(spark, f"{folder}/{n}")) for n in names]), strict=True))
+
+
 def dim_airport_from(luchthavens: DataFrame) -> DataFrame:
     """First cleansed airport per code (null codes one group), code stripped afterwards."""
     first = keep_one_per_group(luchthavens, ["iata"], "line_no", keep="first")
@@ -121,7 +128,7 @@ def accepted_flights(vlucht: DataFrame, maatschappijen: DataFrame) -> DataFrame:
     """
     flights = stripped_flights(vlucht).filter(F.length("maatschappij_id") == 2)
     codes = airline_codes(maatschappijen).withColumnRenamed("iata", "maatschappij_id")
-    return flights.join(codes, on="maatschappij_id", how="left_semi")
+    return flights.join(F.broadcast(codes), on="maatschappij_id", how="left_semi")
 
 
 def airline_codes(maatschappijen: DataFrame) -> DataFrame:
@@ -131,11 +138,11 @@ def airline_codes(maatschappijen: DataFrame) -> DataFrame:
 
 
 def _weather_days(weather_dim: DataFrame) -> DataFrame:
-    return weather_dim.select(F.col("datum").alias("weer_id")).filter(F.col("weer_id").isNotNull()).distinct()
+    return F.broadcast(weather_dim.select(F.col("datum").alias("weer_id")).filter(F.col("weer_id").isNotNull()).distinct())
 
 
 def _airport_codes(airport_dim: DataFrame) -> DataFrame:
-    return (
+    return F.broadcast(
         airport_dim.select(F.col("iata").alias("dest_luchthaven_id"))
         .filter(F.col("dest_luchthaven_id").isNotNull())
         .distinct()
@@ -308,15 +315,14 @@ def with_stored_fact(star: Star, klant: DataFrame) -> Star:
     """
     spark = klant.sparkSession
     path = shared_scratch(spark, "fact")
-    star.fact_cases.write.parquet(path)
-    cases = spark.read.schema(star.fact_cases.schema).parquet(path)
+    cases = stored_under(spark, path)(star.fact_cases)
     fact = cases.select(*FACT_COLUMNS)
     return replace(star, vlucht_fct=fact, klant_dim=dim_survey_from(klant, fact), fact_cases=cases)
 
 
 def stored_star_from_exports(spark: SparkSession, source_dir: str) -> Star:
     """``star_from_exports`` with the fact computed once, now."""
-    cleansed = cleansed_inputs(spark, source_dir)
+    cleansed = compared_inputs(spark, source_dir)
     return with_stored_fact(build_star(cleansed), cleansed["klant"])
 
 

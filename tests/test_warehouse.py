@@ -147,3 +147,16 @@ def test_aircraft_requires_key_columns(spark):
 def test_the_stored_fact_is_read_by_column(spark, small):
     star = stored_star_from_exports(spark, small)
     assert star.fact_cases.inputFiles() and star.fact_cases.count() == fact_flight(spark, small).count()
+
+
+def test_lookups_do_not_shuffle_the_flights(spark, small, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fact_flight(spark, small).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and not [j for j in joins if any(key in j for key in ("maatschappij_id", "_day", "weer_id", "destcode"))]
