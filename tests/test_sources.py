@@ -142,3 +142,10 @@ def test_registering_leaves_other_tables_alone(spark, fresh_dir):
     with pytest.raises(ValueError, match="not a registration"):
         register_lake(spark, fresh_dir, ["klant"], "lake_foreign_test")
     assert spark.table("lake_foreign_test.klant").count() == 3
+
+
+def test_compressed_exports_keep_their_rows_and_order(spark, fresh_dir):
+    df = spark.range(0, 300, 1, 3).selectExpr("CAST(id AS string) AS code")
+    exports.write_delimited(df, f"{fresh_dir}/codes", "\t", compression="gzip")
+    rows = exports.scan_delimited(spark, f"{fresh_dir}/codes", "\t", dense=False).orderBy("line_no").collect()
+    assert [r["code"] for r in rows] == [str(i) for i in range(300)]
