@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from tarmac.functions.casts import timestamp_or_null
 from tarmac.operators.quarantine import REASON, Recipe
 from tarmac.plans.tables import AANKOMST
-from tarmac.streaming.upserts import BATCH, SINCE, CurrentRows
+from tarmac.streaming.upserts import BATCH, SINCE, CurrentRows, with_number_among
 
 ROW_SCHEMA = "line_no bigint, " + ", ".join(f"{c} string" for c in AANKOMST.data_columns)
 
 
 def current_arrivals(tables_dir: str) -> CurrentRows:
     """The latest arrival row of every flight id."""
-    return CurrentRows(f"{tables_dir}/current", ("vluchtid",), ROW_SCHEMA)
+    return CurrentRows(f"{tables_dir}/current", ("vluchtid",), ROW_SCHEMA, numbered=True)
 
 
 def day_totals(tables_dir: str) -> CurrentRows:
@@ -42,7 +42,7 @@ def merge_arrivals(batch: DataFrame, batch_id: int, tables_dir: str) -> None:
     spark = batch.sparkSession
     changed = current_arrivals(tables_dir).merge(batch, batch_id)
     replaced = current_arrivals(tables_dir).replaced(spark, batch_id).drop(SINCE)
-    lost = batch.join(changed.select("line_no"), on="line_no", how="left_anti")
+    lost = with_number_among(batch, changed, "line_no", f"{tables_dir}/became-current/{BATCH}={batch_id}", found=False)
     lost.unionByName(replaced).write.mode("overwrite").parquet(f"{tables_dir}/superseded/{BATCH}={batch_id}")
 
     days = day_totals(tables_dir)

@@ -6,7 +6,8 @@ at most that many folders however long the stream has run. A batch only reads th
 the batches before it: repeated after a failure, it writes the same rows again.
 
 Rows fold to one per key before they are shuffled, so a key with very many rows is no burden
-to any task. Folders older than the last whole table are never read again and may be deleted.
+to any task. Where the order column numbers the rows, a batch first compares keys and numbers
+alone; of the earlier rows, only the last ones of its own keys are then read whole. Folders older than the last whole table are never read again and may be deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.quarantine import MAX_SENT_BLOCKS, line_bits, mark_lines
+from tarmac.operators.relational import sent_if_small
+
 BATCH = "batch_id"
 SINCE = "since_batch"
 FULL_EVERY = 20
@@ -30,17 +34,30 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(F.struct(order, *others)).alias("_row")).select(*keys, "_row.*")
 
 
+def with_number_among(rows: DataFrame, numbers: DataFrame, order: str, path: str, found: bool = True) -> DataFrame:
+    """The rows whose ``order`` is among those of ``numbers``, or the others if not ``found``.
+
+    The numbers are stored as bits in the folder ``path``, so that the rows are not shuffled.
+    """
+    bits = line_bits(numbers, order)
+    bits.write.mode("overwrite").parquet(path)
+    stored = sent_if_small(rows.sparkSession.read.schema(bits.schema).parquet(path), MAX_SENT_BLOCKS)
+    return mark_lines(rows, stored, order, "_found").filter(F.col("_found") == found).drop("_found")
+
+
 @dataclass(frozen=True)
 class CurrentRows:
     """The current row per key under ``path``; ``schema`` is the DDL of all columns.
 
-    The table belongs to one stream checkpoint, whose batch ids name its folders.
+    The table belongs to one stream checkpoint, whose batch ids name its folders. ``numbered``
+    says that ``order`` tells rows apart, as file line numbers do.
     """
 
     path: str
     keys: tuple[str, ...]
     schema: str
     order: str = "line_no"
+    numbered: bool = False
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path.rstrip('/')}/{BATCH}={batch_id}"
@@ -82,6 +99,15 @@ class CurrentRows:
             last = None
         return self.before(spark, 0 if last is None else int(last) + 1)
 
+    def _met_by(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The rows before a batch that its rows ``new`` may replace: the last one of each of their keys."""
+        before = self._before(new.sparkSession, batch_id)
+        numbers = before.select(*self.keys, F.col(self.order), F.lit(False).alias("_new")).unionByName(
+            new.select(*self.keys, F.lit(None).cast("bigint").alias(self.order), F.lit(True).alias("_new")))
+        last = numbers.groupBy(*self.keys).agg(F.max(self.order).alias(self.order), F.max("_new").alias("_new"))
+        met = last.filter(F.col("_new") & F.col(self.order).isNotNull())
+        return with_number_among(before, met, self.order, f"{self.path.rstrip('/')}-met/{BATCH}={batch_id}")
+
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge the rows of a batch; returns those that became current.
 
@@ -89,11 +115,13 @@ class CurrentRows:
         """
         spark = rows.sparkSession
         new = rows.withColumn(SINCE, F.lit(batch_id).cast("bigint"))
-        every = self._before(spark, batch_id).unionByName(new)
+        whole = batch_id % FULL_EVERY == 0
+        before = self._met_by(new, batch_id) if self.numbered and not whole else self._before(spark, batch_id)
+        every = before.unionByName(new)
         row = F.struct(self.order, *[c for c in every.columns if c != self.order and c not in self.keys])
         changed = F.col(SINCE) == batch_id
         merged = every.groupBy(*self.keys).agg(F.max(row).alias("_row"), F.max(F.when(~changed, row)).alias(REPLACED)).select(
             *self.keys, "_row.*", REPLACED).withColumn(REPLACED, F.when(changed, F.col(REPLACED)))
-        written = merged if batch_id % FULL_EVERY == 0 else merged.filter(changed)
+        written = merged if whole else merged.filter(changed)
         written.write.mode("overwrite").parquet(self._folder(batch_id))
         return self._stored(spark, [self._folder(batch_id)]).filter(changed)

@@ -151,3 +151,19 @@ def test_a_batch_keeps_the_rows_that_it_replaced(spark, fresh_dir):
     assert rows(table.replaced(spark, 1)) == [(1, "a", "x"), (2, None, "n")]
     among = spark.createDataFrame([("a",)], "id string")
     assert rows(table.before(spark, 2, among)) == [(5, "a", "y")]
+
+
+def test_a_batch_reads_only_the_earlier_rows_of_its_keys(spark, fresh_dir):
+    schema = "id string, line_no bigint, value string"
+    tables = [upserts.CurrentRows(f"{fresh_dir}/{n}", ("id",), schema, numbered=n) for n in (True, False)]
+    batches = [[("a", 1, "a1"), ("b", 2, "b2"), ("c", 3, "c3"), (None, 4, "n4")], [("a", 6, "a6"), ("c", 7, "c7")],
+               [("a", 8, "a8"), ("b", 0, "late"), (None, 9, "n9"), ("d", 5, "d5")]]
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, schema)
+        if number == 2:
+            assert {r["line_no"] for r in tables[0]._met_by(frame, 2).collect()} == {6, 2, 4}
+        results = [sorted(map(str, t.merge(frame, number).collect())) for t in tables]
+        assert results[0] == results[1]
+        results = [sorted(map(str, t.replaced(spark, number).collect())) for t in tables]
+        assert results[0] == results[1]
+    assert sorted(map(str, tables[0].current(spark).collect())) == sorted(map(str, tables[1].current(spark).collect()))
