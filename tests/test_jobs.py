@@ -152,3 +152,26 @@ def test_stored_tables_are_written_with_the_compact_codec(spark, fresh_dir):
     store.append("raw", "days", spark.range(3))
     files = [f for f in os.listdir(store.path("raw", "days")) if f.startswith("part-")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_a_resumed_run_takes_the_fact_that_was_checked(spark, small, fresh_dir, monkeypatch):
+    root, reload = f"{fresh_dir}/store", TableStore.reload
+
+    def stopping(self, layer, name, df):
+        if name == "vlucht_fct":
+            raise RuntimeError("stopped")
+        return reload(self, layer, name, df)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(TableStore, "reload", stopping)
+        jobs.full_run(spark, small, root, f"{fresh_dir}/lake", "parquet")
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "check_star", lambda star: pytest.fail("the tables were checked before"))
+        resumed = jobs.resume_run(spark, root, f"{fresh_dir}/lake").collect()
+    attempts = {r["table_name"]: r["attempt"] for r in resumed if r["layer"] == "warehouse"}
+    assert attempts == {n: 2 if n in ("vlucht_fct", "klant_dim") else 1 for n in jobs.LAKE_FOLDERS}
+    whole = jobs.full_run(spark, small, f"{fresh_dir}/whole", f"{fresh_dir}/whole-lake", "parquet").collect()
+    assert [tuple(r)[:3] for r in resumed] == [tuple(r) for r in whole]
+    for name in ("vlucht_fct", "klant_dim"):
+        tables = [spark.read.parquet(f"{r}/warehouse/{name}") for r in (root, f"{fresh_dir}/whole")]
+        assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()

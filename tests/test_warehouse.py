@@ -11,12 +11,14 @@ from tarmac.plans.tables import SPECS
 from tarmac.plans.warehouse import (
     build_star,
     dim_aircraft_from,
+    dim_survey_from,
     fact_flight,
     foreign_key_violations,
     primary_key_violations,
     stored_star_from_exports,
     unique_key_violations,
 )
+from tarmac.sources.store import stored_under
 
 
 def raw(spark, name, rows):
@@ -160,3 +162,14 @@ def test_lookups_do_not_shuffle_the_flights(spark, small, capsys):
     plan = capsys.readouterr().out
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert joins and not [j for j in joins if any(key in j for key in ("maatschappij_id", "_day", "weer_id", "destcode"))]
+
+
+def test_surveys_meet_the_flights_once_and_are_numbered_alike(spark, fresh_dir):
+    # Made-up surveys, some of them of flights that were not loaded.
+    surveys = spark.createDataFrame([(3 * i, str(i % 7), 1, 2, 3) for i in range(40)] + [(500, None, 1, 2, 3)],
+                                    "line_no bigint, vluchtid string, operatie int, faciliteiten int, shops int")
+    flights = spark.createDataFrame([("1",), ("4",), ("4",), (None,)], "vluchtid string")
+    stored = dim_survey_from(surveys, flights, stored_under(spark, f"{fresh_dir}/lines"))
+    assert sorted(stored.collect()) == sorted(dim_survey_from(surveys, flights).collect())
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and stored.count() == 12
