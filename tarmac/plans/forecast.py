@@ -55,7 +55,7 @@ def arrived_flights(fact_cases: DataFrame) -> DataFrame:
 
 FOLDS = 5
 #: The tree ensemble keeps its examples unpacked and reads them in every pass, so their number per task is bounded.
-EXAMPLES_PER_TASK = 1_000_000
+EXAMPLES_PER_TASK = 200_000
 
 
 def _fold(seed: int = 11) -> F.Column:

@@ -76,3 +76,10 @@ def test_many_examples_are_dealt_out_to_more_tasks(spark, monkeypatch):
     data = spark.range(0, 95, 1, 1).selectExpr("cast(id as string) vluchtid", "1.0 label", *features)
     dealt = forecast.spread_examples(data, 95)
     assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 95
+
+
+def test_a_task_never_holds_more_than_some_hundred_thousand_examples(spark):
+    features = ["cast(id as double) " + f for f in forecast.FEATURES]
+    data = spark.range(0, 900_000, 1, 1).selectExpr("cast(id as string) vluchtid", "1.0 label", *features)
+    sizes = forecast.spread_examples(data, 900_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 900_000 and max(r["count"] for r in sizes) < 250_000
